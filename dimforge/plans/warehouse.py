@@ -15,7 +15,7 @@ import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +68,7 @@ class WarehouseLoader:
         delete_missing: bool = True,
         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         manifest: Manifest | None = None,
+        external: Mapping[str, Callable[[str], Parent]] | None = None,
     ):
         self.spark = spark
         self.spec = spec.validate()
@@ -75,6 +76,9 @@ class WarehouseLoader:
         self.delete_missing = delete_missing
         self.broadcast_rows = broadcast_rows
         self.manifest = manifest or Manifest(spark, f"{self.root}/_manifest")
+        # Parent tables kept elsewhere: name -> function of the load stamp giving
+        # the parent as it stood after that load.  They are read, never merged.
+        self.external = dict(external or {})
 
     # -- reading the published warehouse -------------------------------------------------
 
@@ -256,6 +260,9 @@ class WarehouseLoader:
     def _merge_entity(self, entity: Entity, stamp, attempt, ts, staged, state):
         parents = {}
         for p in entity.parents():
+            if p in self.external:
+                parents[p] = self.external[p](stamp)
+                continue
             if p not in state:
                 raise LoadCheckError(f"{entity.name}: parent {p} has not been loaded")
             pid = "date_id" if self.spec.calendar and p == self.spec.calendar.name else self.spec.entity(p).id_col

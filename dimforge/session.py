@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,7 +20,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     current = sc.getCheckpointDir()
     if not root and not current:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
+        # A single-process session has no cluster to share with; its own
+        # temporary folder is the shared folder.
+        root = tempfile.mkdtemp(prefix="dimforge-")
     if current is None:
         sc.setCheckpointDir(root)
     return (root or current).rstrip("/")
