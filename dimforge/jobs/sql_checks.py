@@ -1,0 +1,372 @@
+"""DuckDB statements that state what jobs return, over the raw tables as views.
+
+They are an independent second statement of each result: the warehouse is
+computed here in closed form (for each key, its first and last accepting
+load, and the latest load that did not reject it), while the Spark jobs
+replay the loads one merge at a time.  Tests run both and compare.
+"""
+
+from __future__ import annotations
+
+SP = "' '"
+
+
+def _long(c: str, t: str = "BIGINT") -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({c}, {SP}), '[+-]?[0-9]+([.][0-9]*)?') "
+        f"THEN TRY_CAST(regexp_extract(trim({c}, {SP}), '^[+-]?[0-9]+') AS {t}) END"
+    )
+
+
+def _date(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({c}, {SP}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN TRY_CAST(trim({c}, {SP}) AS DATE) END"
+    )
+
+
+def _dec(c: str, p: int, s: int) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({c}, {SP}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST(trim({c}, {SP}) AS DECIMAL({p},{s})) END"
+    )
+
+
+def _ts(c: str) -> str:
+    return f"strptime({c}, '%Y%m%d%H%M%S')"
+
+
+def _nn(c: str) -> str:
+    return f"NULLIF({c}, '')"
+
+
+# Typed staging rows of every announced load, per source.
+STAGED_CTES = f"""
+cl AS (SELECT DISTINCT load_date FROM load_controls WHERE source = 'customers'),
+pl AS (SELECT DISTINCT load_date FROM load_controls WHERE source = 'products'),
+il AS (SELECT DISTINCT load_date FROM load_controls WHERE source = 'invoices'),
+cs AS (
+  SELECT load_date, {_long('ID')} AS ID, {_nn('Nombre')} AS Nombre, {_nn('Ubicacion')} AS Ubicacion,
+         {_nn('Segmento')} AS Segmento
+  FROM customer_snapshots WHERE {_nn('ID')} IS NOT NULL AND load_date IN (SELECT load_date FROM cl)),
+ps AS (
+  SELECT load_date, {_long('ID')} AS ID, {_nn('Nombre')} AS Nombre, {_nn('Categoria')} AS Categoria,
+         {_dec(_nn('Precio'), 18, 14)} AS Precio
+  FROM product_snapshots WHERE {_nn('ID')} IS NOT NULL AND load_date IN (SELECT load_date FROM pl)),
+xs AS (
+  SELECT load_date, {_long('ID')} AS ID, {_date(_nn('Fecha'))} AS Fecha, {_long('ClienteID')} AS ClienteID,
+         {_long('ProductoID')} AS ProductoID, {_long('Cantidad')} AS Cantidad, {_dec(_nn('Total'), 14, 2)} AS Total
+  FROM invoice_snapshots
+  WHERE {_nn('ID')} IS NOT NULL AND {_nn('ClienteID')} IS NOT NULL AND {_nn('ProductoID')} IS NOT NULL
+    AND load_date IN (SELECT load_date FROM il))
+"""
+
+
+def _lookup_dim(name: str, id_col: str, col: str, value: str, rows: str, loads: str, limit: int) -> str:
+    return f"""
+{name}_b AS (SELECT DISTINCT load_date, {col} AS v FROM {rows} WHERE {col} IS NOT NULL AND length({col}) <= {limit}),
+{name}_g AS (
+  SELECT v, min(load_date) AS f, max(load_date) AS l,
+         bool_or(load_date = (SELECT max(load_date) FROM {loads})) AS in_last
+  FROM {name}_b GROUP BY v),
+{name} AS (
+  SELECT row_number() OVER (ORDER BY f, v) AS {id_col}, v AS {value},
+         {_ts('f')} AS created_at, CASE WHEN l > f THEN {_ts('l')} END AS updated_at,
+         CASE WHEN NOT in_last THEN {_ts('(SELECT max(load_date) FROM ' + loads + ')')} END AS deleted_at
+  FROM {name}_g)"""
+
+
+def _entity(name: str, key_out: str, id_col: str, rows: str, loads: str, cols: list[str], status: str) -> str:
+    """Closed form of a keyed snapshot merge.
+
+    ``status`` is a CASE over one distinct row per (load, key) giving 'A' or 'R'.
+    """
+    anyv = ", ".join(f"any_value({c}) AS {c}" for c in cols)
+    return f"""
+{name}_k AS (
+  SELECT load_date, ID, count(*) AS n, {anyv}
+  FROM (SELECT DISTINCT load_date, ID, {', '.join(cols)} FROM {rows} WHERE ID IS NOT NULL) GROUP BY load_date, ID),
+{name}_s AS (SELECT *, CASE WHEN n > 1 THEN 'R' ELSE {status} END AS st FROM {name}_k),
+{name}_a AS (SELECT ID, min(load_date) AS f, max(load_date) AS l FROM {name}_s WHERE st = 'A' GROUP BY ID),
+{name}_grid AS (
+  SELECT a.ID, g.load_date, s.st,
+         row_number() OVER (PARTITION BY a.ID ORDER BY g.load_date DESC) AS rk
+  FROM {name}_a a JOIN {loads} g ON g.load_date >= a.f
+  LEFT JOIN {name}_s s ON s.ID = a.ID AND s.load_date = g.load_date
+  WHERE s.st IS DISTINCT FROM 'R'),
+{name}_d AS (SELECT ID, CASE WHEN st = 'A' THEN NULL ELSE {_ts('load_date')} END AS deleted_at
+             FROM {name}_grid WHERE rk = 1),
+{name}_r AS (
+  SELECT row_number() OVER (ORDER BY a.f, a.ID) AS {id_col}, a.ID AS {key_out}, s.*,
+         {_ts('a.f')} AS created_at, CASE WHEN a.l > a.f THEN {_ts('a.l')} END AS updated_at, d.deleted_at
+  FROM {name}_a a JOIN {name}_s s ON s.ID = a.ID AND s.load_date = a.l JOIN {name}_d d ON d.ID = a.ID)"""
+
+
+WAREHOUSE_CTES = (
+    "WITH "
+    + STAGED_CTES.strip()
+    + ","
+    + _lookup_dim("dim_location", "id_location", "Ubicacion", "city", "cs", "cl", 50)
+    + ","
+    + _lookup_dim("dim_segment", "id_segment", "Segmento", "segment_name", "cs", "cl", 50)
+    + ","
+    + _lookup_dim("dim_product_category", "id_category", "Categoria", "category_name", "ps", "pl", 100)
+    + ","
+    + _entity(
+        "prod",
+        "product_code",
+        "id_product",
+        "ps",
+        "pl",
+        ["Nombre", "Categoria", "Precio"],
+        "CASE WHEN Categoria IS NULL OR length(Categoria) > 100 THEN 'R' "
+        "WHEN Nombre IS NULL OR Precio IS NULL THEN 'R' WHEN length(Nombre) > 150 THEN 'R' ELSE 'A' END",
+    )
+    + """,
+dim_product AS (
+  SELECT r.id_product, r.product_code, r.Nombre AS product_name, c.id_category, r.Precio AS price,
+         r.created_at, r.updated_at, r.deleted_at
+  FROM prod_r r JOIN dim_product_category c ON c.category_name = r.Categoria)"""
+    + ","
+    + _entity(
+        "cust",
+        "customer_code",
+        "id_customer",
+        "cs",
+        "cl",
+        ["Nombre", "Ubicacion", "Segmento"],
+        "CASE WHEN length(Nombre) > 150 THEN 'R' ELSE 'A' END",
+    )
+    + """,
+dim_customer AS (
+  SELECT r.id_customer, r.customer_code, r.Nombre AS customer_name, s.id_segment, l.id_location,
+         r.created_at, r.updated_at, r.deleted_at
+  FROM cust_r r LEFT JOIN dim_segment s ON s.segment_name = r.Segmento
+  LEFT JOIN dim_location l ON l.city = r.Ubicacion),
+cal_span AS (
+  SELECT make_date(year(min(d)), 1, 1) AS lo, make_date(year(max(d)), 12, 31) AS hi
+  FROM (SELECT """
+    + _date(_nn("Fecha"))
+    + """ AS d FROM invoice_snapshots WHERE load_date IN (SELECT load_date FROM il)) WHERE d IS NOT NULL),
+dim_date AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, d AS full_date,
+         CAST(day(d) AS TINYINT) AS day_of_month, CAST(month(d) AS TINYINT) AS month,
+         strftime(d, '%B') AS month_name, CAST(quarter(d) AS TINYINT) AS quarter,
+         CAST(year(d) AS SMALLINT) AS year, CAST(weekofyear(d) AS TINYINT) AS week_of_year,
+         isodow(d) >= 6 AS is_weekend
+  FROM (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM cal_span)),
+xr AS (
+  SELECT x.*, c.id_customer, p.id_product,
+         CASE WHEN x.Fecha BETWEEN (SELECT lo FROM cal_span) AND (SELECT hi FROM cal_span)
+              THEN CAST(strftime(x.Fecha, '%Y%m%d') AS INTEGER) END AS id_date
+  FROM xs x
+  LEFT JOIN (SELECT customer_code, id_customer, created_at FROM dim_customer) c
+    ON c.customer_code = x.ClienteID AND c.created_at <= """
+    + _ts("x.load_date")
+    + """
+  LEFT JOIN (SELECT product_code, id_product, created_at FROM dim_product) p
+    ON p.product_code = x.ProductoID AND p.created_at <= """
+    + _ts("x.load_date")
+    + """)"""
+    + ","
+    + _entity(
+        "fact",
+        "invoice_id",
+        "id_fact",
+        "xr",
+        "il",
+        ["Fecha", "ClienteID", "ProductoID", "Cantidad", "Total", "id_customer", "id_product", "id_date"],
+        "CASE WHEN id_customer IS NULL OR id_product IS NULL OR id_date IS NULL THEN 'R' "
+        "WHEN Cantidad IS NOT NULL AND TRY_CAST(Cantidad AS INTEGER) IS NULL THEN 'R' ELSE 'A' END",
+    )
+    + """,
+fact_invoices AS (
+  SELECT id_fact, invoice_id, id_customer, id_product, id_date, CAST(Cantidad AS INTEGER) AS quantity,
+         Total AS total_amount, created_at, updated_at, deleted_at
+  FROM fact_r)
+"""
+)
+
+DIM_LOCATION_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_location"
+DIM_SEGMENT_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_segment"
+DIM_PRODUCT_CATEGORY_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_product_category"
+DIM_PRODUCT_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_product"
+DIM_CUSTOMER_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_customer"
+FACT_INVOICES_SQL = WAREHOUSE_CTES + "SELECT * FROM fact_invoices"
+CUSTOMER_SURROGATE_KEYS_SQL = WAREHOUSE_CTES + "SELECT customer_code, id_customer FROM dim_customer"
+CALENDAR_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_date"
+CALENDAR_PREVIEW_SQL = WAREHOUSE_CTES + "SELECT * FROM dim_date ORDER BY date_id LIMIT 20"
+CALENDAR_DAYS_SQL = WAREHOUSE_CTES + "SELECT full_date FROM dim_date"
+MONTH_NAMES_SQL = WAREHOUSE_CTES + "SELECT full_date, month_name FROM dim_date"
+ISO_WEEKS_SQL = WAREHOUSE_CTES + "SELECT full_date, week_of_year FROM dim_date"
+WEEKENDS_SQL = WAREHOUSE_CTES + "SELECT full_date, is_weekend FROM dim_date"
+
+WAREHOUSE_SUMMARY_SQL = (
+    WAREHOUSE_CTES
+    + """
+SELECT 'dim_date' AS table_name, count(*) AS rows, count(*) AS live_rows, 0 AS deleted_rows FROM dim_date
+UNION ALL SELECT 'dim_location', count(*), count(*) FILTER (WHERE deleted_at IS NULL),
+  count(*) FILTER (WHERE deleted_at IS NOT NULL) FROM dim_location
+UNION ALL SELECT 'dim_segment', count(*), count(*) FILTER (WHERE deleted_at IS NULL),
+  count(*) FILTER (WHERE deleted_at IS NOT NULL) FROM dim_segment
+UNION ALL SELECT 'dim_product_category', count(*), count(*) FILTER (WHERE deleted_at IS NULL),
+  count(*) FILTER (WHERE deleted_at IS NOT NULL) FROM dim_product_category
+UNION ALL SELECT 'dim_product', count(*), count(*) FILTER (WHERE deleted_at IS NULL),
+  count(*) FILTER (WHERE deleted_at IS NOT NULL) FROM dim_product
+UNION ALL SELECT 'dim_customer', count(*), count(*) FILTER (WHERE deleted_at IS NULL),
+  count(*) FILTER (WHERE deleted_at IS NOT NULL) FROM dim_customer
+UNION ALL SELECT 'fact_invoices', count(*), count(*) FILTER (WHERE deleted_at IS NULL),
+  count(*) FILTER (WHERE deleted_at IS NOT NULL) FROM fact_invoices"""
+)
+
+FACTS_OF_YEAR_SQL = WAREHOUSE_CTES + "SELECT * FROM fact_invoices WHERE id_date BETWEEN 20230101 AND 20231231"
+
+STAR_JOIN_SQL = (
+    WAREHOUSE_CTES
+    + """SELECT f.id_fact, d.year, d.quarter, p.product_name, f.quantity
+FROM fact_invoices f JOIN dim_date d ON d.date_id = f.id_date JOIN dim_product p ON p.id_product = f.id_product"""
+)
+
+SNOWFLAKE_JOIN_SQL = (
+    WAREHOUSE_CTES
+    + """SELECT f.id_fact, l.city, f.total_amount
+FROM fact_invoices f JOIN dim_customer c ON c.id_customer = f.id_customer
+JOIN dim_location l ON l.id_location = c.id_location"""
+)
+
+UNITS_BY_QUARTER_AND_NAME_SQL = (
+    WAREHOUSE_CTES
+    + """SELECT d.year, d.quarter, p.product_name, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+FROM fact_invoices f JOIN dim_date d ON d.date_id = f.id_date JOIN dim_product p ON p.id_product = f.id_product
+GROUP BY 1, 2, 3"""
+)
+
+_RANKED_NAMES = (
+    WAREHOUSE_CTES
+    + """, q AS (
+SELECT d.year, d.quarter, p.product_name, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+FROM fact_invoices f JOIN dim_date d ON d.date_id = f.id_date JOIN dim_product p ON p.id_product = f.id_product
+GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, quarter
+        ORDER BY total_quantity DESC NULLS LAST, product_name) AS INTEGER) AS rank FROM q)
+"""
+)
+TOP_THREE_NAMES_PER_QUARTER_SQL = _RANKED_NAMES + "SELECT year, quarter, rank, product_name, total_quantity FROM r WHERE rank <= 3"
+TOP_NAME_PER_QUARTER_SQL = _RANKED_NAMES + "SELECT year, quarter, product_name, total_quantity FROM r WHERE rank = 1"
+
+SPEND_BY_CUSTOMER_MONTH_SQL = (
+    WAREHOUSE_CTES
+    + """SELECT f.id_customer, d.year, d.month, CAST(sum(f.total_amount) AS DECIMAL(24,2)) AS spent
+FROM fact_invoices f JOIN dim_date d ON d.date_id = f.id_date GROUP BY 1, 2, 3"""
+)
+
+_COHORT = (
+    WAREHOUSE_CTES
+    + """, spend AS (
+SELECT f.id_customer, CAST(sum(f.total_amount) AS DECIMAL(24,2)) AS annual_spent
+FROM fact_invoices f WHERE f.id_date BETWEEN 20240101 AND 20241231 GROUP BY 1),
+cohort AS (
+SELECT CAST(row_number() OVER (ORDER BY s.annual_spent DESC NULLS LAST, c.customer_code) AS INTEGER) AS rank,
+       s.id_customer, c.customer_code, c.customer_name, s.annual_spent
+FROM spend s JOIN dim_customer c ON c.id_customer = s.id_customer
+ORDER BY s.annual_spent DESC NULLS LAST, c.customer_code LIMIT 5)
+"""
+)
+TOP_SPENDERS_SQL = _COHORT + "SELECT * FROM cohort"
+COHORT_FACTS_SQL = (
+    _COHORT
+    + """SELECT f.id_fact, f.id_customer, k.customer_name, f.id_date, f.total_amount
+FROM fact_invoices f JOIN cohort k ON k.id_customer = f.id_customer"""
+)
+COHORT_MONTHLY_SPEND_SQL = (
+    _COHORT
+    + """SELECT d.year, d.month, k.customer_name, CAST(sum(f.total_amount) AS DECIMAL(24,2)) AS monthly_spent
+FROM fact_invoices f JOIN cohort k ON k.id_customer = f.id_customer JOIN dim_date d ON d.date_id = f.id_date
+GROUP BY 1, 2, 3"""
+)
+COHORT_PRODUCT_PURCHASES_SQL = (
+    _COHORT
+    + """SELECT d.year, d.month, k.customer_name, p.product_name,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity, CAST(sum(f.total_amount) AS DECIMAL(24,2)) AS total_spent
+FROM fact_invoices f JOIN cohort k ON k.id_customer = f.id_customer JOIN dim_date d ON d.date_id = f.id_date
+JOIN dim_product p ON p.id_product = f.id_product GROUP BY 1, 2, 3, 4"""
+)
+
+
+def _region(active_only: bool) -> str:
+    extra = " AND f.deleted_at IS NULL" if active_only else ""
+    return (
+        WAREHOUSE_CTES
+        + f"""SELECT d.year, d.month, l.city AS region, CAST(sum(f.total_amount) AS DECIMAL(24,2)) AS total_sales
+FROM fact_invoices f JOIN dim_date d ON d.date_id = f.id_date JOIN dim_customer c ON c.id_customer = f.id_customer
+JOIN dim_location l ON l.id_location = c.id_location WHERE d.year = 2023{extra} GROUP BY 1, 2, 3"""
+    )
+
+
+MONTHLY_SALES_BY_CITY_SQL = _region(False)
+MONTHLY_ACTIVE_SALES_BY_CITY_SQL = _region(True)
+
+PARTIAL_BATCH_FACTS_SQL = (
+    WAREHOUSE_CTES
+    + """SELECT id_fact, invoice_id, id_customer, id_product, id_date, quantity, total_amount,
+       created_at, updated_at, CAST(NULL AS TIMESTAMP) AS deleted_at FROM fact_invoices"""
+)
+
+# -- raw-table statements --------------------------------------------------------------------
+
+DISTINCT_INVOICE_ID_AS_LONG_SQL = f"SELECT DISTINCT ID AS text, {_long('ID')} AS value FROM invoice_snapshots"
+DISTINCT_QUANTITY_AS_INT_SQL = (
+    f"SELECT DISTINCT Cantidad AS text, {_long('Cantidad', 'INTEGER')} AS value FROM invoice_snapshots"
+)
+DISTINCT_INVOICE_DATE_PARSED_SQL = f"SELECT DISTINCT Fecha AS text, {_date('Fecha')} AS value FROM invoice_snapshots"
+DISTINCT_MONEY_TEXT_AS_DECIMAL_SQL = f"""SELECT text, {_dec('text', 18, 14)} AS as_price, {_dec('text', 14, 2)} AS as_amount
+FROM (SELECT Precio AS text FROM product_snapshots UNION SELECT Total FROM invoice_snapshots)"""
+_VALID_DATES = f"(SELECT DISTINCT {_date('Fecha')} AS invoice_date FROM invoice_snapshots) v WHERE invoice_date IS NOT NULL"
+VALID_DATE_KEYS_SQL = f"SELECT invoice_date, CAST(strftime(invoice_date, '%Y%m%d') AS INTEGER) AS date_id FROM {_VALID_DATES}"
+VALID_DATE_PARTS_SQL = f"""SELECT invoice_date, CAST(day(invoice_date) AS TINYINT) AS day_of_month,
+CAST(month(invoice_date) AS TINYINT) AS month, CAST(quarter(invoice_date) AS TINYINT) AS quarter,
+CAST(year(invoice_date) AS SMALLINT) AS year FROM {_VALID_DATES}"""
+VALID_DATE_OFFSETS_SQL = f"""SELECT invoice_date, CAST(invoice_date + INTERVAL 30 DAY AS DATE) AS plus_30,
+CAST(invoice_date - INTERVAL 1 DAY AS DATE) AS minus_1 FROM {_VALID_DATES}"""
+SNAPSHOT_ROW_COUNTS_SQL = """SELECT 'customers' AS source, load_date, count(*) AS rows FROM customer_snapshots GROUP BY 2
+UNION ALL SELECT 'products', load_date, count(*) FROM product_snapshots GROUP BY 2
+UNION ALL SELECT 'invoices', load_date, count(*) FROM invoice_snapshots GROUP BY 2"""
+CITIES_PER_LOAD_SQL = "SELECT DISTINCT load_date, NULLIF(Ubicacion, '') AS Ubicacion FROM customer_snapshots"
+LANDED_AGAINST_STAGED_SQL = f"""
+SELECT 'customers' AS source, load_date, count(*) AS landed_rows,
+       count(*) FILTER (WHERE {_nn('ID')} IS NOT NULL) AS staged_rows,
+       count(*) - count(*) FILTER (WHERE {_nn('ID')} IS NOT NULL) AS dropped_rows
+FROM customer_snapshots GROUP BY 2
+UNION ALL SELECT 'products', load_date, count(*), count(*) FILTER (WHERE {_nn('ID')} IS NOT NULL),
+       count(*) - count(*) FILTER (WHERE {_nn('ID')} IS NOT NULL) FROM product_snapshots GROUP BY 2
+UNION ALL SELECT 'invoices', load_date, count(*),
+       count(*) FILTER (WHERE {_nn('ID')} IS NOT NULL AND {_nn('ClienteID')} IS NOT NULL AND {_nn('ProductoID')} IS NOT NULL),
+       count(*) - count(*) FILTER (WHERE {_nn('ID')} IS NOT NULL AND {_nn('ClienteID')} IS NOT NULL
+                                     AND {_nn('ProductoID')} IS NOT NULL)
+FROM invoice_snapshots GROUP BY 2"""
+INVOICES_WITH_CODES_SQL = f"""SELECT * FROM invoice_snapshots
+WHERE {_nn('ID')} IS NOT NULL AND {_nn('ClienteID')} IS NOT NULL AND {_nn('ProductoID')} IS NOT NULL"""
+CURRENT_INVOICE_SNAPSHOT_SQL = """SELECT * FROM invoice_snapshots WHERE load_date =
+(SELECT max(load_date) FROM load_controls WHERE source = 'invoices')"""
+LOAD_STAMPS_AS_TIMESTAMPS_SQL = f"SELECT DISTINCT load_date, {_ts('load_date')} AS load_ts FROM load_controls"
+_CURRENT = "(SELECT max(load_date) FROM load_controls WHERE source = '{src}')"
+STAGED_CUSTOMERS_SQL = (
+    f"WITH {STAGED_CTES.strip()} SELECT ID, Nombre, Ubicacion, Segmento FROM cs "
+    f"WHERE load_date = {_CURRENT.format(src='customers')}"
+)
+STAGED_PRODUCTS_SQL = (
+    f"WITH {STAGED_CTES.strip()} SELECT ID, Nombre, Categoria, Precio FROM ps "
+    f"WHERE load_date = {_CURRENT.format(src='products')}"
+)
+STAGED_INVOICES_SQL = (
+    f"WITH {STAGED_CTES.strip()} SELECT ID, Fecha, ClienteID, ProductoID, Cantidad, Total FROM xs "
+    f"WHERE load_date = {_CURRENT.format(src='invoices')}"
+)
+CUSTOMER_CODE_SIDES_SQL = f"""WITH {STAGED_CTES.strip()},
+lds AS (SELECT load_date, row_number() OVER (ORDER BY load_date DESC) AS k FROM cl),
+t AS (SELECT DISTINCT ID FROM cs WHERE ID IS NOT NULL AND load_date = (SELECT load_date FROM lds WHERE k = 2)),
+s AS (SELECT DISTINCT ID FROM cs WHERE ID IS NOT NULL AND load_date = (SELECT load_date FROM lds WHERE k = 1))
+SELECT coalesce(t.ID, s.ID) AS customer_code,
+       CASE WHEN t.ID IS NOT NULL AND s.ID IS NOT NULL THEN 'both'
+            WHEN s.ID IS NOT NULL THEN 'source_only' ELSE 'target_only' END AS side
+FROM t FULL OUTER JOIN s ON t.ID = s.ID"""

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.functions.casts import to_date_strict
 from dimforge.plans.gold import gold_reports
 from dimforge.plans.manifest import Manifest
 from dimforge.plans.sales import SOURCE_ORDER, SalesInputs, stage_source
@@ -123,6 +124,10 @@ class SalesPipeline:
         for r in self.manifest.rows(STAGING):
             if r["load_date"] == stamp:
                 staged[r["source"]] = self.spark.read.parquet(r["path"])
+        cal = self.inputs.spec.calendar
+        if cal is not None and cal.source in staged:
+            raw = self.landed(cal.source).where(F.col("load_date") == stamp)
+            staged[cal.name] = raw.select(to_date_strict(cal.date_column).alias(cal.date_column))
         self.warehouse.apply_load(stamp, staged)
 
     def publish_gold(self) -> list[dict]:

@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.functions.casts import to_date_strict
 from dimforge.operators.staging import stage_rows
 from dimforge.plans.spec import Attribute, Calendar, Entity, ExpressionKey, Lookup, Source, WarehouseSpec
 
@@ -226,6 +227,9 @@ class SalesInputs:
         out = []
         for stamp in stamps:
             batch = {}
+            cal = self.spec.calendar
+            if cal is not None and stamp in ann.get(cal.source, []):
+                batch[cal.name] = self.calendar_dates(stamp)
             for src in SOURCE_ORDER:
                 if stamp not in ann.get(src, []):
                     continue
@@ -236,6 +240,12 @@ class SalesInputs:
             out.append((stamp, batch))
         return out
 
+    def calendar_dates(self, stamp: str) -> DataFrame:
+        """Valid dates of one load's raw rows of the calendar source, none dropped by staging."""
+        cal = self.spec.calendar
+        rows = self.snapshot(cal.source, stamp)
+        return rows.select(to_date_strict(cal.date_column).alias(cal.date_column))
+
     def staged_schema(self, source: str):
         """Schema of a staged source with its ``load_date`` partition column."""
         from pyspark.sql import types as T

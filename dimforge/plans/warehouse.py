@@ -144,7 +144,13 @@ class WarehouseLoader:
         stop_after: int | None = None,
         only: Sequence[str] | None = None,
     ) -> dict[str, Version]:
-        """Merge one load into every table whose source it carries; publish all or nothing."""
+        """Merge one load into every table whose source it carries; publish all or nothing.
+
+        ``staged`` maps source names to staged rows.  An entry under the
+        calendar's name, if present, gives the load's dates for the calendar
+        (all raw rows, not only staged ones); otherwise the calendar source's
+        staged rows are used.
+        """
         attempt = uuid.uuid4().hex[:12]
         state = self.versions()
         ts = load_ts_literal(stamp)
@@ -163,7 +169,8 @@ class WarehouseLoader:
 
                 def run(name: str):
                     if self.spec.calendar and name == self.spec.calendar.name:
-                        cal_src = staged[self.spec.calendar.source]
+                        cal = self.spec.calendar
+                        cal_src = staged[cal.name] if cal.name in staged else staged[cal.source]
                         return name, self._extend_calendar(stamp, attempt, cal_src, parents_state.get(name)), None
                     entity = self.spec.entity(name)
                     out = self._merge_entity(entity, stamp, attempt, ts, staged, parents_state)
@@ -207,7 +214,7 @@ class WarehouseLoader:
         """
         cal = self.spec.calendar
         wanted = []
-        if cal and cal.source in staged:
+        if cal and (cal.source in staged or cal.name in staged):
             wanted.append(cal.name)
         wanted += [n for n in self.spec.load_order() if self.spec.entity(n).source in staged]
         if only is not None:
