@@ -79,14 +79,17 @@ def _lookup_dim(name: str, id_col: str, col: str, value: str, rows: str, loads:
 def _entity(name: str, key_out: str, id_col: str, rows: str, loads: str, cols: list[str], status: str) -> str:
     """Closed form of a keyed snapshot merge.
 
-    ``status`` is a CASE over one distinct row per (load, key) giving 'A' or 'R'.
+    ``status`` is a CASE over one distinct row per (load, key) giving the
+    first reject reason, or NULL when the row is accepted.
     """
     anyv = ", ".join(f"any_value({c}) AS {c}" for c in cols)
     return f"""
 {name}_k AS (
   SELECT load_date, ID, count(*) AS n, {anyv}
   FROM (SELECT DISTINCT load_date, ID, {', '.join(cols)} FROM {rows} WHERE ID IS NOT NULL) GROUP BY load_date, ID),
-{name}_s AS (SELECT *, CASE WHEN n > 1 THEN 'R' ELSE {status} END AS st FROM {name}_k),
+{name}_s AS (
+  SELECT *, CASE WHEN reason IS NULL THEN 'A' ELSE 'R' END AS st
+  FROM (SELECT *, CASE WHEN n > 1 THEN 'repeated_key' ELSE {status} END AS reason FROM {name}_k)),
 {name}_a AS (SELECT ID, min(load_date) AS f, max(load_date) AS l FROM {name}_s WHERE st = 'A' GROUP BY ID),
 {name}_grid AS (
   SELECT a.ID, g.load_date, s.st,
@@ -119,8 +122,8 @@ WAREHOUSE_CTES = (
         "ps",
         "pl",
         ["Nombre", "Categoria", "Precio"],
-        "CASE WHEN Categoria IS NULL OR length(Categoria) > 100 THEN 'R' "
-        "WHEN Nombre IS NULL OR Precio IS NULL THEN 'R' WHEN length(Nombre) > 150 THEN 'R' ELSE 'A' END",
+        "CASE WHEN Categoria IS NULL OR length(Categoria) > 100 THEN 'unresolved_reference' "
+        "WHEN Nombre IS NULL OR Precio IS NULL THEN 'missing_value' WHEN length(Nombre) > 150 THEN 'too_large' END",
     )
     + """,
 dim_product AS (
@@ -135,7 +138,7 @@ dim_product AS (
         "cs",
         "cl",
         ["Nombre", "Ubicacion", "Segmento"],
-        "CASE WHEN length(Nombre) > 150 THEN 'R' ELSE 'A' END",
+        "CASE WHEN length(Nombre) > 150 THEN 'too_large' END",
     )
     + """,
 dim_customer AS (
@@ -176,8 +179,8 @@ xr AS (
         "xr",
         "il",
         ["Fecha", "ClienteID", "ProductoID", "Cantidad", "Total", "id_customer", "id_product", "id_date"],
-        "CASE WHEN id_customer IS NULL OR id_product IS NULL OR id_date IS NULL THEN 'R' "
-        "WHEN Cantidad IS NOT NULL AND TRY_CAST(Cantidad AS INTEGER) IS NULL THEN 'R' ELSE 'A' END",
+        "CASE WHEN id_customer IS NULL OR id_product IS NULL OR id_date IS NULL THEN 'unresolved_reference' "
+        "WHEN Cantidad IS NOT NULL AND TRY_CAST(Cantidad AS INTEGER) IS NULL THEN 'too_large' END",
     )
     + """,
 fact_invoices AS (
@@ -370,3 +373,310 @@ SELECT coalesce(t.ID, s.ID) AS customer_code,
        CASE WHEN t.ID IS NOT NULL AND s.ID IS NOT NULL THEN 'both'
             WHEN s.ID IS NOT NULL THEN 'source_only' ELSE 'target_only' END AS side
 FROM t FULL OUTER JOIN s ON t.ID = s.ID"""
+
+
+# -- rejects, merges and checks ---------------------------------------------------------------
+
+
+def _lookup_rejects(table: str, col: str, rows: str, limit: int) -> str:
+    return f"""SELECT '{table}' AS table_name, load_date, v AS natural_key, 'too_large' AS reason, CAST(1 AS BIGINT) AS rows
+FROM (SELECT DISTINCT load_date, {col} AS v FROM {rows} WHERE {col} IS NOT NULL AND length({col}) > {limit})"""
+
+
+def _entity_rejects(table: str, name: str, rows: str, cols: list[str]) -> str:
+    return f"""SELECT '{table}' AS table_name, load_date, CAST(ID AS VARCHAR) AS natural_key, reason,
+       CAST(CASE WHEN reason = 'repeated_key' THEN n ELSE 1 END AS BIGINT) AS rows
+FROM {name}_s WHERE reason IS NOT NULL
+UNION ALL
+SELECT '{table}', load_date, NULL, 'null_key', count(*)
+FROM (SELECT DISTINCT load_date, {', '.join(cols)} FROM {rows} WHERE ID IS NULL) GROUP BY load_date"""
+
+
+LOAD_REJECTS_SQL = (
+    WAREHOUSE_CTES
+    + _lookup_rejects("dim_location", "Ubicacion", "cs", 50)
+    + "\nUNION ALL "
+    + _lookup_rejects("dim_segment", "Segmento", "cs", 50)
+    + "\nUNION ALL "
+    + _lookup_rejects("dim_product_category", "Categoria", "ps", 100)
+    + "\nUNION ALL "
+    + _entity_rejects("dim_product", "prod", "ps", ["Nombre", "Categoria", "Precio"])
+    + "\nUNION ALL "
+    + _entity_rejects("dim_customer", "cust", "cs", ["Nombre", "Ubicacion", "Segmento"])
+    + "\nUNION ALL "
+    + _entity_rejects("fact_invoices", "fact", "xs", ["Fecha", "ClienteID", "ProductoID", "Cantidad", "Total"])
+)
+
+_NEWEST = """, newest AS (SELECT max(load_date) AS l3 FROM cl),
+second AS (SELECT max(load_date) AS l2 FROM cl WHERE load_date < (SELECT l3 FROM newest)),
+at3 AS (SELECT ID, st FROM cust_s WHERE load_date = (SELECT l3 FROM newest)),
+before AS (SELECT ID, f FROM cust_a WHERE f <= (SELECT l2 FROM second)),
+state2 AS (
+  SELECT a.ID, s.st,
+         row_number() OVER (PARTITION BY a.ID ORDER BY g.load_date DESC) AS rk
+  FROM before a JOIN cl g ON g.load_date >= a.f AND g.load_date <= (SELECT l2 FROM second)
+  LEFT JOIN cust_s s ON s.ID = a.ID AND s.load_date = g.load_date
+  WHERE s.st IS DISTINCT FROM 'R')
+"""
+MERGED_UPDATES_SQL = (
+    WAREHOUSE_CTES
+    + _NEWEST
+    + """SELECT c.* FROM dim_customer c JOIN before b ON b.ID = c.customer_code
+JOIN at3 ON at3.ID = c.customer_code AND at3.st = 'A'"""
+)
+MERGED_INSERTS_SQL = (
+    WAREHOUSE_CTES
+    + _NEWEST
+    + """SELECT c.* FROM dim_customer c JOIN cust_a a ON a.ID = c.customer_code
+WHERE a.f = (SELECT l3 FROM newest)"""
+)
+MERGED_SOFT_DELETES_SQL = (
+    WAREHOUSE_CTES
+    + _NEWEST
+    + """SELECT c.* FROM dim_customer c JOIN before b ON b.ID = c.customer_code
+WHERE c.customer_code NOT IN (SELECT ID FROM at3)"""
+)
+MERGED_REVIVALS_SQL = (
+    WAREHOUSE_CTES
+    + _NEWEST
+    + """SELECT c.* FROM dim_customer c JOIN at3 ON at3.ID = c.customer_code AND at3.st = 'A'
+JOIN state2 s ON s.ID = c.customer_code AND s.rk = 1 AND s.st IS NULL"""
+)
+
+REPEATED_CODES_SQL = (
+    WAREHOUSE_CTES
+    + """SELECT source, load_date, ID AS code, sum(c) AS n_rows, count(*) AS n_versions FROM (
+  SELECT 'customers' AS source, load_date, ID, count(*) AS c FROM cs WHERE ID IS NOT NULL
+    GROUP BY load_date, ID, Nombre, Ubicacion, Segmento
+  UNION ALL SELECT 'products', load_date, ID, count(*) FROM ps WHERE ID IS NOT NULL
+    GROUP BY load_date, ID, Nombre, Categoria, Precio
+  UNION ALL SELECT 'invoices', load_date, ID, count(*) FROM xs WHERE ID IS NOT NULL
+    GROUP BY load_date, ID, Fecha, ClienteID, ProductoID, Cantidad, Total)
+GROUP BY 1, 2, 3 HAVING count(*) > 1"""
+)
+
+
+ORPHAN_CODES_SQL = f"""WITH
+cs AS (SELECT load_date, {_long('ID')} AS ID FROM customer_snapshots WHERE {_nn('ID')} IS NOT NULL),
+ps AS (SELECT load_date, {_long('ID')} AS ID FROM product_snapshots WHERE {_nn('ID')} IS NOT NULL),
+xs AS (SELECT load_date, {_long('ClienteID')} AS ClienteID, {_long('ProductoID')} AS ProductoID
+       FROM invoice_snapshots
+       WHERE {_nn('ID')} IS NOT NULL AND {_nn('ClienteID')} IS NOT NULL AND {_nn('ProductoID')} IS NOT NULL),
+cf AS (SELECT ID, min(load_date) AS f FROM cs WHERE ID IS NOT NULL GROUP BY ID),
+pf AS (SELECT ID, min(load_date) AS f FROM ps WHERE ID IS NOT NULL GROUP BY ID)
+SELECT x.load_date, 'ClienteID' AS column_name, x.ClienteID AS code, count(*) AS n_rows
+FROM xs x LEFT JOIN cf ON cf.ID = x.ClienteID
+WHERE x.ClienteID IS NOT NULL AND (cf.f IS NULL OR cf.f > x.load_date) GROUP BY 1, 2, 3
+UNION ALL
+SELECT x.load_date, 'ProductoID', x.ProductoID, count(*)
+FROM xs x LEFT JOIN pf ON pf.ID = x.ProductoID
+WHERE x.ProductoID IS NOT NULL AND (pf.f IS NULL OR pf.f > x.load_date) GROUP BY 1, 2, 3"""
+
+
+def _loss(src: str, table: str, cols: dict[str, str], required: list[str]) -> str:
+    keep = " AND ".join(f"{_nn(c)} IS NOT NULL" for c in required)
+    parts = []
+    for c, expr in cols.items():
+        parts.append(
+            f"SELECT '{src}' AS source, load_date, '{c}' AS column_name, "
+            f"count(*) FILTER (WHERE {_nn(c)} IS NOT NULL AND ({expr}) IS NULL) AS lost_values "
+            f"FROM {table} WHERE {keep} GROUP BY load_date"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+CAST_LOSSES_SQL = "\nUNION ALL ".join(
+    [
+        _loss("customers", "customer_snapshots", {"ID": _long("ID")}, ["ID"]),
+        _loss("products", "product_snapshots", {"ID": _long("ID"), "Precio": _dec("Precio", 18, 14)}, ["ID"]),
+        _loss(
+            "invoices",
+            "invoice_snapshots",
+            {
+                "ID": _long("ID"),
+                "Fecha": _date("Fecha"),
+                "ClienteID": _long("ClienteID"),
+                "ProductoID": _long("ProductoID"),
+                "Cantidad": _long("Cantidad"),
+                "Total": _dec("Total", 14, 2),
+            },
+            ["ID", "ClienteID", "ProductoID"],
+        ),
+    ]
+)
+
+_CURRENT_STAGED = (
+    "WITH "
+    + STAGED_CTES.strip()
+    + """,
+ccur AS (SELECT * FROM cs WHERE load_date = (SELECT max(load_date) FROM cl)),
+pcur AS (SELECT * FROM ps WHERE load_date = (SELECT max(load_date) FROM pl)),
+xcur AS (SELECT * FROM xs WHERE load_date = (SELECT max(load_date) FROM il))
+"""
+)
+
+
+def _too_long(src: str, rel: str, col: str, n: int) -> str:
+    return (
+        f"SELECT '{src}' AS source, '{col}' AS column_name, {col} AS value, count(*) AS n_rows "
+        f"FROM {rel} WHERE length({col}) > {n} GROUP BY 3"
+    )
+
+
+MISFIT_VALUES_SQL = (
+    _CURRENT_STAGED
+    + "\nUNION ALL ".join(
+        [
+            _too_long("customers", "ccur", "Nombre", 150),
+            _too_long("customers", "ccur", "Ubicacion", 50),
+            _too_long("customers", "ccur", "Segmento", 50),
+            _too_long("products", "pcur", "Nombre", 150),
+            _too_long("products", "pcur", "Categoria", 100),
+            "SELECT 'invoices', 'Cantidad', CAST(Cantidad AS VARCHAR), count(*) FROM xcur "
+            "WHERE Cantidad IS NOT NULL AND TRY_CAST(Cantidad AS INTEGER) IS NULL GROUP BY 3",
+        ]
+    )
+)
+
+_SINGLE = """
+one AS (
+  SELECT load_date, ID, any_value(Nombre) AS Nombre, any_value(Ubicacion) AS Ubicacion, any_value(Segmento) AS Segmento
+  FROM (SELECT DISTINCT load_date, ID, Nombre, Ubicacion, Segmento FROM cs WHERE ID IS NOT NULL)
+  GROUP BY load_date, ID HAVING count(*) = 1),
+idx AS (SELECT load_date, row_number() OVER (ORDER BY load_date) AS i FROM cl),
+p AS (SELECT o.*, x.i FROM one o JOIN idx x USING (load_date)),
+w AS (
+  SELECT *, lag(i) OVER (PARTITION BY ID ORDER BY i) AS pi,
+         lag(struct_pack(a := Nombre, b := Ubicacion, c := Segmento)) OVER (PARTITION BY ID ORDER BY i) AS pv,
+         lead(i) OVER (PARTITION BY ID ORDER BY i) AS ni
+  FROM p)
+"""
+CUSTOMER_CHANGES_SQL = (
+    "WITH "
+    + STAGED_CTES.strip()
+    + ","
+    + _SINGLE
+    + """SELECT load_date, ID AS customer_code,
+       CASE WHEN pi IS NULL THEN 'new' WHEN pi < i - 1 THEN 'back' ELSE 'changed' END AS change
+FROM w WHERE pi IS NULL OR pi < i - 1
+   OR pv IS DISTINCT FROM struct_pack(a := Nombre, b := Ubicacion, c := Segmento)
+UNION ALL
+SELECT x.load_date, w.ID, 'gone' FROM w JOIN idx x ON x.i = w.i + 1
+WHERE w.ni IS NULL OR w.ni > w.i + 1"""
+)
+
+INVOICE_CORRECTIONS_SQL = (
+    "WITH "
+    + STAGED_CTES.strip()
+    + """,
+one AS (
+  SELECT load_date, ID, any_value(Cantidad) AS q, any_value(Total) AS t
+  FROM (SELECT DISTINCT load_date, ID, Fecha, ClienteID, ProductoID, Cantidad, Total FROM xs WHERE ID IS NOT NULL)
+  GROUP BY load_date, ID HAVING count(*) = 1),
+idx AS (SELECT load_date, row_number() OVER (ORDER BY load_date) AS i FROM il),
+w AS (
+  SELECT o.load_date, o.ID, x.i, o.q, o.t, lag(x.i) OVER (PARTITION BY o.ID ORDER BY x.i) AS pi,
+         lag(o.q) OVER (PARTITION BY o.ID ORDER BY x.i) AS pq, lag(o.t) OVER (PARTITION BY o.ID ORDER BY x.i) AS pt
+  FROM one o JOIN idx x USING (load_date))
+SELECT load_date, ID AS invoice_id, pq AS old_quantity, q AS new_quantity, pt AS old_total, t AS new_total
+FROM w WHERE pi = i - 1 AND (pq IS DISTINCT FROM q OR pt IS DISTINCT FROM t)"""
+)
+
+LATE_INVOICES_SQL = (
+    "WITH "
+    + STAGED_CTES.strip()
+    + """,
+firsts AS (SELECT ID, min(load_date) AS first_load FROM xs WHERE ID IS NOT NULL GROUP BY ID),
+dated AS (
+  SELECT f.ID, f.first_load, min(x.Fecha) AS invoice_date
+  FROM firsts f JOIN xs x ON x.ID = f.ID AND x.load_date = f.first_load GROUP BY f.ID, f.first_load),
+exp AS (
+  SELECT d.ID, d.first_load, d.invoice_date,
+         (SELECT min(load_date) FROM il WHERE CAST(strptime(substr(load_date, 1, 8), '%Y%m%d') AS DATE) > d.invoice_date)
+           AS expected_load
+  FROM dated d WHERE d.invoice_date IS NOT NULL)
+SELECT ID AS invoice_id, invoice_date, expected_load, first_load FROM exp
+WHERE expected_load IS NOT NULL AND first_load > expected_load"""
+)
+
+_RESOLVED = (
+    WAREHOUSE_CTES
+    + """, cur AS (SELECT * FROM xs WHERE load_date = (SELECT max(load_date) FROM il)),
+res AS (
+  SELECT cur.ID AS invoice_id, cur.ClienteID AS customer_code_raw, cur.ProductoID AS product_code_raw,
+         c.id_customer, p.id_product, CAST(strftime(cur.Fecha, '%Y%m%d') AS INTEGER) AS id_date
+  FROM cur LEFT JOIN dim_customer c ON c.customer_code = cur.ClienteID
+  LEFT JOIN dim_product p ON p.product_code = cur.ProductoID)
+"""
+)
+CUSTOMER_KEYS_OF_INVOICES_SQL = _RESOLVED + "SELECT invoice_id, customer_code_raw, id_customer FROM res"
+FACT_KEYS_OF_INVOICES_SQL = _RESOLVED + "SELECT * FROM res"
+MISSING_FACT_KEYS_SQL = (
+    _RESOLVED
+    + """, chk AS (SELECT invoice_id, customer_code_raw, product_code_raw, id_customer, id_product,
+       CASE WHEN id_date IN (SELECT date_id FROM dim_date) THEN id_date END AS id_date FROM res)
+SELECT invoice_id, customer_code_raw, product_code_raw, 'invoice_id' AS column_name FROM chk WHERE invoice_id IS NULL
+UNION ALL SELECT invoice_id, customer_code_raw, product_code_raw, 'id_customer' FROM chk WHERE id_customer IS NULL
+UNION ALL SELECT invoice_id, customer_code_raw, product_code_raw, 'id_product' FROM chk WHERE id_product IS NULL
+UNION ALL SELECT invoice_id, customer_code_raw, product_code_raw, 'id_date' FROM chk WHERE id_date IS NULL"""
+)
+INVOICE_DATE_KEYS_SQL = (
+    f"WITH {STAGED_CTES.strip()} SELECT ID AS invoice_id, Fecha AS invoice_date, "
+    "CAST(strftime(Fecha, '%Y%m%d') AS INTEGER) AS id_date FROM xs "
+    "WHERE load_date = (SELECT max(load_date) FROM il)"
+)
+RENAMED_INVOICES_SQL = (
+    f"WITH {STAGED_CTES.strip()} SELECT ID AS invoice_id, ClienteID AS customer_code_raw, "
+    "ProductoID AS product_code_raw, Fecha AS invoice_date, Cantidad AS quantity, Total AS total_amount FROM xs "
+    "WHERE load_date = (SELECT max(load_date) FROM il)"
+)
+TYPED_INVOICES_SQL = f"""SELECT load_date, {_long('ID')} AS ID, {_date('Fecha')} AS Fecha, {_long('ClienteID')} AS ClienteID,
+{_long('ProductoID')} AS ProductoID, {_long('Cantidad')} AS Cantidad, {_dec('Total', 14, 2)} AS Total
+FROM invoice_snapshots"""
+SEGMENTS_WITH_DEFAULTS_SQL = (
+    f"WITH {STAGED_CTES.strip()} SELECT DISTINCT Segmento AS segment_name, 'crm' AS source_system, "
+    "CAST(NULL AS VARCHAR) AS note FROM cs WHERE Segmento IS NOT NULL AND load_date = (SELECT max(load_date) FROM cl)"
+)
+QUANTITY_AND_AMOUNT_TEXT_SQL = (
+    f"WITH {STAGED_CTES.strip()} SELECT DISTINCT Cantidad, Total, CAST(Cantidad AS VARCHAR) AS quantity_text, "
+    "CAST(Total AS VARCHAR) AS amount_text FROM xs WHERE load_date = (SELECT max(load_date) FROM il)"
+)
+NEWEST_CATEGORIES_SQL = f"""WITH {STAGED_CTES.strip()},
+v AS (SELECT DISTINCT Categoria FROM ps
+      WHERE load_date = (SELECT max(load_date) FROM pl) AND Categoria IS NOT NULL AND length(Categoria) <= 100)
+SELECT row_number() OVER (ORDER BY Categoria) AS id_category, Categoria AS category_name,
+       {_ts('(SELECT max(load_date) FROM pl)')} AS created_at,
+       CAST(NULL AS TIMESTAMP) AS updated_at, CAST(NULL AS TIMESTAMP) AS deleted_at FROM v"""
+NEWEST_PRODUCTS_SQL = f"""WITH {STAGED_CTES.strip()},
+cur AS (SELECT DISTINCT ID, Nombre, Categoria, Precio FROM ps WHERE load_date = (SELECT max(load_date) FROM pl) AND ID IS NOT NULL),
+k AS (SELECT ID, any_value(Nombre) AS Nombre, any_value(Categoria) AS Categoria, any_value(Precio) AS Precio
+      FROM cur GROUP BY ID HAVING count(*) = 1),
+cat AS (SELECT row_number() OVER (ORDER BY Categoria) AS id_category, Categoria FROM
+        (SELECT DISTINCT Categoria FROM ps WHERE load_date = (SELECT max(load_date) FROM pl)
+         AND Categoria IS NOT NULL AND length(Categoria) <= 100)),
+ok AS (SELECT k.*, cat.id_category FROM k JOIN cat USING (Categoria)
+       WHERE k.Nombre IS NOT NULL AND k.Precio IS NOT NULL AND length(k.Nombre) <= 150)
+SELECT row_number() OVER (ORDER BY ID) AS id_product, ID AS product_code, Nombre AS product_name, id_category,
+       Precio AS price, {_ts('(SELECT max(load_date) FROM pl)')} AS created_at,
+       CAST(NULL AS TIMESTAMP) AS updated_at, CAST(NULL AS TIMESTAMP) AS deleted_at FROM ok"""
+NEWEST_INVOICES_AS_FACTS_SQL = (
+    WAREHOUSE_CTES
+    + """, cur AS (SELECT * FROM fact_s WHERE load_date = (SELECT max(load_date) FROM il) AND st = 'A'),
+full_keys AS (
+  SELECT x.ID, c.id_customer, p.id_product
+  FROM (SELECT DISTINCT ID, ClienteID, ProductoID FROM xs WHERE load_date = (SELECT max(load_date) FROM il)) x
+  LEFT JOIN dim_customer c ON c.customer_code = x.ClienteID LEFT JOIN dim_product p ON p.product_code = x.ProductoID)
+SELECT row_number() OVER (ORDER BY cur.ID) AS id_fact, cur.ID AS invoice_id, k.id_customer, k.id_product, cur.id_date,
+       CAST(cur.Cantidad AS INTEGER) AS quantity, cur.Total AS total_amount,
+       """
+    + _ts("(SELECT max(load_date) FROM il)")
+    + """ AS created_at, CAST(NULL AS TIMESTAMP) AS updated_at, CAST(NULL AS TIMESTAMP) AS deleted_at
+FROM cur JOIN full_keys k ON k.ID = cur.ID"""
+)
+RERUN_NEWEST_LOAD_SQL = (
+    WAREHOUSE_CTES
+    + """SELECT id_fact, invoice_id, id_customer, id_product, id_date, quantity, total_amount, created_at,
+       CASE WHEN created_at = """
+    + _ts("(SELECT max(load_date) FROM il)")
+    + """ THEN created_at ELSE updated_at END AS updated_at, deleted_at FROM fact_invoices"""
+)
