@@ -110,6 +110,14 @@ def entity_batch(
         unique = present.select(k).distinct()
         repeated = unique.where(F.lit(False))
 
+    shuffled = [lk for lk in entity.lookups if parents[lk.parent].rows is None
+                or parents[lk.parent].rows > broadcast_rows]
+    cached = []
+    if shuffled:
+        # Shuffled lookups look for hot codes first; keep the batch so that
+        # pass does not repeat the aggregation.
+        unique = unique.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(unique)
     for lk in entity.lookups:
         p = parents[lk.parent]
         unique = lookup_key(
@@ -174,8 +182,9 @@ def entity_batch(
     )
 
     null_rows = staged.where(F.col(k).isNull()).distinct().agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
+    # Only rows of flagged keys are deduplicated and counted.
     repeated_rows = (
-        present.distinct().join(repeated, k, "left_semi").groupBy(k).agg(F.count(F.lit(1)).alias("n"))
+        present.join(repeated, k, "left_semi").distinct().groupBy(k).agg(F.count(F.lit(1)).alias("n"))
     )
     rejects = (
         _reject_rows(null_rows, entity.name, load_date, F.lit(None), F.lit("null_key"), F.col("n"))
@@ -193,7 +202,7 @@ def entity_batch(
             )
         )
     )
-    return Batch(accepted, rejected_keys, rejects, (judged,))
+    return Batch(accepted, rejected_keys, rejects, (judged, *cached))
 
 
 def prepare_batch(

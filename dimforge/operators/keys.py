@@ -10,6 +10,10 @@ from pyspark.sql import types as T
 
 # Rows per side below which a lookup dimension is broadcast instead of shuffled.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Input rows from which one code counts as hot in a shuffled lookup, and the
+# most hot codes split off (their dimension rows are broadcast).
+DEFAULT_HOT_ROWS = 5_000_000
+DEFAULT_MAX_HOT_KEYS = 10_000
 
 
 def assign_ids(
@@ -62,21 +66,43 @@ def lookup_key(
     out: str,
     dim_rows: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Add ``out`` = the dimension's surrogate id whose natural key equals ``on``.
 
     A left join: a miss or a NULL code gives NULL and no input row is lost or
-    repeated (dimension keys are unique).  Deleted members still match.  The
-    dimension is broadcast only when its row count is known and at most
-    ``broadcast_rows``; otherwise Spark shuffles both sides and adaptive
-    execution splits a hot code (such as one large account) across tasks.
+    repeated (dimension keys are unique).  Deleted members still match.
+
+    The dimension is broadcast when its row count is known and at most
+    ``broadcast_rows``.  Otherwise codes carrying at least ``hot_rows`` input
+    rows (one large account, say) are found with a partial aggregation; their
+    few dimension rows are broadcast to the hot input rows, and only the
+    remaining rows are shuffled by code.  At most ``max_hot_keys`` codes are
+    split this way, which bounds what is broadcast; beyond that the plain
+    shuffle join is used and adaptive execution splits skewed partitions.
     """
     probe = F.col(on) if isinstance(on, str) else on
     k = f"__lk_{out}"
     side = dim.select(F.col(dim_key).alias(k), F.col(dim_id).alias(out))
     if dim_rows is not None and dim_rows <= broadcast_rows:
-        side = F.broadcast(side)
-    return df.join(side, probe == F.col(k), "left").drop(k)
+        return df.join(F.broadcast(side), probe == F.col(k), "left").drop(k)
+    hot = (
+        df.where(probe.isNotNull())
+        .groupBy(probe.alias(k))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= hot_rows)
+        .select(k)
+        .limit(max_hot_keys + 1)
+        .collect()
+    )
+    if not hot or len(hot) > max_hot_keys:
+        return df.join(side, probe == F.col(k), "left").drop(k)
+    codes = [r[0] for r in hot]
+    is_hot = probe.isin(codes)
+    warm = df.where(is_hot).join(F.broadcast(side.where(F.col(k).isin(codes))), probe == F.col(k), "left")
+    cold = df.where(~is_hot | probe.isNull()).join(side.where(~F.col(k).isin(codes)), probe == F.col(k), "left")
+    return cold.unionByName(warm).drop(k)
 
 
 def check_unique_key(dim: DataFrame, key: str) -> DataFrame:

@@ -311,10 +311,13 @@ class WarehouseLoader:
             "null_required": F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])),
         }
         path = self._path("tables", entity.name, stamp, attempt)
-        m = write_observed(merged, path, metrics)
+        rej_path = self._path("rejects", entity.name, stamp, attempt)
+        # The table version and the rejects are independent outputs of one batch.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            rejected = pool.submit(write_observed, batch.rejects, rej_path)
+            m = write_observed(merged, path, metrics)
+            r = rejected.result()
         if m["null_required"]:
             raise LoadCheckError(f"{entity.name}: {m['null_required']} rows with NULL in required columns")
-        rej_path = self._path("rejects", entity.name, stamp, attempt)
-        r = write_observed(batch.rejects, rej_path)
         v = Version(path, m["rows"], m["live_rows"], max(m["max_id"] or 0, max_id))
         return v, rej_path, r["rows"], batch

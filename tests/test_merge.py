@@ -69,3 +69,19 @@ def test_merge_classify_never_matches_null(spark):
     s = spark.createDataFrame([(2,), (3,), (None,)], "k bigint")
     got = {(r.k, r.side) for r in merge_classify(t, s, "k").collect()}
     assert got == {(1, "target_only"), (2, "both"), (3, "source_only")}
+
+
+def test_lookup_splits_hot_codes_without_changing_results(spark):
+    from dimforge.operators.keys import lookup_key
+
+    # Made-up facts: code 7 carries most rows, code 99 has no dimension row.
+    facts = spark.createDataFrame(
+        [(i, 7) for i in range(60)] + [(100 + i, i % 5) for i in range(20)] + [(200, None), (201, 99)],
+        "fid int, code bigint",
+    )
+    dim = spark.createDataFrame([(c, 1000 + c) for c in range(8)], "code bigint, sid bigint")
+    plain = lookup_key(facts, dim, on="code", dim_key="code", dim_id="sid", out="sid", dim_rows=8)
+    split = lookup_key(facts, dim, on="code", dim_key="code", dim_id="sid", out="sid", dim_rows=None, hot_rows=10)
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert split.count() == facts.count()
+    assert split.where("code = 7 AND sid = 1007").count() == 60
