@@ -680,3 +680,31 @@ RERUN_NEWEST_LOAD_SQL = (
     + _ts("(SELECT max(load_date) FROM il)")
     + """ THEN created_at ELSE updated_at END AS updated_at, deleted_at FROM fact_invoices"""
 )
+
+# -- round trips and publishing -----------------------------------------------------------------
+
+INVOICE_TEXT_AS_READ_FROM_CSV_SQL = """SELECT load_date, NULLIF(ID, '') AS ID, NULLIF(Fecha, '') AS Fecha,
+NULLIF(ClienteID, '') AS ClienteID, NULLIF(ProductoID, '') AS ProductoID, NULLIF(Cantidad, '') AS Cantidad,
+NULLIF(Total, '') AS Total FROM invoice_snapshots"""
+REGION_REPORT_AS_TEXT_SQL = (
+    "SELECT CAST(year AS VARCHAR) AS year, CAST(month AS VARCHAR) AS month, region, "
+    "CAST(total_sales AS VARCHAR) AS total_sales FROM (" + MONTHLY_SALES_BY_CITY_SQL + ")"
+)
+CALENDAR_WITH_FIRST_YEAR_TWICE_SQL = (
+    WAREHOUSE_CTES
+    + "SELECT * FROM dim_date UNION ALL SELECT * FROM dim_date WHERE year = (SELECT min(year) FROM dim_date)"
+)
+GOLD_REPORT_ROWS_SQL = f"""SELECT 'top_product_by_quarter' AS report, count(*) AS rows FROM ({TOP_NAME_PER_QUARTER_SQL})
+UNION ALL SELECT 'loyal_customer_trends', count(*) FROM ({COHORT_MONTHLY_SPEND_SQL})
+UNION ALL SELECT 'loyal_customer_products', count(*) FROM ({COHORT_PRODUCT_PURCHASES_SQL})
+UNION ALL SELECT 'sales_by_region', count(*) FROM ({MONTHLY_SALES_BY_CITY_SQL})"""
+STAGED_ROWS_OF_CURRENT_LOADS_SQL = f"""WITH {STAGED_CTES.strip()}
+SELECT 'customers' AS source, load_date, count(*) AS staged_rows, 'customers_stg' AS db_table FROM cs
+WHERE load_date = (SELECT max(load_date) FROM cl) GROUP BY load_date
+UNION ALL SELECT 'products', load_date, count(*), 'products_stg' FROM ps
+WHERE load_date = (SELECT max(load_date) FROM pl) GROUP BY load_date
+UNION ALL SELECT 'invoices', load_date, count(*), 'invoices_stg' FROM xs
+WHERE load_date = (SELECT max(load_date) FROM il) GROUP BY load_date"""
+LANDED_ROWS_SQL = """SELECT 'customers' AS source, load_date, count(*) AS landed_rows FROM customer_snapshots GROUP BY 2
+UNION ALL SELECT 'products', load_date, count(*) FROM product_snapshots GROUP BY 2
+UNION ALL SELECT 'invoices', load_date, count(*) FROM invoice_snapshots GROUP BY 2"""
