@@ -24,6 +24,16 @@ def workspace(spark: SparkSession, label: str) -> str:
     return new_workspace(spark, label)
 
 
+def buckets(spark: SparkSession) -> int:
+    """Buckets for keyed warehouse tables: the session's shuffle partition count."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def loader(spark: SparkSession, root: str, **kw) -> WarehouseLoader:
+    """A warehouse loader for the sales spec with keyed tables bucketed by natural key."""
+    return WarehouseLoader(spark, SALES_SPEC, root, buckets=buckets(spark), **kw)
+
+
 def _key(spark: SparkSession, base: str, variant: str) -> tuple:
     return (spark.sparkContext.applicationId, os.path.abspath(base), variant)
 
@@ -39,9 +49,9 @@ def build_warehouse(
     """Stage every load once and replay the loads into a fresh warehouse."""
     inp = inputs(spark, base)
     root = workspace(spark, label)
-    loader = WarehouseLoader(spark, SALES_SPEC, root, delete_missing=delete_missing)
-    loader.replay(inp.staged_loads(stamps, silver=f"{root}/silver"))
-    return loader
+    wl = loader(spark, root, delete_missing=delete_missing)
+    wl.replay(inp.staged_loads(stamps, silver=f"{root}/silver"))
+    return wl
 
 
 def warehouse(spark: SparkSession, base: str) -> WarehouseLoader:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimforge.jobs.context import inputs, tables, warehouse, workspace
+from dimforge.jobs.context import buckets, inputs, tables, warehouse, workspace
 from dimforge.operators import analytics as A
 from dimforge.plans.gold import REPORTS, gold_reports
 from dimforge.plans.manifest import Manifest
@@ -136,6 +136,6 @@ def gold_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Process every announced load in turn; a second refresh finds nothing new."""
-    pipe = SalesPipeline(inputs(spark, sf_dir), workspace(spark, "nightly"))
+    pipe = SalesPipeline(inputs(spark, sf_dir), workspace(spark, "nightly"), buckets=buckets(spark))
     pipe.refresh()
     return pipe.refresh()

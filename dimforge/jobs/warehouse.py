@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.dates import load_ts_literal
 from dimforge.jobs.context import build_warehouse, inputs, tables, warehouse, workspace
+from dimforge.jobs.context import loader as new_loader
 from dimforge.operators.analytics import preview, year_filter
 from dimforge.operators.batch import Parent, prepare_batch
 from dimforge.operators.calendar import CALENDAR_COLUMNS, calendar, extend_calendar, year_span
@@ -102,14 +103,14 @@ def warehouse_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a load part-way, restart from the manifest, and report the finished warehouse."""
     inp = inputs(spark, sf_dir)
     root = workspace(spark, "restart")
-    loader = WarehouseLoader(spark, SALES_SPEC, root)
+    loader = new_loader(spark, root)
     loads = inp.staged_loads(silver=f"{root}/silver")
     loader.replay(loads[:1])
     try:
         loader.replay(loads, stop_after=3)
     except LoadStopped:
         pass
-    restarted = WarehouseLoader(spark, SALES_SPEC, root)
+    restarted = new_loader(spark, root)
     restarted.replay(loads)
     return restarted.summary()
 
@@ -134,7 +135,7 @@ def upsert_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     inp = inputs(spark, sf_dir)
     stamps = inp.loads()
     root = workspace(spark, "upsert")
-    loader = WarehouseLoader(spark, SALES_SPEC, root)
+    loader = new_loader(spark, root)
     loads = inp.staged_loads(silver=f"{root}/silver")
     loader.replay(loads[:2])
     before = loader.versions()["fact_invoices"].path
@@ -160,18 +161,18 @@ def _customer_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     inp = inputs(spark, sf_dir)
     stamps = inp.announced()["customers"]
     root = workspace(spark, "customer-merge")
-    loader = WarehouseLoader(spark, SALES_SPEC, root)
+    wl = new_loader(spark, root)
     loads = inp.staged_loads(stamps, silver=f"{root}/silver")
     only = ["dim_location", "dim_segment", "dim_customer"]
     for stamp, staged in loads[:2]:
-        loader.apply_load(stamp, {"customers": staged["customers"]}, only=only)
+        wl.apply_load(stamp, {"customers": staged["customers"]}, only=only)
     newest, staged = loads[-1]
-    state = loader.apply_load(newest, {"customers": staged["customers"]}, only=["dim_location", "dim_segment"])
-    target = spark.read.parquet(loader.versions()["dim_customer"].path)
+    state = wl.apply_load(newest, {"customers": staged["customers"]}, only=["dim_location", "dim_segment"])
+    stored = wl.versions()["dim_customer"]
+    target = wl.open("dim_customer", stored)
     entity = SALES_SPEC.entity("dim_customer")
     parents = {
-        p: Parent(spark.read.parquet(state[p].path), SALES_SPEC.entity(p).id_col, state[p].rows)
-        for p in entity.parents()
+        p: Parent(wl.open(p, state[p]), SALES_SPEC.entity(p).id_col, state[p].rows) for p in entity.parents()
     }
     batch = prepare_batch(entity, staged["customers"], parents, newest)
     return merge_snapshot(
@@ -181,7 +182,7 @@ def _customer_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
         attributes=entity.attribute_columns(),
         id_col="id_customer",
         load_ts=load_ts_literal(newest),
-        max_id=loader.versions()["dim_customer"].max_id,
+        max_id=stored.max_id,
         rejected_keys=batch.rejected_keys,
         with_action=True,
     )
@@ -213,7 +214,7 @@ def _single_load(spark: SparkSession, sf_dir: str, names: list[str], source: str
     inp = inputs(spark, sf_dir)
     newest = inp.current(source)
     root = workspace(spark, "single")
-    loader = WarehouseLoader(spark, SALES_SPEC, root)
+    loader = new_loader(spark, root)
     staged = dict(inp.staged_loads([newest], silver=f"{root}/silver")[0][1])
     loader.apply_load(newest, {source: staged[source]}, only=names)
     return loader

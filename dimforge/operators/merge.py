@@ -67,6 +67,7 @@ def merge_snapshot(
     rejected_keys: DataFrame | None = None,
     delete_missing: bool = True,
     with_action: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Apply one load's accepted batch to a stored table; returns the whole new table.
 
@@ -80,7 +81,9 @@ def merge_snapshot(
     untouched rows) and one anti join of the batch with the stored keys (new
     rows), never a full scan more than needed.  With ``with_action`` an
     ``_action`` column tells what happened to each row, and ``_revived``
-    whether a deleted row came back.
+    whether a deleted row came back.  With ``partitions`` the new rows are
+    hash-partitioned by key into that many partitions, matching a stored
+    table bucketed the same way.
     """
     attrs = list(attributes)
     acc = F.col("_acc")
@@ -129,4 +132,6 @@ def merge_snapshot(
     if with_action:
         new_cols += [F.lit(ACTION_INSERT).alias("_action"), F.lit(False).alias("_revived")]
     inserted = fresh.select(*new_cols)
+    if partitions:
+        inserted = inserted.repartition(partitions, key)
     return kept.unionByName(inserted)

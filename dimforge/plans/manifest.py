@@ -27,6 +27,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("max_id", T.LongType()),
         T.StructField("live_rows", T.LongType()),
+        T.StructField("buckets", T.IntegerType()),
         T.StructField("seq", T.LongType()),
     ]
 )

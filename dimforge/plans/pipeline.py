@@ -32,13 +32,14 @@ GOLD = "gold"
 
 
 class SalesPipeline:
-    def __init__(self, inputs: SalesInputs, root: str, *, delete_missing: bool = True):
+    def __init__(self, inputs: SalesInputs, root: str, *, delete_missing: bool = True, buckets: int | None = None):
         self.inputs = inputs
         self.spark = inputs.spark
         self.root = root.rstrip("/")
         self.manifest = Manifest(self.spark, f"{self.root}/_manifest")
         self.warehouse = WarehouseLoader(
-            self.spark, inputs.spec, self.root, delete_missing=delete_missing, manifest=self.manifest
+            self.spark, inputs.spec, self.root, delete_missing=delete_missing, manifest=self.manifest,
+            buckets=buckets,
         )
 
     @property

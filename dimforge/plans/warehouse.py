@@ -11,6 +11,7 @@ recorded and replays the rest from the recorded tables.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -35,6 +36,11 @@ STEP = "warehouse"
 REJECTS_STEP = "rejects"
 
 
+def _table_name(path: str) -> str:
+    """Catalog name under which a bucketed table version is registered."""
+    return "dimforge_v_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:20]
+
+
 class LoadCheckError(RuntimeError):
     """A table failed its checks; nothing of the load was published."""
 
@@ -49,6 +55,7 @@ class Version:
     rows: int
     live_rows: int
     max_id: int
+    buckets: int | None = None
 
 
 class WarehouseLoader:
@@ -69,6 +76,7 @@ class WarehouseLoader:
         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         manifest: Manifest | None = None,
         external: Mapping[str, Callable[[str], Parent]] | None = None,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.spec = spec.validate()
@@ -79,23 +87,41 @@ class WarehouseLoader:
         # Parent tables kept elsewhere: name -> function of the load stamp giving
         # the parent as it stood after that load.  They are read, never merged.
         self.external = dict(external or {})
+        # Keyed tables are stored hash-bucketed by natural key in this many
+        # buckets, so each load's merge shuffles only the incoming batch.
+        self.buckets = buckets
 
     # -- reading the published warehouse -------------------------------------------------
 
     def versions(self) -> dict[str, Version]:
         return {
-            name: Version(r["path"], r["record_count"], r["live_rows"], r["max_id"] or 0)
+            name: Version(r["path"], r["record_count"], r["live_rows"], r["max_id"] or 0, r["buckets"])
             for name, r in self.manifest.latest(STEP).items()
         }
 
+    def open(self, name: str, v: Version) -> DataFrame:
+        """A table version; bucketed versions are registered so Spark knows their layout."""
+        if not v.buckets:
+            return self.spark.read.parquet(v.path)
+        key = self.spec.entity(name).key.target
+        tname = _table_name(v.path)
+        if not self.spark.catalog.tableExists(tname):
+            schema = self.spark.read.parquet(v.path).schema
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {tname} ({cols}) USING parquet "
+                f"CLUSTERED BY (`{key}`) INTO {v.buckets} BUCKETS LOCATION '{v.path}'"
+            )
+        return self.spark.table(tname)
+
     def table(self, name: str) -> DataFrame:
         v = self.versions().get(name)
         if v is None:
             raise KeyError(f"table {name} has not been published")
-        return self.spark.read.parquet(v.path)
+        return self.open(name, v)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {n: self.spark.read.parquet(v.path) for n, v in self.versions().items()}
+        return {n: self.open(n, v) for n, v in self.versions().items()}
 
     def rejects(self) -> DataFrame:
         paths = [r["path"] for r in self.manifest.rows(REJECTS_STEP)]
@@ -238,6 +264,7 @@ class WarehouseLoader:
             "path": v.path,
             "max_id": v.max_id,
             "live_rows": v.live_rows,
+            "buckets": v.buckets,
         }
 
     def _path(self, kind: str, name: str, stamp: str, attempt: str) -> str:
@@ -273,7 +300,7 @@ class WarehouseLoader:
             if p not in state:
                 raise LoadCheckError(f"{entity.name}: parent {p} has not been loaded")
             pid = "date_id" if self.spec.calendar and p == self.spec.calendar.name else self.spec.entity(p).id_col
-            parents[p] = Parent(self.spark.read.parquet(state[p].path), pid, state[p].rows)
+            parents[p] = Parent(self.open(p, state[p]), pid, state[p].rows)
         batch = prepare_batch(entity, staged[entity.source], parents, stamp, self.broadcast_rows)
         accepted = batch.accepted
         key = entity.key.target
@@ -286,8 +313,12 @@ class WarehouseLoader:
             target = self.spark.createDataFrame([], T.StructType(fields))
             max_id = 0
         else:
-            target = self.spark.read.parquet(cur.path)
+            target = self.open(entity.name, cur)
             max_id = cur.max_id
+        # A table keeps the bucket count it was first written with.
+        buckets = None
+        if entity.kind == "entity":
+            buckets = cur.buckets if cur is not None and cur.buckets else self.buckets
         merged = merge_snapshot(
             target,
             accepted,
@@ -298,6 +329,7 @@ class WarehouseLoader:
             max_id=max_id,
             rejected_keys=batch.rejected_keys,
             delete_missing=self.delete_missing,
+            partitions=buckets,
         )
         order = list(self.spec.column_order.get(entity.name, ())) or [entity.id_col, key, *attrs]
         merged = merged.select(*order, *AUDIT_COLUMNS)
@@ -315,9 +347,12 @@ class WarehouseLoader:
         # The table version and the rejects are independent outputs of one batch.
         with ThreadPoolExecutor(max_workers=2) as pool:
             rejected = pool.submit(write_observed, batch.rejects, rej_path)
-            m = write_observed(merged, path, metrics)
+            if buckets:
+                m = write_observed(merged, path, metrics, bucket_by=(buckets, key), table=_table_name(path))
+            else:
+                m = write_observed(merged, path, metrics)
             r = rejected.result()
         if m["null_required"]:
             raise LoadCheckError(f"{entity.name}: {m['null_required']} rows with NULL in required columns")
-        v = Version(path, m["rows"], m["live_rows"], max(m["max_id"] or 0, max_id))
+        v = Version(path, m["rows"], m["live_rows"], max(m["max_id"] or 0, max_id), buckets)
         return v, rej_path, r["rows"], batch

@@ -44,11 +44,16 @@ def write_observed(
     mode: str = "errorifexists",
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
+    table: str | None = None,
 ) -> dict:
     """Write ``df`` and return row count and extra metrics gathered during the write.
 
     The metrics ride along the write through an Observation, so counting
-    never needs a second pass over the data.
+    never needs a second pass over the data.  With ``bucket_by`` = (n, key)
+    the files are hash-bucketed by ``key`` and registered as the external
+    table ``table`` at ``path``, so later joins on ``key`` skip the shuffle
+    of this side.
     """
     obs = Observation()
     exprs = [F.count(F.lit(1)).alias("rows")]
@@ -58,7 +63,10 @@ def write_observed(
     w = observed.write.mode(mode)
     for k, v in (options or {}).items():
         w = w.option(k, v)
-    w.format(fmt).save(path)
+    if bucket_by is not None:
+        w.format(fmt).bucketBy(bucket_by[0], bucket_by[1]).option("path", path).saveAsTable(table)
+    else:
+        w.format(fmt).save(path)
     return dict(obs.get)
 
 

@@ -147,3 +147,21 @@ def test_rerun_same_load_only_moves_stamps(spark, sample, tmp_path):
 def test_partial_batches_never_delete(spark, sample, tmp_path):
     wl = _load(spark, sample, str(tmp_path / "partial"), delete_missing=False)
     assert wl.table("fact_invoices").where(F.col("deleted_at").isNotNull()).count() == 0
+
+
+def test_bucketed_storage_gives_same_tables_and_skips_the_stored_shuffle(spark, sample, built, tmp_path):
+    wl = _load(spark, sample, str(tmp_path / "bucketed"), buckets=4)
+    for name in TABLE_SQL:
+        a = sorted(map(tuple, wl.table(name).collect()), key=repr)
+        b = sorted(map(tuple, built.table(name).collect()), key=repr)
+        assert a == b, name
+    fact = wl.table("fact_invoices")
+    batch = spark.createDataFrame([(100, 1)], "invoice_id bigint, x int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fact.join(batch, "invoice_id", "left")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = [line for line in plan.splitlines() if "FileScan" in line and "dimforge_v_" in line][0]
+    assert "Bucketed: true" in scan
+    assert plan.count("Exchange hashpartitioning") == 1
