@@ -22,7 +22,7 @@ from dimforge.plans.sales import SOURCE_ORDER, SalesInputs, stage_source
 from dimforge.plans.warehouse import STEP as WAREHOUSE_STEP
 from dimforge.plans.warehouse import WarehouseLoader
 from dimforge.sources.files import write_csv, write_observed
-from dimforge.sources.snapshots import land_snapshot, read_snapshots
+from dimforge.sources.snapshots import land_loads, read_snapshots, snapshot_path
 
 log = logging.getLogger(__name__)
 
@@ -57,17 +57,23 @@ class SalesPipeline:
         done = {(r["source"], r["load_date"]) for r in self.manifest.rows(INGEST)}
         if pairs is None:
             pairs = [(src, s) for src in SOURCE_ORDER for s in ann.get(src, []) if stamps is None or s in stamps]
-        jobs = [p for p in pairs if p not in done]
+        jobs: dict[str, list[str]] = {}
+        for src, stamp in pairs:
+            if (src, stamp) not in done:
+                jobs.setdefault(src, []).append(stamp)
+
+        def land(item):
+            src, stamps_of_src = item
+            rows = self.inputs.snapshots(src).where(F.col("load_date").isin(stamps_of_src))
+            counts = land_loads(rows, self.bronze, src, stamps_of_src)
+            return [
+                {"step": INGEST, "source": src, "load_date": s, "record_count": counts[s], "db_table": None,
+                 "path": snapshot_path(self.bronze, src, s)}
+                for s in stamps_of_src
+            ]
 
-        def land(job):
-            src, stamp = job
-            rows = self.inputs.snapshot(src, stamp).drop("load_date")
-            out = land_snapshot(rows, self.bronze, src, stamp)
-            return {"step": INGEST, "source": src, "load_date": stamp, "record_count": out["rows"],
-                    "db_table": None, "path": out["path"]}
-
-        with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), 6))) as pool:
-            entries = list(pool.map(land, jobs))
+        with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+            entries = [e for batch in pool.map(land, sorted(jobs.items())) for e in batch]
         self.manifest.append(entries)
         return entries
 

@@ -190,7 +190,7 @@ class SalesInputs:
     def staged_all(self, source: str) -> DataFrame:
         """Every load typed by staging rules, with its ``load_date``."""
         s = self.spec.sources[source]
-        return stage_rows(self.snapshots(source), s.required, s.types, keep=("load_date",) + s.columns)
+        return stage_rows(self.spread(self.snapshots(source)), s.required, s.types, keep=("load_date",) + s.columns)
 
     def staged_loads(
         self, stamps: list[str] | None = None, silver: str | None = None

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,26 @@ def land_snapshot(rows: DataFrame, bronze: str, source: str, stamp: str) -> dict
     return {"path": path, "rows": m["rows"]}
 
 
+def land_loads(rows: DataFrame, bronze: str, source: str, stamps: list[str]) -> dict[str, int]:
+    """Land several loads of one source in one write, one ``load_date`` folder each.
+
+    Only the folders of the given loads are replaced (dynamic partition
+    overwrite), so other snapshots stay untouched.  Rows per load are counted
+    during the write; the list of stamps is small metadata.
+    """
+    obs = Observation()
+    metrics = [F.count_if(F.col("load_date") == F.lit(s)).alias(f"n{i}") for i, s in enumerate(stamps)]
+    observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics)
+    (
+        observed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_date")
+        .parquet(f"{bronze.rstrip('/')}/{source}")
+    )
+    got = obs.get
+    return {s: got[f"n{i}"] for i, s in enumerate(stamps)}
+
+
 def read_snapshots(spark: SparkSession, bronze: str, source: str, columns: list[str]) -> DataFrame:
     """All landed loads of a source as text, with ``load_date`` as text too."""
     schema = T.StructType(
