@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import threading
 
@@ -24,14 +25,29 @@ def workspace(spark: SparkSession, label: str) -> str:
     return new_workspace(spark, label)
 
 
-def buckets(spark: SparkSession) -> int:
-    """Buckets for keyed warehouse tables: the session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# Source rows per bucket of a keyed warehouse table.
+ROWS_PER_BUCKET = 2_000_000
 
 
-def loader(spark: SparkSession, root: str, **kw) -> WarehouseLoader:
+def buckets(spark: SparkSession, base: str) -> dict[str, int]:
+    """Buckets per keyed table, from its source's row count, at most the shuffle partitions.
+
+    A Parquet row count is answered from file footers, so sizing costs no
+    scan of the data.
+    """
+    inp = inputs(spark, base)
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = {src: inp.snapshots(src).count() for src in SALES_SPEC.sources}
+    return {
+        e.name: max(1, min(cap, math.ceil(sizes[e.source] / ROWS_PER_BUCKET)))
+        for e in SALES_SPEC.entities
+        if e.kind == "entity"
+    }
+
+
+def loader(spark: SparkSession, root: str, base: str, **kw) -> WarehouseLoader:
     """A warehouse loader for the sales spec with keyed tables bucketed by natural key."""
-    return WarehouseLoader(spark, SALES_SPEC, root, buckets=buckets(spark), **kw)
+    return WarehouseLoader(spark, SALES_SPEC, root, buckets=buckets(spark, base), **kw)
 
 
 def _key(spark: SparkSession, base: str, variant: str) -> tuple:
@@ -49,7 +65,7 @@ def build_warehouse(
     """Stage every load once and replay the loads into a fresh warehouse."""
     inp = inputs(spark, base)
     root = workspace(spark, label)
-    wl = loader(spark, root, delete_missing=delete_missing)
+    wl = loader(spark, root, base, delete_missing=delete_missing)
     wl.replay(inp.staged_loads(stamps, silver=f"{root}/silver"))
     return wl
 

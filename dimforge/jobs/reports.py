@@ -136,6 +136,6 @@ def gold_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Process every announced load in turn; a second refresh finds nothing new."""
-    pipe = SalesPipeline(inputs(spark, sf_dir), workspace(spark, "nightly"), buckets=buckets(spark))
+    pipe = SalesPipeline(inputs(spark, sf_dir), workspace(spark, "nightly"), buckets=buckets(spark, sf_dir))
     pipe.refresh()
     return pipe.refresh()

@@ -103,14 +103,14 @@ def warehouse_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a load part-way, restart from the manifest, and report the finished warehouse."""
     inp = inputs(spark, sf_dir)
     root = workspace(spark, "restart")
-    loader = new_loader(spark, root)
+    loader = new_loader(spark, root, sf_dir)
     loads = inp.staged_loads(silver=f"{root}/silver")
     loader.replay(loads[:1])
     try:
         loader.replay(loads, stop_after=3)
     except LoadStopped:
         pass
-    restarted = new_loader(spark, root)
+    restarted = new_loader(spark, root, sf_dir)
     restarted.replay(loads)
     return restarted.summary()
 
@@ -135,7 +135,7 @@ def upsert_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     inp = inputs(spark, sf_dir)
     stamps = inp.loads()
     root = workspace(spark, "upsert")
-    loader = new_loader(spark, root)
+    loader = new_loader(spark, root, sf_dir)
     loads = inp.staged_loads(silver=f"{root}/silver")
     loader.replay(loads[:2])
     before = loader.versions()["fact_invoices"].path
@@ -161,7 +161,7 @@ def _customer_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     inp = inputs(spark, sf_dir)
     stamps = inp.announced()["customers"]
     root = workspace(spark, "customer-merge")
-    wl = new_loader(spark, root)
+    wl = new_loader(spark, root, sf_dir)
     loads = inp.staged_loads(stamps, silver=f"{root}/silver")
     only = ["dim_location", "dim_segment", "dim_customer"]
     for stamp, staged in loads[:2]:
@@ -214,7 +214,7 @@ def _single_load(spark: SparkSession, sf_dir: str, names: list[str], source: str
     inp = inputs(spark, sf_dir)
     newest = inp.current(source)
     root = workspace(spark, "single")
-    loader = new_loader(spark, root)
+    loader = new_loader(spark, root, sf_dir)
     staged = dict(inp.staged_loads([newest], silver=f"{root}/silver")[0][1])
     loader.apply_load(newest, {source: staged[source]}, only=names)
     return loader

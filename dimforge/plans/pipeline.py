@@ -32,7 +32,8 @@ GOLD = "gold"
 
 
 class SalesPipeline:
-    def __init__(self, inputs: SalesInputs, root: str, *, delete_missing: bool = True, buckets: int | None = None):
+    def __init__(self, inputs: SalesInputs, root: str, *, delete_missing: bool = True,
+                 buckets: int | dict[str, int] | None = None):
         self.inputs = inputs
         self.spark = inputs.spark
         self.root = root.rstrip("/")

@@ -76,7 +76,7 @@ class WarehouseLoader:
         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         manifest: Manifest | None = None,
         external: Mapping[str, Callable[[str], Parent]] | None = None,
-        buckets: int | None = None,
+        buckets: int | Mapping[str, int] | None = None,
     ):
         self.spark = spark
         self.spec = spec.validate()
@@ -88,7 +88,8 @@ class WarehouseLoader:
         # the parent as it stood after that load.  They are read, never merged.
         self.external = dict(external or {})
         # Keyed tables are stored hash-bucketed by natural key in this many
-        # buckets, so each load's merge shuffles only the incoming batch.
+        # buckets (one count for all, or per table), so each load's merge
+        # shuffles only the incoming batch.
         self.buckets = buckets
 
     # -- reading the published warehouse -------------------------------------------------
@@ -318,7 +319,8 @@ class WarehouseLoader:
         # A table keeps the bucket count it was first written with.
         buckets = None
         if entity.kind == "entity":
-            buckets = cur.buckets if cur is not None and cur.buckets else self.buckets
+            wanted = self.buckets.get(entity.name) if isinstance(self.buckets, Mapping) else self.buckets
+            buckets = cur.buckets if cur is not None and cur.buckets else wanted
         merged = merge_snapshot(
             target,
             accepted,
