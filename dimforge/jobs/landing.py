@@ -144,11 +144,13 @@ def cast_loss_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     parts = []
     for src in SOURCE_ORDER:
         spec = inp.spec.sources[src]
-        df = inp.snapshots(src)
-        df = df.where(_staging_filter(src, df))
+        df = inp.spread(inp.snapshots(src))
+        kept = _staging_filter(src, df)
         cols = list(spec.types)
+        # The staging filter sits inside the counts, so a load whose rows are
+        # all dropped still reports zeros.
         aggs = [
-            F.count_if(empty_as_null(F.col(c)).isNotNull() & typed(F.col(c), spec.types[c]).isNull()).alias(c)
+            F.count_if(kept & empty_as_null(F.col(c)).isNotNull() & typed(F.col(c), spec.types[c]).isNull()).alias(c)
             for c in cols
         ]
         wide = df.groupBy("load_date").agg(*aggs)

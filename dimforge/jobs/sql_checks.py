@@ -479,8 +479,8 @@ def _loss(src: str, table: str, cols: dict[str, str], required: list[str]) -> st
     for c, expr in cols.items():
         parts.append(
             f"SELECT '{src}' AS source, load_date, '{c}' AS column_name, "
-            f"count(*) FILTER (WHERE {_nn(c)} IS NOT NULL AND ({expr}) IS NULL) AS lost_values "
-            f"FROM {table} WHERE {keep} GROUP BY load_date"
+            f"count(*) FILTER (WHERE {keep} AND {_nn(c)} IS NOT NULL AND ({expr}) IS NULL) AS lost_values "
+            f"FROM {table} GROUP BY load_date"
         )
     return "\nUNION ALL ".join(parts)
 
