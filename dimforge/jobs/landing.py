@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from dimforge.functions.casts import empty_as_null, typed
 from dimforge.jobs.context import inputs, workspace
 from dimforge.operators import history
-from dimforge.operators.checks import check_foreign_key as orphans
 from dimforge.operators.checks import check_unique as repeats
 from dimforge.operators.checks import conform_to_target as misfits
 from dimforge.operators.merge import merge_classify as classify

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from dimforge.operators.calendar import calendar, extend_calendar
 from dimforge.operators.history import corrections, late_arrivals, snapshot_changes

@@ -1,6 +1,5 @@
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.jobs.connectors import embedded_url
