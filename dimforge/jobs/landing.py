@@ -65,6 +65,15 @@ def _stage_one(spark: SparkSession, sf_dir: str, source: str) -> DataFrame:
     return pipe.staging_table(inp.spec.sources[source].staging_table)
 
 
+def stage_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze to silver for one source: land its current load, drop rows missing
+    required codes, type the columns, write the staging table and record it.
+
+    Shown on the invoices, the largest source.
+    """
+    return _stage_one(spark, sf_dir, "invoices")
+
+
 def stage_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stage_one(spark, sf_dir, "customers")
 

@@ -708,3 +708,32 @@ WHERE load_date = (SELECT max(load_date) FROM il) GROUP BY load_date"""
 LANDED_ROWS_SQL = """SELECT 'customers' AS source, load_date, count(*) AS landed_rows FROM customer_snapshots GROUP BY 2
 UNION ALL SELECT 'products', load_date, count(*) FROM product_snapshots GROUP BY 2
 UNION ALL SELECT 'invoices', load_date, count(*) FROM invoice_snapshots GROUP BY 2"""
+
+# -- the newest load's merge per table, with the action each row got ----------------------------
+
+
+def _lookup_merge(name: str, loads: str) -> str:
+    return (
+        WAREHOUSE_CTES
+        + f"""SELECT d.*, CASE WHEN g.f = (SELECT max(load_date) FROM {loads}) THEN 'insert'
+       WHEN g.in_last THEN 'update' ELSE 'delete' END AS merge_action
+FROM {name} d JOIN {name}_g g ON g.v = d.{{value}}"""
+    )
+
+
+def _entity_merge(table: str, name: str, key: str, loads: str) -> str:
+    return (
+        WAREHOUSE_CTES
+        + f"""SELECT t.*, CASE WHEN a.f = (SELECT max(load_date) FROM {loads}) THEN 'insert'
+       WHEN s.st = 'A' THEN 'update' WHEN s.st = 'R' THEN 'keep' ELSE 'delete' END AS merge_action
+FROM {table} t JOIN {name}_a a ON a.ID = t.{key}
+LEFT JOIN {name}_s s ON s.ID = t.{key} AND s.load_date = (SELECT max(load_date) FROM {loads})"""
+    )
+
+
+LOCATION_MERGE_ACTIONS_SQL = _lookup_merge("dim_location", "cl").replace("{value}", "city")
+SEGMENT_MERGE_ACTIONS_SQL = _lookup_merge("dim_segment", "cl").replace("{value}", "segment_name")
+CATEGORY_MERGE_ACTIONS_SQL = _lookup_merge("dim_product_category", "pl").replace("{value}", "category_name")
+PRODUCT_MERGE_ACTIONS_SQL = _entity_merge("dim_product", "prod", "product_code", "pl")
+CUSTOMER_MERGE_ACTIONS_SQL = _entity_merge("dim_customer", "cust", "customer_code", "cl")
+FACT_MERGE_ACTIONS_SQL = _entity_merge("fact_invoices", "fact", "invoice_id", "il")

@@ -157,35 +157,88 @@ def surrogate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- merges of the newest customer load into the table of the first two loads --------------
 
 
-def _customer_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _ancestors(name: str) -> set[str]:
+    out: set[str] = set()
+    todo = [name]
+    while todo:
+        for p in SALES_SPEC.entity(todo.pop()).parents():
+            if p not in out and p != SALES_SPEC.calendar.name:
+                out.add(p)
+                todo.append(p)
+    return out
+
+
+def merge_newest(spark: SparkSession, sf_dir: str, table: str, history: int | None = None) -> DataFrame:
+    """Merge the newest load into ``table`` as stored after the loads before it.
+
+    The stored version comes from replaying the earlier loads (or only the
+    first ``history`` of them); the newest load's parents are merged first.
+    Returns the whole merged table with ``_action`` (update, insert, delete,
+    keep) and ``_revived`` per row.
+    """
     inp = inputs(spark, sf_dir)
-    stamps = inp.announced()["customers"]
-    root = workspace(spark, "customer-merge")
+    entity = SALES_SPEC.entity(table)
+    stamps = [s for s in inp.loads() if s in inp.announced().get(entity.source, [])]
+    root = workspace(spark, f"merge-{table}")
     wl = new_loader(spark, root, sf_dir)
-    loads = inp.staged_loads(stamps, silver=f"{root}/silver")
-    only = ["dim_location", "dim_segment", "dim_customer"]
-    for stamp, staged in loads[:2]:
-        wl.apply_load(stamp, {"customers": staged["customers"]}, only=only)
-    newest, staged = loads[-1]
-    state = wl.apply_load(newest, {"customers": staged["customers"]}, only=["dim_location", "dim_segment"])
-    stored = wl.versions()["dim_customer"]
-    target = wl.open("dim_customer", stored)
-    entity = SALES_SPEC.entity("dim_customer")
-    parents = {
-        p: Parent(wl.open(p, state[p]), SALES_SPEC.entity(p).id_col, state[p].rows) for p in entity.parents()
-    }
-    batch = prepare_batch(entity, staged["customers"], parents, newest)
-    return merge_snapshot(
+    loads = inp.staged_loads(inp.loads(), silver=f"{root}/silver")
+    newest = stamps[-1]
+    earlier = [x for x in loads if x[0] < newest]
+    if history is not None:
+        keep = set(stamps[:history])
+        earlier = [(st, {src: df for src, df in b.items() if st in keep}) for st, b in earlier if st in keep]
+    wl.replay(earlier)
+    staged = dict(next(b for st, b in loads if st == newest))
+    state = wl.apply_load(newest, staged, only=[SALES_SPEC.calendar.name, *_ancestors(table)])
+    stored = state.get(table)
+    parents = {}
+    for p in entity.parents():
+        pid = "date_id" if p == SALES_SPEC.calendar.name else SALES_SPEC.entity(p).id_col
+        parents[p] = Parent(wl.open(p, state[p]) if p in state and p != SALES_SPEC.calendar.name
+                            else spark.read.parquet(state[p].path), pid, state[p].rows)
+    batch = prepare_batch(entity, staged[entity.source], parents, newest)
+    if stored is None:
+        target = spark.createDataFrame([], batch.accepted.select(
+            F.lit(None).cast("bigint").alias(entity.id_col), *batch.accepted.columns,
+            *[F.lit(None).cast("timestamp").alias(c) for c in AUDIT]).schema)
+    else:
+        target = wl.open(table, stored)
+    merged = merge_snapshot(
         target,
         batch.accepted,
-        key="customer_code",
+        key=entity.key.target,
         attributes=entity.attribute_columns(),
-        id_col="id_customer",
+        id_col=entity.id_col,
         load_ts=load_ts_literal(newest),
-        max_id=stored.max_id,
+        max_id=stored.max_id if stored else 0,
         rejected_keys=batch.rejected_keys,
         with_action=True,
     )
+    order = list(SALES_SPEC.column_order.get(table, ())) or [entity.id_col, entity.key.target,
+                                                            *entity.attribute_columns()]
+    return merged.select(*order, *AUDIT, "_action", "_revived")
+
+
+def _customer_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The newest customer load merged into the customer table of the first two loads."""
+    return merge_newest(spark, sf_dir, "dim_customer", history=2)
+
+
+def _merge_job(table: str):
+    def job(spark: SparkSession, sf_dir: str) -> DataFrame:
+        return merge_newest(spark, sf_dir, table).withColumnRenamed("_action", "merge_action").drop("_revived")
+
+    job.__name__ = f"merge_{table}"
+    job.__doc__ = f"The newest load merged into {table}, with the action each row got."
+    return job
+
+
+merge_dim_location = _merge_job("dim_location")
+merge_dim_segment = _merge_job("dim_segment")
+merge_dim_product_category = _merge_job("dim_product_category")
+merge_dim_product = _merge_job("dim_product")
+merge_dim_customer = _merge_job("dim_customer")
+merge_fact_invoices = _merge_job("fact_invoices")
 
 
 _CUSTOMER_COLS = ["id_customer", "customer_code", "customer_name", "id_segment", "id_location", *AUDIT]
