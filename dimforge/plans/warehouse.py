@@ -335,6 +335,12 @@ class WarehouseLoader:
         )
         order = list(self.spec.column_order.get(entity.name, ())) or [entity.id_col, key, *attrs]
         merged = merged.select(*order, *AUDIT_COLUMNS)
+        if cur is not None:
+            # Type check before anything is written: a version keeps its table's schema.
+            was = [(f.name, f.dataType) for f in target.schema.fields]
+            now = [(f.name, f.dataType) for f in merged.schema.fields]
+            if was != now:
+                raise LoadCheckError(f"{entity.name}: schema changed from {was} to {now}")
         required = [entity.id_col, key, "created_at"]
         required += [a.target for a in entity.attributes if a.required]
         required += [lk.target for lk in entity.lookups if lk.required]
@@ -356,5 +362,9 @@ class WarehouseLoader:
             r = rejected.result()
         if m["null_required"]:
             raise LoadCheckError(f"{entity.name}: {m['null_required']} rows with NULL in required columns")
+        # Key check: ids are handed out densely and rows are never removed, so
+        # the row count equals the highest id exactly when every id is unique.
+        if m["rows"] and m["rows"] != m["max_id"]:
+            raise LoadCheckError(f"{entity.name}: {m['rows']} rows but highest id {m['max_id']}")
         v = Version(path, m["rows"], m["live_rows"], max(m["max_id"] or 0, max_id), buckets)
         return v, rej_path, r["rows"], batch
