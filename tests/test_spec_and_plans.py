@@ -53,3 +53,13 @@ def test_report_plans_have_no_python_or_cartesian_work(spark, tmp_root):
             assert bad not in plan
     year_plan = A.year_filter(fact, 2023)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in year_plan and "id_date" in year_plan.split("PushedFilters")[1][:200]
+
+
+def test_recommended_settings_scale_with_input():
+    from dimforge.session import recommended_settings
+
+    small = recommended_settings(50 * 1024**2, 8)
+    large = recommended_settings(100 * 1024**4, 4000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(large["spark.sql.shuffle.partitions"]) >= 250_000
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
