@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import threading
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from functools import reduce
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -156,12 +156,110 @@ class WarehouseLoader:
         stop_after: int | None = None,
         reapply: bool = False,
     ) -> None:
-        """Apply loads oldest first, skipping those already recorded (unless ``reapply``)."""
+        """Apply loads oldest first, skipping those already recorded (unless ``reapply``).
+
+        Without ``stop_after`` the loads are pipelined: a table's merge for a
+        load waits only for its own previous version and its parents in the
+        same load, so the next load's dimensions merge while this load's fact
+        is still running.  Loads are still recorded one at a time, in order,
+        and only once every table of the load has passed its checks.
+        """
         done = self.recorded_loads()
-        for stamp, staged in sorted(loads, key=lambda x: x[0]):
-            if stamp in done and not reapply:
-                continue
-            self.apply_load(stamp, staged, stop_after=stop_after)
+        todo = [(st, b) for st, b in sorted(loads, key=lambda x: x[0]) if reapply or st not in done]
+        if stop_after is not None or len(todo) <= 1:
+            for stamp, staged in todo:
+                self.apply_load(stamp, staged, stop_after=stop_after)
+            return
+        self._replay_pipelined(todo)
+
+    def _replay_pipelined(self, todo: Sequence[tuple[str, Mapping[str, DataFrame]]]) -> None:
+        attempt = uuid.uuid4().hex[:12]
+        published = self.versions()
+        cal = self.spec.calendar.name if self.spec.calendar else None
+        tasks: dict[tuple[str, int], list[tuple[str, int]]] = {}
+        last_seen: dict[str, int] = {}
+        per_load: list[list[str]] = []
+        for i, (stamp, staged) in enumerate(todo):
+            names = [n for level in self._levels(staged, None) for n in level]
+            per_load.append(names)
+            for n in names:
+                deps = []
+                if n in last_seen:
+                    deps.append((n, last_seen[n]))
+                if n != cal:
+                    for p in self.spec.entity(n).parents():
+                        if p in last_seen and p not in names:
+                            deps.append((p, last_seen[p]))
+                        elif p in names:
+                            deps.append((p, i))
+                tasks[(n, i)] = deps
+            for n in names:
+                last_seen[n] = i
+        results: dict[tuple[str, int], tuple] = {}
+
+        def version_of(name: str, i: int) -> Version | None:
+            """The newest version of ``name`` written by loads up to ``i``, else the published one.
+
+            A load may write no new version (a calendar that already covers
+            its dates); earlier loads are then looked at.
+            """
+            for j in range(i, -1, -1):
+                got = results.get((name, j))
+                if got is not None and got[0] is not None:
+                    return got[0]
+            return published.get(name)
+
+        def run(key: tuple[str, int]):
+            name, i = key
+            stamp, staged = todo[i]
+            state = {}
+            prev = [j for (n, j) in tasks if n == name and j < i]
+            state[name] = version_of(name, max(prev)) if prev else published.get(name)
+            if name == cal:
+                c = self.spec.calendar
+                dates = staged[c.name] if c.name in staged else staged[c.source]
+                return self._extend_calendar(stamp, attempt, dates, state[name]), None, None
+            for p in self.spec.entity(name).parents():
+                state[p] = version_of(p, i)
+            if state[name] is None:
+                state.pop(name)
+            ts = load_ts_literal(stamp)
+            v, rej_path, rej_rows, batch = self._merge_entity(self.spec.entity(name), stamp, attempt, ts, staged, state)
+            batch.release()
+            return v, rej_path, rej_rows
+
+        recorded = 0
+        running: dict = {}
+        pending = dict(tasks)
+        with ThreadPoolExecutor(max_workers=max(4, len(per_load[0]))) as pool:
+            while pending or running:
+                ready = [k for k, deps in pending.items() if all(d in results for d in deps)]
+                for k in sorted(ready, key=lambda k: (k[1], k[0])):
+                    running[pool.submit(run, k)] = k
+                    del pending[k]
+                finished, _ = wait(list(running), return_when=FIRST_COMPLETED)
+                for f in finished:
+                    k = running.pop(f)
+                    try:
+                        results[k] = f.result()
+                    except BaseException:
+                        for other in running:
+                            other.cancel()
+                        wait(list(running))
+                        raise
+                while recorded < len(todo) and all((n, recorded) in results for n in per_load[recorded]):
+                    stamp = todo[recorded][0]
+                    entries = []
+                    for n in per_load[recorded]:
+                        v, rej_path, rej_rows = results[(n, recorded)]
+                        if v is None:
+                            continue
+                        entries.append(self._entry(n, stamp, v))
+                        if rej_path is not None:
+                            entries.append({"step": REJECTS_STEP, "source": n, "load_date": stamp,
+                                            "record_count": rej_rows, "db_table": None, "path": rej_path})
+                    self.manifest.append(entries)
+                    recorded += 1
 
     def apply_load(
         self,

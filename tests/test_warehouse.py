@@ -165,3 +165,24 @@ def test_bucketed_storage_gives_same_tables_and_skips_the_stored_shuffle(spark,
     scan = [line for line in plan.splitlines() if "FileScan" in line and "dimforge_v_" in line][0]
     assert "Bucketed: true" in scan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_pipelined_replay_stops_recording_at_the_failed_load(spark, sample, tmp_path, monkeypatch):
+    original = WarehouseLoader._merge_entity
+
+    def failing(self, entity, stamp, *args):
+        if entity.name == "fact_invoices" and stamp == L2:
+            raise LoadCheckError("planted failure")
+        return original(self, entity, stamp, *args)
+
+    monkeypatch.setattr(WarehouseLoader, "_merge_entity", failing)
+    root = str(tmp_path / "pipelined-fail")
+    inp = SalesInputs(spark, sample)
+    wl = WarehouseLoader(spark, SALES_SPEC, root)
+    with pytest.raises(LoadCheckError):
+        wl.replay(inp.staged_loads())
+    wl.manifest.refresh()
+    assert wl.recorded_loads() == {L1}
+    monkeypatch.setattr(WarehouseLoader, "_merge_entity", original)
+    wl.replay(inp.staged_loads())
+    assert diff(wl.table("fact_invoices"), duck(sample), S.FACT_INVOICES_SQL) is None
