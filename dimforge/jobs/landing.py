@@ -306,6 +306,20 @@ def invoice_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     return diff.select("load_date", "invoice_id", "old_quantity", "new_quantity", "old_total", "new_total")
 
 
+def price_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Product prices that changed between consecutive product loads.
+
+    A product counts in a load when its code has exactly one distinct typed
+    row there; NULL prices compare equal to each other.
+    """
+    inp = inputs(spark, sf_dir)
+    stamps = inp.announced()["products"]
+    rows = inp.staged_all("products").withColumnRenamed("ID", "product_code")
+    single = history.single_version(rows, "product_code", ["Nombre", "Categoria", "Precio"])
+    diff = history.corrections(single.withColumnRenamed("Precio", "price"), "product_code", ["price"], stamps)
+    return diff.select("load_date", "product_code", "old_price", "new_price")
+
+
 def late_invoices(spark: SparkSession, sf_dir: str) -> DataFrame:
     inp = inputs(spark, sf_dir)
     stamps = inp.announced()["invoices"]

@@ -737,3 +737,20 @@ CATEGORY_MERGE_ACTIONS_SQL = _lookup_merge("dim_product_category", "pl").replace
 PRODUCT_MERGE_ACTIONS_SQL = _entity_merge("dim_product", "prod", "product_code", "pl")
 CUSTOMER_MERGE_ACTIONS_SQL = _entity_merge("dim_customer", "cust", "customer_code", "cl")
 FACT_MERGE_ACTIONS_SQL = _entity_merge("fact_invoices", "fact", "invoice_id", "il")
+
+PRICE_CHANGES_SQL = (
+    "WITH "
+    + STAGED_CTES.strip()
+    + """,
+one AS (
+  SELECT load_date, ID, any_value(Precio) AS p
+  FROM (SELECT DISTINCT load_date, ID, Nombre, Categoria, Precio FROM ps WHERE ID IS NOT NULL)
+  GROUP BY load_date, ID HAVING count(*) = 1),
+idx AS (SELECT load_date, row_number() OVER (ORDER BY load_date) AS i FROM pl),
+w AS (
+  SELECT o.load_date, o.ID, x.i, o.p, lag(x.i) OVER (PARTITION BY o.ID ORDER BY x.i) AS pi,
+         lag(o.p) OVER (PARTITION BY o.ID ORDER BY x.i) AS pp
+  FROM one o JOIN idx x USING (load_date))
+SELECT load_date, ID AS product_code, pp AS old_price, p AS new_price
+FROM w WHERE pi = i - 1 AND pp IS DISTINCT FROM p"""
+)
