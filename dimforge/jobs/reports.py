@@ -51,6 +51,13 @@ def sales_by_region_active_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.sales_by_region(f, d, c, loc, REGION_YEAR, active_only=True)
 
 
+def segment_city_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly spend per customer segment and city, to follow segment drift across loads."""
+    t = tables(spark, sf_dir)
+    return A.segment_city_sales(t["fact_invoices"], t["dim_date"], t["dim_customer"], t["dim_segment"],
+                                t["dim_location"])
+
+
 def star_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     f, d, _, p, _ = _t(spark, sf_dir)
     return A.star_join(f, d, p)

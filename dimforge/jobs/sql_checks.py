@@ -754,3 +754,11 @@ w AS (
 SELECT load_date, ID AS product_code, pp AS old_price, p AS new_price
 FROM w WHERE pi = i - 1 AND pp IS DISTINCT FROM p"""
 )
+
+SEGMENT_CITY_MONTHLY_SPEND_SQL = (
+    WAREHOUSE_CTES
+    + """SELECT d.year, d.month, s.segment_name, l.city, CAST(sum(f.total_amount) AS DECIMAL(24,2)) AS total_spent
+FROM fact_invoices f JOIN dim_date d ON d.date_id = f.id_date JOIN dim_customer c ON c.id_customer = f.id_customer
+LEFT JOIN dim_segment s ON s.id_segment = c.id_segment LEFT JOIN dim_location l ON l.id_location = c.id_location
+GROUP BY 1, 2, 3, 4"""
+)

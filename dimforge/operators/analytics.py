@@ -188,6 +188,35 @@ def sales_by_region(
     return per_city.orderBy(*region_order(per_city)).select("year", "month", "region", "total_sales")
 
 
+def segment_city_sales(
+    fact: DataFrame,
+    dim_date: DataFrame,
+    dim_customer: DataFrame,
+    dim_segment: DataFrame,
+    dim_location: DataFrame,
+) -> DataFrame:
+    """Monthly spend per customer segment and city, over all years.
+
+    Customers without a segment or city keep a NULL group.  Facts are summed
+    per (month, customer) before the customer and lookup joins.
+    """
+    per_customer = (
+        with_calendar(fact.select("id_customer", "id_date", "total_amount"), dim_date, "year", "month")
+        .groupBy("year", "month", "id_customer")
+        .agg(F.sum("total_amount").alias("s"))
+    )
+    c = dim_customer.select("id_customer", "id_segment", "id_location")
+    seg = dim_segment.select("id_segment", "segment_name")
+    loc = dim_location.select("id_location", "city")
+    return (
+        per_customer.join(c, "id_customer")
+        .join(seg, "id_segment", "left")
+        .join(loc, "id_location", "left")
+        .groupBy("year", "month", "segment_name", "city")
+        .agg(F.sum("s").cast(AMOUNT).alias("total_spent"))
+    )
+
+
 def report_sort(report: DataFrame) -> DataFrame:
     """Number the region report rows in report order.
 
