@@ -65,3 +65,23 @@ def test_sql_file_with_parameters_and_accents(spark, tmp_path):
     two.write_text("SELECT 1; SELECT 2;", encoding="utf-8")
     with pytest.raises(Exception):
         sql_file_query(spark, two).collect()
+
+
+def test_named_source_resolution_order(spark, tmp_root):
+    from dimforge.jobs.connectors import named_source
+    from dimforge.plans.manifest import Manifest
+
+    manifest = Manifest(spark, f"{tmp_root}/_manifest")
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{tmp_root}/stg_v1")
+    spark.createDataFrame([(2,)], "x int").write.parquet(f"{tmp_root}/tables/things_stg")
+    manifest.append([{"step": "staging", "source": "things", "load_date": "20240101000000", "record_count": 1,
+                      "db_table": "things_stg", "path": f"{tmp_root}/stg_v1"}])
+    assert named_source(spark, "things_stg", manifest, f"{tmp_root}/tables").first().x == 1
+    assert named_source(spark, "things_stg", None, f"{tmp_root}/tables").first().x == 2
+    spark.createDataFrame([(3,)], "x int").createOrReplaceTempView("things_stg")
+    try:
+        assert named_source(spark, "things_stg", manifest, f"{tmp_root}/tables").first().x == 3
+    finally:
+        spark.catalog.dropTempView("things_stg")
+    with pytest.raises(LookupError):
+        named_source(spark, "nothing_stg", manifest, f"{tmp_root}/tables")
