@@ -60,8 +60,8 @@ def _stage_one(spark: SparkSession, sf_dir: str, source: str) -> DataFrame:
     stamp = inp.current(source)
     if stamp is None:
         return stage_source(inp.snapshots(source).where(F.lit(False)), inp.spec.sources[source])
-    pipe.ingest([stamp])
-    pipe.stage(stamp)
+    pipe.ingest(pairs=[(source, stamp)])
+    pipe.stage(stamp, sources=[source])
     return pipe.staging_table(inp.spec.sources[source].staging_table)
 
 

@@ -83,7 +83,7 @@ class SalesPipeline:
 
     # -- staging ---------------------------------------------------------------------------
 
-    def stage(self, stamp: str | None = None) -> list[dict]:
+    def stage(self, stamp: str | None = None, sources: list[str] | None = None) -> list[dict]:
         """Stage each source's newest landed load (or ``stamp``) into its staging table.
 
         A source with nothing landed is skipped and reported.  Each staging
@@ -92,6 +92,8 @@ class SalesPipeline:
         latest = self.manifest.latest(INGEST)
         jobs = []
         for src in SOURCE_ORDER:
+            if sources is not None and src not in sources:
+                continue
             if stamp is not None:
                 hit = [r for r in self.manifest.rows(INGEST) if r["source"] == src and r["load_date"] == stamp]
                 entry = hit[-1] if hit else None
