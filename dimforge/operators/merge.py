@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,9 @@ from dimforge.operators.keys import assign_ids
 
 AUDIT_COLUMNS = ("created_at", "updated_at", "deleted_at")
 
+# Largest batch whose new keys are numbered in a single ordered window.
+SMALL_BATCH_ROWS = 1_000_000
+
 ACTION_UPDATE = "update"
 ACTION_INSERT = "insert"
 ACTION_DELETE = "delete"
@@ -68,6 +71,7 @@ def merge_snapshot(
     delete_missing: bool = True,
     with_action: bool = False,
     partitions: int | None = None,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Apply one load's accepted batch to a stored table; returns the whole new table.
 
@@ -81,7 +85,9 @@ def merge_snapshot(
     untouched rows) and one anti join of the batch with the stored keys (new
     rows), never a full scan more than needed.  With ``with_action`` an
     ``_action`` column tells what happened to each row, and ``_revived``
-    whether a deleted row came back.  With ``partitions`` the new rows are
+    whether a deleted row came back.  ``batch_rows``, when known, lets a
+    batch of at most ``SMALL_BATCH_ROWS`` keys rank its new keys in one
+    ordered window instead of the distributed numbering.  With ``partitions`` the new rows are
     hash-partitioned by key into that many partitions, matching a stored
     table bucketed the same way.
     """
@@ -120,7 +126,14 @@ def merge_snapshot(
     kept = j.select(*kept_cols)
 
     fresh = src.where(acc).drop("_acc").join(target.select(key), key, "left_anti")
-    fresh = assign_ids(fresh, [key], id_col, max_id)
+    if batch_rows is not None and batch_rows <= SMALL_BATCH_ROWS:
+        # A batch of known, bounded size: rank its new keys in one ordered
+        # window inside the write.  Keys are unique, so the order is total
+        # and a recomputed task gives the same ids.
+        rank = F.row_number().over(Window.orderBy(F.col(key)))
+        fresh = fresh.withColumn(id_col, (F.lit(max_id).cast(T.LongType()) + rank).cast(T.LongType()))
+    else:
+        fresh = assign_ids(fresh, [key], id_col, max_id)
     new_cols = [
         F.col(id_col),
         F.col(key),
