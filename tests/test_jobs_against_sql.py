@@ -8,7 +8,7 @@ from compare import diff, duck
 from dimforge.jobs import functions as FN
 from dimforge.jobs import landing as LD
 from dimforge.jobs import reports as RP
-from dimforge.jobs import sql_checks as S
+from dimforge.jobs import duckdb_statements as S
 from dimforge.jobs import warehouse as WH
 
 CASES = {

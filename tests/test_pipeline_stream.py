@@ -2,7 +2,7 @@ import pytest
 
 from compare import diff, duck
 from dimforge.functions.dates import load_ts_literal
-from dimforge.jobs import sql_checks as S
+from dimforge.jobs import duckdb_statements as S
 from dimforge.operators.batch import Parent
 from dimforge.plans.pipeline import GOLD, INGEST, STAGING, SalesPipeline
 from dimforge.plans.sales import SALES_SPEC, SalesInputs

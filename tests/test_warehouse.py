@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duck
-from dimforge.jobs import sql_checks as S
+from dimforge.jobs import duckdb_statements as S
 from dimforge.plans.sales import SALES_SPEC, SalesInputs
 from dimforge.plans.warehouse import LoadCheckError, LoadStopped, WarehouseLoader
 from sample_tables import L1, L2, L3, write_tables
