@@ -762,3 +762,40 @@ FROM fact_invoices f JOIN dim_date d ON d.date_id = f.id_date JOIN dim_customer
 LEFT JOIN dim_segment s ON s.id_segment = c.id_segment LEFT JOIN dim_location l ON l.id_location = c.id_location
 GROUP BY 1, 2, 3, 4"""
 )
+
+
+def _batch_sizes(table: str, rel: str, cols: str, where: str = "") -> str:
+    return (
+        f"SELECT '{table}' AS table_name, load_date, count(*) AS batch_rows "
+        f"FROM (SELECT DISTINCT load_date, {cols} FROM {rel} {where}) GROUP BY load_date"
+    )
+
+
+REJECT_SHARES_SQL = (
+    "WITH r AS ("
+    + LOAD_REJECTS_SQL
+    + "), w AS (SELECT table_name, load_date, reason, sum(rows) AS withheld_rows FROM r GROUP BY 1, 2, 3), "
+    + f"""sa AS (SELECT load_date, {_long('ID')} AS ID, {_nn('Nombre')} AS Nombre, {_nn('Ubicacion')} AS Ubicacion,
+         {_nn('Segmento')} AS Segmento FROM customer_snapshots WHERE {_nn('ID')} IS NOT NULL),
+pa AS (SELECT load_date, {_long('ID')} AS ID, {_nn('Nombre')} AS Nombre, {_nn('Categoria')} AS Categoria,
+         {_dec(_nn('Precio'), 18, 14)} AS Precio FROM product_snapshots WHERE {_nn('ID')} IS NOT NULL),
+xa AS (SELECT load_date, {_long('ID')} AS ID, {_date(_nn('Fecha'))} AS Fecha, {_long('ClienteID')} AS ClienteID,
+         {_long('ProductoID')} AS ProductoID, {_long('Cantidad')} AS Cantidad, {_dec(_nn('Total'), 14, 2)} AS Total
+       FROM invoice_snapshots
+       WHERE {_nn('ID')} IS NOT NULL AND {_nn('ClienteID')} IS NOT NULL AND {_nn('ProductoID')} IS NOT NULL),
+s AS ("""
+    + "\nUNION ALL ".join(
+        [
+            _batch_sizes("dim_location", "sa", "Ubicacion", "WHERE Ubicacion IS NOT NULL"),
+            _batch_sizes("dim_segment", "sa", "Segmento", "WHERE Segmento IS NOT NULL"),
+            _batch_sizes("dim_product_category", "pa", "Categoria", "WHERE Categoria IS NOT NULL"),
+            _batch_sizes("dim_product", "pa", "ID, Nombre, Categoria, Precio"),
+            _batch_sizes("dim_customer", "sa", "ID, Nombre, Ubicacion, Segmento"),
+            _batch_sizes("fact_invoices", "xa", "ID, Fecha, ClienteID, ProductoID, Cantidad, Total"),
+        ]
+    )
+    + """)
+SELECT w.table_name, w.load_date, w.reason, w.withheld_rows, s.batch_rows,
+       CAST(w.withheld_rows AS DOUBLE) / s.batch_rows AS withheld_share
+FROM w LEFT JOIN s ON s.table_name = w.table_name AND s.load_date = w.load_date"""
+)

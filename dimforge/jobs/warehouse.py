@@ -99,6 +99,42 @@ def load_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse(spark, sf_dir).rejects()
 
 
+def reject_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows withheld per table, load and reason, against the batch each came from.
+
+    The batch of a table in a load is its distinct staged values (lookup
+    tables) or distinct staged rows (keyed tables).  ``withheld_share`` is
+    the part of the batch withheld for that reason; a rising share flags a
+    feed getting worse.
+    """
+    inp = inputs(spark, sf_dir)
+    withheld = (
+        warehouse(spark, sf_dir).rejects()
+        .groupBy("table_name", "load_date", "reason")
+        .agg(F.sum("rows").alias("withheld_rows"))
+    )
+    sizes = None
+    for e in SALES_SPEC.entities:
+        staged = inp.staged_all(e.source)
+        if e.kind == "lookup":
+            batch = staged.select("load_date", e.key.source).where(F.col(e.key.source).isNotNull()).distinct()
+        else:
+            batch = staged.distinct()
+        part = batch.groupBy("load_date").agg(F.count(F.lit(1)).alias("batch_rows")).withColumn(
+            "table_name", F.lit(e.name)
+        )
+        sizes = part if sizes is None else sizes.unionByName(part)
+    out = withheld.join(sizes, ["table_name", "load_date"], "left")
+    return out.select(
+        "table_name",
+        "load_date",
+        "reason",
+        "withheld_rows",
+        "batch_rows",
+        (F.col("withheld_rows") / F.col("batch_rows")).alias("withheld_share"),
+    )
+
+
 def warehouse_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a load part-way, restart from the manifest, and report the finished warehouse."""
     inp = inputs(spark, sf_dir)
