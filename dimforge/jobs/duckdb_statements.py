@@ -799,3 +799,12 @@ SELECT w.table_name, w.load_date, w.reason, w.withheld_rows, s.batch_rows,
        CAST(w.withheld_rows AS DOUBLE) / s.batch_rows AS withheld_share
 FROM w LEFT JOIN s ON s.table_name = w.table_name AND s.load_date = w.load_date"""
 )
+
+CUSTOMER_LIFETIMES_SQL = (
+    WAREHOUSE_CTES
+    + """SELECT c.id_customer, c.customer_code, c.customer_name, min(d.full_date) AS first_purchase,
+       max(d.full_date) AS last_purchase, CAST(sum(f.total_amount) AS DECIMAL(24,2)) AS lifetime_spent,
+       count(DISTINCT (d.year, d.month)) AS active_months
+FROM fact_invoices f JOIN dim_date d ON d.date_id = f.id_date JOIN dim_customer c ON c.id_customer = f.id_customer
+GROUP BY 1, 2, 3"""
+)

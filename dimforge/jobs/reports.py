@@ -58,6 +58,12 @@ def segment_city_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
                                 t["dim_location"])
 
 
+def customer_lifetime(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per customer: first and last purchase day, lifetime spend and active months, for churn reports."""
+    t = tables(spark, sf_dir)
+    return A.customer_lifetime(t["fact_invoices"], t["dim_date"], t["dim_customer"])
+
+
 def star_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     f, d, _, p, _ = _t(spark, sf_dir)
     return A.star_join(f, d, p)

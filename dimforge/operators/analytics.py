@@ -217,6 +217,29 @@ def segment_city_sales(
     )
 
 
+def customer_lifetime(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """First and last purchase day, lifetime spend and active months per customer.
+
+    Facts are first summed per (customer, month), so active months are a
+    plain count and the customer join sees one row per customer.
+    """
+    f = with_calendar(fact.select("id_customer", "id_date", "total_amount"), dim_date, "full_date", "year", "month")
+    per_month = f.groupBy("id_customer", "year", "month").agg(
+        F.min("full_date").alias("first_day"), F.max("full_date").alias("last_day"), F.sum("total_amount").alias("s")
+    )
+    per_customer = per_month.groupBy("id_customer").agg(
+        F.min("first_day").alias("first_purchase"),
+        F.max("last_day").alias("last_purchase"),
+        F.sum("s").cast(AMOUNT).alias("lifetime_spent"),
+        F.count(F.lit(1)).alias("active_months"),
+    )
+    names = dim_customer.select("id_customer", "customer_code", "customer_name")
+    return per_customer.join(names, "id_customer").select(
+        "id_customer", "customer_code", "customer_name", "first_purchase", "last_purchase", "lifetime_spent",
+        "active_months",
+    )
+
+
 def report_sort(report: DataFrame) -> DataFrame:
     """Number the region report rows in report order.
 
