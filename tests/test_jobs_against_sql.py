@@ -41,6 +41,10 @@ CASES = {
     "sales_by_region_active_only": (RP.sales_by_region_active_only, S.MONTHLY_ACTIVE_SALES_BY_CITY_SQL),
     "sql_file_query": (RP.sql_file_query, S.MONTHLY_SALES_BY_CITY_SQL),
     "sum_amount": (RP.sum_amount, S.SPEND_BY_CUSTOMER_MONTH_SQL),
+    "price_change_log": (LD.price_change_log, S.PRICE_CHANGES_SQL),
+    "segment_city_sales": (RP.segment_city_sales, S.SEGMENT_CITY_MONTHLY_SPEND_SQL),
+    "customer_lifetime": (RP.customer_lifetime, S.CUSTOMER_LIFETIMES_SQL),
+    "reject_trend": (WH.reject_trend, S.REJECT_SHARES_SQL),
 }
 
 
