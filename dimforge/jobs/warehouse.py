@@ -230,8 +230,7 @@ def merge_newest(spark: SparkSession, sf_dir: str, table: str, history: int | No
     parents = {}
     for p in entity.parents():
         pid = "date_id" if p == SALES_SPEC.calendar.name else SALES_SPEC.entity(p).id_col
-        parents[p] = Parent(wl.open(p, state[p]) if p in state and p != SALES_SPEC.calendar.name
-                            else spark.read.parquet(state[p].path), pid, state[p].rows)
+        parents[p] = Parent(wl.open(p, state[p]), pid, state[p].rows)
     batch = prepare_batch(entity, staged[entity.source], parents, newest)
     if stored is None:
         target = spark.createDataFrame([], batch.accepted.select(
