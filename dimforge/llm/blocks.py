@@ -59,6 +59,19 @@ def byte_rows(column: pa.ChunkedArray | pa.Array) -> Iterator[np.ndarray]:
             yield body[ends[i] : ends[i + 1]] if valid[i] else body[:0]
 
 
+def joined(column: pa.ChunkedArray | pa.Array, mark: bytes, size: int = 1 << 20) -> Iterator[np.ndarray]:
+    """The rows of a text column one after the other, each followed by ``mark``, in pieces of about ``size`` bytes."""
+    end, parts, held = np.frombuffer(mark, np.uint8), [], 0
+    for body in byte_rows(column):
+        parts += [body, end]
+        held += len(body) + len(end)
+        if held >= size:
+            yield np.concatenate(parts)
+            parts, held = [], 0
+    if parts:
+        yield np.concatenate(parts)
+
+
 def integers(column: pa.ChunkedArray, missing: int = NO_ID) -> np.ndarray:
     """An integer column as int64, nulls as ``missing``."""
     return column.cast(pa.int64()).fill_null(missing).to_numpy()

@@ -14,18 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.blocks import block_count, byte_rows, dealt, fresh, group_starts, packed, unpacked
+from dimforge.llm.blocks import block_count, byte_rows, dealt, fresh, group_starts, joined, packed, unpacked
 from dimforge.llm.recurrent import GatedNetwork
 from dimforge.llm.storage import stored
 from dimforge.llm.words import lowered, numbers_of, word_bounds
 
 # Texts that the network learns from, at most, and the longest of them in bytes; counts have no such bound.
 SAMPLE_TEXTS, SAMPLE_BYTES = 1_500, 16_384
-CLASSES = 96
+CLASSES = 48
 # Added to each count, and to the one slot for unseen words.
 ADDED = 0.1
-# Stands for the end of a text among the word numbers.
-END = np.uint64(0x5851F42D4C957F2D)
+# Follows each text as a word of its own: a byte that UTF-8 never uses.
+END = b" \xff "
 
 
 class Endings:
@@ -33,7 +33,8 @@ class Endings:
 
     def __init__(self, bodies: list[np.ndarray], classes: int):
         self.classes = classes
-        tails = np.concatenate([np.zeros(0, np.int64), *(self._tails(b, word_bounds(b)) for b in bodies)])
+        low = [lowered(b) for b in bodies]
+        tails = np.concatenate([np.zeros(0, np.int64), *(self._tails(b, word_bounds(b)) for b in low)])
         values, counts = np.unique(tails, return_counts=True)
         # A quarter of the classes is for all endings that are not among the most frequent.
         self.known = np.sort(values[np.argsort(-counts, kind="stable")][: classes - classes // 4 - 1])
@@ -41,43 +42,44 @@ class Endings:
     @staticmethod
     def _tails(body: np.ndarray, bounds: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         starts, ends = bounds
-        low, tail = lowered(body).astype(np.int64), np.zeros(len(ends), np.int64)
+        tail = np.zeros(len(ends), np.int64)
         for back in (1, 2, 3):
             at = ends - back
-            tail = (tail << 8) | np.where(at >= starts, low[np.maximum(at, 0)] if len(low) else 0, 0)
+            tail = (tail << 8) | np.where(at >= starts, body[np.maximum(at, 0)], 0)
         return tail
 
     def of(self, body: np.ndarray, bounds: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """The class of each word, then 0 for the end."""
+        """The class of each word."""
         tail = self._tails(body, bounds)
         at = np.minimum(np.searchsorted(self.known, tail), max(0, len(self.known) - 1))
-        other = len(self.known) + 1 + (tail >> 16) % (self.classes - len(self.known) - 1)
         known = self.known[at] == tail if len(self.known) else np.zeros(len(tail), bool)
-        return np.append(np.where(known, at + 1, other), 0)
+        other = len(self.known) + 1 + (tail >> 16) % (self.classes - len(self.known) - 1)
+        return np.where(tail == 0xFF0000, 0, np.where(known, at + 1, other)).astype(np.int16)
 
 
-def _tokens(body: np.ndarray, endings: Endings) -> tuple[np.ndarray, np.ndarray]:
-    body = lowered(body)
-    bounds = word_bounds(body)
-    return np.append(numbers_of(body, bounds), END), endings.of(body, bounds)
+def _tokens(column: pa.ChunkedArray | pa.Array, endings: Endings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number and class of every token of a text column, and how many each row has."""
+    words, kinds = [np.zeros(0, np.uint64)], [np.zeros(0, np.int16)]
+    for body in joined(column, END):
+        body = lowered(body)
+        bounds = word_bounds(body)
+        words.append(numbers_of(body, bounds))
+        kinds.append(endings.of(body, bounds))
+    kind = np.concatenate(kinds)
+    return np.concatenate(words), kind, np.diff(np.flatnonzero(kind == 0), prepend=-1)
 
 
 def _ask(endings: Endings, blocks: int, block: str, text: str, train: str):
     """Per key bucket, a block's distinct words with their counts in its training texts."""
 
     def run(table: pa.Table) -> pa.Table:
-        words, classes, counted = [], [], []
-        for body, learn in zip(byte_rows(table[text]), table[train].to_pylist()):
-            word, kind = _tokens(body, endings)
-            words.append(word)
-            classes.append(kind)
-            counted.append(np.full(len(word), bool(learn)))
-        word, order = np.unique(np.concatenate(words), return_index=True)
-        kind = np.concatenate(classes)[order]
-        count = np.bincount(np.searchsorted(word, np.concatenate(words)), np.concatenate(counted), len(word)).astype(np.int64)
+        words, kinds, lengths = _tokens(table[text], endings)
+        learn = np.repeat(table[train].to_numpy(zero_copy_only=False), lengths)
+        word, first, where = np.unique(words, return_index=True, return_inverse=True)
+        kind, count = kinds[first], np.bincount(where, learn, len(word)).astype(np.int64)
         bucket = (word % np.uint64(blocks)).astype(np.int64)
         by = np.argsort(bucket, kind="stable")
-        word, kind, count, bucket = word[by], kind[by].astype(np.int16), count[by], bucket[by]
+        word, kind, count, bucket = word[by], kind[by], count[by], bucket[by]
         cuts = group_starts(bucket)
         spans = list(zip(cuts, np.append(cuts[1:], len(bucket))))
         return pa.table({
@@ -135,10 +137,11 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         docs.filter(~F.col(names[0]) & (F.octet_length(text) <= SAMPLE_BYTES)).select(F.col(text).alias("text"), F.xxhash64(key, text).alias("place"))
         .orderBy("place", "text").limit(SAMPLE_TEXTS).collect()
     )
-    bodies = [np.frombuffer(r["text"].encode(), np.uint8) for r in drawn]
-    endings = Endings(bodies, classes)
+    sample = pa.array([r["text"] for r in drawn], pa.string())
+    endings = Endings(list(byte_rows(sample)), classes)
     network = GatedNetwork(classes)
-    network.fit([_tokens(b, endings)[1] for b in bodies])
+    _, kinds, lengths = _tokens(sample, endings)
+    network.fit(np.split(kinds.astype(np.int64), np.cumsum(lengths))[:-1])
 
     count = block_count(docs, text)
     framed = dealt(docs.withColumn(train, ~F.col(names[0])), count, block, row, key, text)
@@ -162,9 +165,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     inner = np.log10(tokens + ADDED * (types + 1))
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
-        bodies = [_tokens(b, endings) for b in byte_rows(table[text])]
-        lengths = np.array([len(w) for w, _ in bodies])
-        words, kinds = (np.concatenate([np.zeros(0, t), *(b[i] for b in bodies)]) for i, t in ((0, np.uint64), (1, np.int64)))
+        words, kinds, lengths = _tokens(table[text], endings)
         distinct, where = np.unique(words, return_inverse=True)
         learn = np.repeat(table[train].to_numpy(zero_copy_only=False), lengths)
         count = np.bincount(where, learn, len(distinct)).astype(np.int64)
@@ -175,7 +176,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         starts = np.append(0, np.cumsum(lengths)[:-1])[: len(lengths)]
         summed = lambda x: np.add.reduceat(x, starts) if len(lengths) else np.zeros(0)
         base = summed(of_token) - lengths * np.log10(n + ADDED * (v + 1))
-        score = summed(of_token - inner[kinds]) + network.log_likelihoods([k for _, k in bodies]) / np.log(10)
+        score = summed(of_token - inner[kinds]) + network.log_likelihoods(np.split(kinds, np.cumsum(lengths))[:-1]) / np.log(10)
         new = (lengths, summed((count > 0)[where].astype(np.int64)), np.full(len(lengths), n), base, score)
         table = table.drop_columns([train, block, row])
         for name, values, kind in zip(names[1:], new, (*[pa.int64()] * 3, *[pa.float64()] * 2)):

@@ -21,7 +21,7 @@ def _lanes(texts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
 class GatedNetwork:
     """One gated recurrent layer between class embeddings and a softmax over classes."""
 
-    def __init__(self, classes: int, hidden: int = 16, seed: int = 7):
+    def __init__(self, classes: int, hidden: int = 12, seed: int = 7):
         r = np.random.default_rng(seed)
         self.classes, self.hidden = classes, hidden
         draw = lambda *shape: (r.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)

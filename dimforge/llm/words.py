@@ -16,6 +16,11 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
 
+def phrase_table() -> bytes:
+    """For ``bytes.translate``: A to Z lowered, and a blank for all that separates the words of a phrase."""
+    return np.where(_BREAK[_LOWER], 32, _LOWER).astype(np.uint8).tobytes()
+
+
 def lowered(body: np.ndarray) -> np.ndarray:
     """UTF-8 bytes with A to Z as a to z."""
     return _LOWER[body]
