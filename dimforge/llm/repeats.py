@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm.blocks import block_count, byte_rows, dealt, fresh, group_starts, integers, packed, unpacked
-from dimforge.llm.windows import anchor_runs, mix, window_hashes
+from dimforge.llm.windows import anchors_of_texts, hashes_at, mix
 
 # Blocks whose texts one copy of a shard streams.
-BLOCKS_PER_COPY = 8
+BLOCKS_PER_COPY = 32
 
 
 @dataclass(frozen=True)
@@ -52,18 +52,21 @@ class Repeats:
 
 def _announce(rule: Repeats, blocks: int, block: str, key: str, text: str):
     def run(table: pa.Table) -> pa.Table:
+        docs = integers(table[key])
         anchors, holders = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for doc, body in zip(integers(table[key]).tolist(), byte_rows(table[text])):
-            found = np.unique(anchor_runs(rule.numbers(rule.symbols(body)), rule.length, rule.core)[0])
+        texts = (rule.numbers(rule.symbols(body)) for body in byte_rows(table[text]))
+        for of, found, _, _ in anchors_of_texts(texts, rule.length, rule.core):
             anchors.append(found)
-            holders.append(np.full(len(found), doc))
+            holders.append(docs[of])
         anchor, holder = np.concatenate(anchors), np.concatenate(holders)
-        order = np.lexsort((holder, anchor, anchor % np.uint64(blocks)))
+        order = np.argsort(anchor)
         anchor, holder = anchor[order], holder[order]
         starts = group_starts(anchor)
-        ends = np.append(starts[1:], len(anchor)) - 1
-        anchor, first, last = anchor[starts], holder[starts], holder[ends[: len(starts)]]
-        bucket = (anchor % np.uint64(blocks)).astype(np.int64)
+        first = np.minimum.reduceat(holder, starts) if len(starts) else holder
+        several = first < np.maximum.reduceat(holder, starts) if len(starts) else first > 0
+        anchor = anchor[starts]
+        # Buckets are ranges of anchors, so that they are in order too.
+        bucket = ((anchor >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
         cuts = group_starts(bucket)
         spans = list(zip(cuts, np.append(cuts[1:], len(bucket))))
         return pa.table({
@@ -71,23 +74,24 @@ def _announce(rule: Repeats, blocks: int, block: str, key: str, text: str):
             "source": pa.array([table[block][0].as_py()] * len(spans), pa.int32()),
             "anchors": pa.array([packed(anchor[a:b]) for a, b in spans], pa.binary()),
             "first": pa.array([packed(first[a:b]) for a, b in spans], pa.binary()),
-            "last": pa.array([packed(last[a:b]) for a, b in spans], pa.binary()),
+            "several": pa.array([packed(np.packbits(several[a:b])) for a, b in spans], pa.binary()),
         })
 
-    return run, "bucket long, source int, anchors binary, first binary, last binary"
+    return run, "bucket long, source int, anchors binary, first binary, several binary"
 
 
 def _answer(table: pa.Table) -> pa.Table:
     """Tell each block which of its anchors several documents hold, who is first, and in how many blocks."""
     parts = unpacked(table["anchors"], np.uint64)
     anchor = np.concatenate(parts)
-    first, last = np.concatenate(unpacked(table["first"], np.int64)), np.concatenate(unpacked(table["last"], np.int64))
+    first = np.concatenate(unpacked(table["first"], np.int64))
+    several = np.concatenate([np.unpackbits(s, count=len(p)) for s, p in zip(unpacked(table["several"], np.uint8), parts)])
     block = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     order = np.argsort(anchor, kind="stable")
     starts = group_starts(anchor[order])
     sizes = np.diff(np.append(starts, len(anchor)))
-    least, most = np.minimum.reduceat(first[order], starts), np.maximum.reduceat(last[order], starts)
-    shared = np.repeat(least < most, sizes)
+    least, most = np.minimum.reduceat(first[order], starts), np.maximum.reduceat(first[order], starts)
+    shared = np.repeat((least < most) | (np.maximum.reduceat(several[order], starts) > 0), sizes)
     order = order[shared]
     least, sizes = np.repeat(least, sizes)[shared], np.repeat(sizes, sizes)[shared]
     again = np.argsort(block[order], kind="stable")
@@ -120,24 +124,22 @@ def _cut(rule: Repeats, shards: int, block: str, row: str, key: str, text: str):
         first = np.concatenate(unpacked(answers["first"], np.int64))[order]
         copies = 1 + np.concatenate(unpacked(answers["blocks"], np.int32))[order] // BLOCKS_PER_COPY
         number, fragments = table[block][0].as_py(), {}
-        for doc, row_id, body in zip(integers(table[key]).tolist(), integers(table[row]).tolist(), byte_rows(table[text])):
-            symbols = rule.symbols(body)
-            found, starts = anchor_runs(rule.numbers(symbols), rule.length, rule.core)
-            if not len(found):
-                continue
+        docs, rows, symbols = integers(table[key]), integers(table[row]), [rule.symbols(body) for body in byte_rows(table[text])]
+        for of, found, starts, ends in anchors_of_texts(map(rule.numbers, symbols), rule.length, rule.core):
             at = np.minimum(np.searchsorted(anchor, found), len(anchor) - 1)
             known = anchor[at] == found
+            at, of, starts, ends = at[known], of[known], starts[known], ends[known]
+            holder, spread = first[at], copies[at]
             # Neighbouring runs with the same first holder and number of shard copies make one fragment.
-            holder, spread = np.where(known, first[at], -1), np.where(known, copies[at], 0)
-            begins = np.flatnonzero(np.concatenate([[True], (holder[1:] != holder[:-1]) | (spread[1:] != spread[:-1]) | (known[1:] != known[:-1])]))
-            ends = np.append(starts[begins[1:]], len(symbols) - rule.length + 1)
-            for i, end in zip(begins.tolist(), ends.tolist()):
-                if known[i]:
-                    a = int(starts[i])
-                    piece = symbols[a : end + rule.length - 1].tobytes()
-                    same = fragments.setdefault((int(holder[i]), int(spread[i]), bool(holder[i] == doc), piece), ([], [], []))
-                    for kept, value in zip(same, (doc, row_id, a)):
-                        kept.append(value)
+            joint = (of[1:] == of[:-1]) & (starts[1:] == ends[:-1]) & (holder[1:] == holder[:-1]) & (spread[1:] == spread[:-1])
+            begins = np.flatnonzero(np.concatenate([[True], ~joint]))[: len(of)]
+            last = np.append(begins[1:], len(of))[: len(begins)] - 1
+            for i, a, end, whose, wide in zip(of[begins].tolist(), starts[begins].tolist(), ends[last].tolist(), holder[begins].tolist(), spread[begins].tolist()):
+                doc = int(docs[i])
+                piece = symbols[i][a : end + rule.length - 1].tobytes()
+                same = fragments.setdefault((whose, wide, whose == doc, piece), ([], [], []))
+                for kept, value in zip(same, (doc, int(rows[i]), a)):
+                    kept.append(value)
         out = []
         for (holder, spread, reference, piece), places in fragments.items():
             shard = int(mix(np.array([holder], np.int64).view(np.uint64))[0] % np.uint64(shards))
@@ -157,14 +159,14 @@ def _match(rule: Repeats):
 
     def run(table: pa.Table) -> pa.Table:
         reference = table["reference"].to_numpy(zero_copy_only=False)
-        texts = unpacked(table["symbols"], rule.dtype)
+        pieces = unpacked(table["symbols"], rule.dtype)
         streamed = np.flatnonzero(~reference)
-        patterns = [texts[i] for i in streamed]
+        patterns = [pieces[i] for i in streamed]
         # Stretches that several blocks send are streamed once.
         distinct: dict[bytes, int] = {}
         which = [distinct.setdefault(p.tobytes(), len(distinct)) for p in patterns]
         unique = [np.frombuffer(p, rule.dtype) for p in distinct]
-        held = [texts[i] for i in np.flatnonzero(reference)]
+        held = [pieces[i] for i in np.flatnonzero(reference)]
         found = rule.index(held, rule.length).matches(unique) if held and unique else [np.zeros(len(p) - rule.length + 1, bool) for p in unique]
         out: list[tuple] = []
         block, copies = table["block"].to_pylist(), table["copies"].to_pylist()
@@ -172,12 +174,15 @@ def _match(rule: Repeats):
 
         # Windows that the first holder lacks: among the rest, the smallest document keeps its copy.
         rest = [np.flatnonzero(~f) for f in found]
-        hashes = [[window_hashes(rule.numbers(p), rule.length, k)[r] for p, r in zip(unique, rest)] for k in (0, 1)]
+        partly = [(p, r) for p, r in zip(unique, rest) if len(r)]
+        before = np.cumsum([0, *(len(p) for p, _ in partly)])
+        places = np.concatenate([np.zeros(0, np.int64), *(r + b for (_, r), b in zip(partly, before))])
+        texts = rule.numbers(np.concatenate([np.zeros(0, rule.dtype), *(p for p, _ in partly)]))
+        one, two = (hashes_at(texts, places, rule.length, k) for k in (0, 1))
         least = np.full(len(unique), np.iinfo(np.int64).max)
         for i, k in zip(streamed, which):
             least[k] = min(least[k], docs[i].min())
         sizes = [len(r) for r in rest]
-        one, two = (np.concatenate([np.zeros(0, np.uint64), *h]) for h in hashes)
         owner = np.repeat(least, sizes)
         order = np.lexsort((owner, two, one))
         new = np.concatenate([[True], (one[order][1:] != one[order][:-1]) | (two[order][1:] != two[order][:-1])])[: len(order)]
@@ -185,17 +190,19 @@ def _match(rule: Repeats):
         smallest[order] = owner[order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else 0
         cuts = np.append(0, np.cumsum(sizes))
 
-        def add(i: int, doc: int, row: int, start: int, hit: np.ndarray) -> None:
-            edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
-            for a, b in edges.reshape(-1, 2).tolist():
+        def add(i: int, row: int, start: int, hit: np.ndarray) -> None:
+            edges = [0, len(hit)] if hit.all() else np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
+            for a, b in np.reshape(edges, (-1, 2)).tolist():
                 out.append((block[i], row, start + a, start + b + rule.length - 1, None, None, None))
 
         for i, k in zip(streamed.tolist(), which):
             part = slice(cuts[k], cuts[k + 1])
             for doc, row, start in zip(docs[i].tolist(), rows[i].tolist(), starts[i].tolist()):
-                hit = found[k].copy()
-                hit[rest[k]] = smallest[part] < doc
-                add(i, doc, row, start, hit)
+                hit = found[k]
+                if len(rest[k]):
+                    hit = hit.copy()
+                    hit[rest[k]] = smallest[part] < doc
+                add(i, row, start, hit)
                 if copies[i] > 1:  # other copies of this shard may hold the window in an earlier document
                     for j in np.flatnonzero(smallest[part] == doc).tolist():
                         at = start + int(rest[k][j])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -42,6 +44,16 @@ def window_hashes(symbols: np.ndarray, length: int, which: int = 0) -> np.ndarra
     return mix((sums[length:] - sums[:-length]) * inverse[: len(sums) - length])
 
 
+def hashes_at(symbols: np.ndarray, places: np.ndarray, length: int, which: int = 0) -> np.ndarray:
+    """Hashes of the windows that begin at ``places``, which are in order."""
+    out = [np.zeros(0, np.uint64)]
+    for a in range(0, len(symbols), STEP):
+        some = places[np.searchsorted(places, a) : np.searchsorted(places, a + STEP)]
+        if len(some):
+            out.append(window_hashes(symbols[a : a + STEP + length - 1], length, which)[some - a])
+    return np.concatenate(out)
+
+
 def _sliding_minimum(a: np.ndarray, width: int) -> np.ndarray:
     step = 1
     while step * 2 <= width:
@@ -68,3 +80,27 @@ def anchor_runs(symbols: np.ndarray, length: int, core: int) -> tuple[np.ndarray
         anchors.append(least[change])
         starts.append(change + a)
     return np.concatenate(anchors), np.concatenate(starts)
+
+
+def anchors_of_texts(texts: Iterable[np.ndarray], length: int, core: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Anchor runs of many texts, a group of texts at a time: (text, anchor, first window, end of windows)."""
+    group, held, first = [], 0, 0
+    for text in chain(texts, [None]):
+        if text is not None:
+            group.append(text)
+            held += len(text)
+        if group and (text is None or held >= STEP // 2):
+            sizes = np.array([len(t) for t in group])
+            ends = np.cumsum(sizes)
+            begins = ends - sizes
+            anchors, starts = anchor_runs(np.concatenate(group), length, core)
+            if len(starts):
+                cuts = np.union1d(starts, begins)
+                cuts = cuts[cuts <= ends[-1] - length]
+                of = np.searchsorted(begins, cuts, "right") - 1
+                until = np.minimum(np.append(cuts[1:], ends[-1]), ends[of] - length + 1)
+                real = until > cuts
+                cuts, of, until = cuts[real], of[real], until[real]
+                yield of + first, anchors[np.searchsorted(starts, cuts, "right") - 1], cuts - begins[of], until - begins[of]
+            first += len(group)
+            group, held = [], 0
