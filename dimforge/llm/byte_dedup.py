@@ -36,7 +36,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, key: str
     Repeats are found with a run-length index of the first holder of each
     shared passage (see ``repeats``).
     """
-    rule = Repeats(length, max(1, length * 9 // 25), np.uint8, _bytes, _hashable, RunLengthIndex)
+    rule = Repeats(length, max(1, length // 2), np.uint8, _bytes, _hashable, RunLengthIndex)
     kept, n_bytes, n_removed, n_spans = fresh(docs.columns, "kept", "n_bytes", "n_removed", "n_spans")
 
     def report(table: pa.Table, covered: list[np.ndarray]) -> pa.Table:

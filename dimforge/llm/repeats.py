@@ -29,7 +29,7 @@ from dimforge.llm.blocks import block_count, byte_rows, dealt, fresh, group_star
 from dimforge.llm.windows import anchors_of_texts, hashes_at, mix
 
 # Blocks whose texts one copy of a shard streams.
-BLOCKS_PER_COPY = 32
+BLOCKS_PER_COPY = 64
 
 
 @dataclass(frozen=True)
