@@ -22,8 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dimforge.llm.blocks import block_count, byte_rows, dealt, fresh, group_starts, integers, packed, unpacked
 from dimforge.llm.windows import anchors_of_texts, hashes_at, mix
@@ -151,10 +150,11 @@ def _cut(rule: Repeats, shards: int, block: str, row: str, key: str, text: str):
     return run
 
 
-FOUND = "block int, row long, begin long, finish long, doc long, hash long, check long"
+# Repeats as (block, row, begin, finish); windows that other copies of the shard may settle as (two hashes, document, block, row, begin).
+FOUND = "bucket long, repeats binary, open binary"
 
 
-def _match(rule: Repeats):
+def _match(rule: Repeats, buckets: int):
     """Stream a shard's later texts against the index of its reference texts."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -169,6 +169,7 @@ def _match(rule: Repeats):
         held = [pieces[i] for i in np.flatnonzero(reference)]
         found = rule.index(held, rule.length).matches(unique) if held and unique else [np.zeros(len(p) - rule.length + 1, bool) for p in unique]
         out: list[tuple] = []
+        waiting: list[np.ndarray] = [np.zeros((0, 6), np.int64)]
         block, copies = table["block"].to_pylist(), table["copies"].to_pylist()
         docs, rows, starts = (unpacked(table[c], np.int64) for c in ("docs", "rows", "starts"))
 
@@ -193,7 +194,7 @@ def _match(rule: Repeats):
         def add(i: int, row: int, start: int, hit: np.ndarray) -> None:
             edges = [0, len(hit)] if hit.all() else np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
             for a, b in np.reshape(edges, (-1, 2)).tolist():
-                out.append((block[i], row, start + a, start + b + rule.length - 1, None, None, None))
+                out.append((block[i], row, start + a, start + b + rule.length - 1))
 
         for i, k in zip(streamed.tolist(), which):
             part = slice(cuts[k], cuts[k + 1])
@@ -204,13 +205,33 @@ def _match(rule: Repeats):
                     hit[rest[k]] = smallest[part] < doc
                 add(i, row, start, hit)
                 if copies[i] > 1:  # other copies of this shard may hold the window in an earlier document
-                    for j in np.flatnonzero(smallest[part] == doc).tolist():
-                        at = start + int(rest[k][j])
-                        out.append((block[i], row, at, at + rule.length, doc, int(one[part][j].view(np.int64)), int(two[part][j].view(np.int64))))
-        types = (pa.int32(), *[pa.int64()] * 6)
-        names = ("block", "row", "begin", "finish", "doc", "hash", "check")
-        columns = list(zip(*out)) if out else [[]] * 7
-        return pa.table({n: pa.array(c, t) for n, c, t in zip(names, columns, types)})
+                    least_here = np.flatnonzero(smallest[part] == doc)
+                    fixed = np.broadcast_to(np.array([doc, block[i], row]), (len(least_here), 3))
+                    waiting.append(np.column_stack([one[part][least_here].view(np.int64), two[part][least_here].view(np.int64), fixed, rest[k][least_here] + start]))
+        left = np.concatenate(waiting)
+        bucket = ((left[:, 0].view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        left, bucket = left[order], bucket[order]
+        cuts = group_starts(bucket)
+        sent = [(int(bucket[a]), b"", packed(left[a:b])) for a, b in zip(cuts, np.append(cuts[1:], len(bucket)))]
+        sent.append((int(table["shard"][0].as_py()), packed(np.array(out, np.int64)), b""))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*sent), (pa.int64(), pa.binary(), pa.binary()))], ["bucket", "repeats", "open"])
+
+    return run
+
+
+def _settle(length: int):
+    """Among copies of a shard, too, the smallest document keeps its window."""
+
+    def run(table: pa.Table) -> pa.Table:
+        spans = np.concatenate(unpacked(table["repeats"], np.int64)).reshape(-1, 4)
+        left = np.concatenate(unpacked(table["open"], np.int64)).reshape(-1, 6)
+        left = left[np.lexsort((left[:, 2], left[:, 1], left[:, 0]))]
+        starts = np.flatnonzero(np.concatenate([[True], (left[1:, :2] != left[:-1, :2]).any(axis=1)])[: len(left)])
+        least = np.repeat(left[starts, 2], np.diff(np.append(starts, len(left))))
+        gone = left[least < left[:, 2]]
+        spans = np.concatenate([spans, np.column_stack([gone[:, 3:6], gone[:, 5] + length])])
+        return pa.table([pa.array(spans[:, 0].astype(np.int32)), *(pa.array(spans[:, k]) for k in (1, 2, 3))], ["block", "row", "begin", "finish"])
 
     return run
 
@@ -227,11 +248,8 @@ def mark_repeats(docs: DataFrame, rule: Repeats, report: Callable[[pa.Table, lis
     announce, announced = _announce(rule, count, block, key, text)
     answers = framed.groupBy(block).applyInArrow(announce, announced).groupBy("bucket").applyInArrow(_answer, ANSWER)
     fragments = framed.groupBy(block).cogroup(answers.groupBy("block")).applyInArrow(_cut(rule, count, block, row, key, text), FRAGMENT)
-    found = fragments.groupBy("shard", "copy").applyInArrow(_match(rule), FOUND)
-    # A window that waits for other copies of its shard goes if one of them has it in an earlier document.
-    same = Window.partitionBy(F.coalesce("hash", "row"), F.coalesce("check", "begin"), F.col("hash").isNull())
-    found = found.withColumn("earliest", F.min("doc").over(same)).filter(F.col("hash").isNull() | (F.col("earliest") < F.col("doc")))
-    spans = found.select("block", "row", "begin", "finish")
+    found = fragments.groupBy("shard", "copy").applyInArrow(_match(rule, count), FOUND)
+    spans = found.groupBy("bucket").applyInArrow(_settle(rule.length), "block int, row long, begin long, finish long")
 
     def finish(table: pa.Table, spans: pa.Table) -> pa.Table:
         at: dict[int, list[int]] = {}
