@@ -140,9 +140,10 @@ def near_duplicates(docs: DataFrame, least: float = LIKE, key: str = "doc_id", t
     are compared in lower case.
 
     Documents with equal shingles are compared once.  In each band that
-    documents share, all are compared with the smallest; those unlike it meet
-    again in pairs of bands, then in triples, until none is left.  A link is
-    thus only missed if the documents share no band or part in all they share.
+    documents share, all are compared with one of them; those that stay apart
+    from it meet again where they also share a second band, then a third, until
+    none is left.  All pairs of a band are never formed: a group needs as many
+    comparisons as it has members.
 
     A text without words is in a class of its own.  Equal keys are one
     document, of all their texts; a null key counts as the largest number.
@@ -150,11 +151,12 @@ def near_duplicates(docs: DataFrame, least: float = LIKE, key: str = "doc_id", t
     keyed = docs.select(F.coalesce(F.col(key), F.lit(NO_ID)).cast("long").alias("doc"), F.col(text).alias("text"))
     prints = stored(keyed.mapInArrow(_bands, "doc long, print binary, bands array<long>"), "signatures")
     texts = stored(prints.filter("print IS NOT NULL").groupBy("print").agg(F.min("doc").alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "texts")
-    members = texts.select(F.col("first").alias("doc"), "bands", F.posexplode("bands").alias("band", "value")).select("doc", "bands", "band", F.xxhash64("band", "value").alias("meet"))
-    edges = None
+    members = texts.select(F.col("first").alias("doc"), F.posexplode("bands").alias("band", "value")).select("doc", "band", F.xxhash64("band", "value").alias("meet"))
+    edges = classes = None
     while True:
-        leaders = members.groupBy("meet").agg(F.min("doc").alias("leader"), F.count("*").alias("size")).filter("size > 1").select("meet", "leader")
-        met = stored(members.join(leaders, "meet").filter("doc <> leader"), "met")
+        # Each place where documents meet has its own leader, drawn by a hash, so that no document leads everywhere.
+        leaders = members.groupBy("meet").agg(F.min(F.struct(F.xxhash64("doc", "meet").alias("draw"), "doc"))["doc"].alias("leader"), F.count("*").alias("size")).filter("size > 1")
+        met = stored(members.join(leaders.select("meet", "leader"), "meet").filter("doc <> leader"), "met")
         pairs = met.select("doc", "leader").distinct()
         if edges is not None:
             pairs = pairs.join(edges, ["doc", "leader"], "left_anti")
@@ -164,11 +166,16 @@ def near_duplicates(docs: DataFrame, least: float = LIKE, key: str = "doc_id", t
         judged = stored(pairs.join(side("doc", "one"), "doc").join(side("leader", "two"), "leader").mapInArrow(_alike(least), "doc long, leader long, alike boolean"), "judged")
         found = judged.filter("alike").select("doc", "leader")
         edges = found if edges is None else edges.unionAll(found)
-        unlike = met.join(judged.filter("NOT alike"), ["doc", "leader"], "left_semi")
+        classes = linked(edges)
+        # Documents that other links connect anyway need no more comparing.
+        of = lambda name: classes.select(F.col("doc").alias(name), F.col("class").alias(f"{name}_class"))
+        apart = judged.filter("NOT alike").join(of("doc"), "doc", "left").join(of("leader"), "leader", "left")
+        apart = apart.filter(F.coalesce("doc_class", "doc") != F.coalesce("leader_class", "leader")).select("doc", "leader")
+        unlike = stored(met.join(apart, ["doc", "leader"], "left_semi").select("doc", "band", "meet"), "unlike")
         if unlike.isEmpty():
             break
-        members = unlike.select("doc", "bands", "meet", F.posexplode("bands").alias("next", "value"), "band").filter("next > band").select("doc", "bands", F.col("next").alias("band"), F.xxhash64("meet", "next", "value").alias("meet"))
-    classes = linked(edges)
+        again = unlike.join(texts.select(F.col("first").alias("doc"), "bands"), "doc")
+        members = again.select("doc", "band", "meet", F.posexplode("bands").alias("next", "value")).filter("next > band").select("doc", F.col("next").alias("band"), F.xxhash64("meet", "next", "value").alias("meet"))
     named = texts.join(classes.withColumnRenamed("doc", "first"), "first", "left").select("print", "copies", F.coalesce("class", "first").alias("class"))
     joined = prints.select("doc", "print").join(named, "print", "left")
     return joined.select(F.col("doc").alias("doc_id"), F.coalesce("class", "doc").alias("class_id"), F.coalesce("copies", F.lit(1)).cast("long").alias("copies"))
