@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # An optional sign, digits, and optionally a point with more digits ("3." too).
-INTEGER_TEXT = r"^[+-]?\d+(\.\d*)?$"
+INTEGER_TEXT = r"^([+-]?\d+)(\.\d*)?\z"
 # A plain or exponent decimal number: "12", "-0.5", ".5", "5.", "1e3", "1.2E-4".
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # Exactly a four-digit year, two-digit month and two-digit day.
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +31,7 @@ def empty_as_null(c: Column | str) -> Column:
 
 def _integer_part(c: Column | str) -> Column:
     # One regex: the integer part when the whole text matches, '' otherwise.
-    part = F.regexp_extract(F.trim(_col(c)), r"^([+-]?\d+)(\.\d*)?$", 1)
+    part = F.regexp_extract(F.trim(_col(c)), INTEGER_TEXT, 1)
     return F.when(part != F.lit(""), part)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +49,10 @@ def loader(spark: SparkSession, root: str, base: str, **kw) -> WarehouseLoader:
     return WarehouseLoader(spark, SALES_SPEC, root, buckets=buckets(spark, base), **kw)
 
 
-def _key(spark: SparkSession, base: str, variant: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(base), variant)
+def _key(spark: SparkSession, base: str) -> tuple:
+    """Names a warehouse by session, folder and announced loads: a new load asks for a new warehouse."""
+    announced = inputs(spark, base).announced()
+    return (spark.sparkContext.applicationId, base, tuple((s, *stamps) for s, stamps in sorted(announced.items())))
 
 
 def build_warehouse(
@@ -71,12 +72,12 @@ def build_warehouse(
 
 
 def warehouse(spark: SparkSession, base: str) -> WarehouseLoader:
-    """The warehouse after every announced load, built once per session and input folder.
+    """The warehouse after every announced load, built once per session, input folder and set of loads.
 
     Reports read this published version; it is the table of record that
     the warehouse-loading jobs produce.
     """
-    key = _key(spark, base, "full")
+    key = _key(spark, base)
     with _LOCK:
         wl = _WAREHOUSES.get(key)
         if wl is None:

@@ -30,6 +30,14 @@ def _union(dfs: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
+def _present_loads(inp) -> list[tuple[str, str]]:
+    """Every source and load stamp that has rows, announced or not."""
+    present = _union(
+        [inp.snapshots(src).select(F.lit(src).alias("source"), "load_date").distinct() for src in SOURCE_ORDER]
+    ).collect()
+    return sorted((r["source"], r["load_date"]) for r in present)
+
+
 def bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land every load of every source; one row per landed (source, load) with its row count.
 
@@ -38,10 +46,7 @@ def bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     inp = inputs(spark, sf_dir)
     pipe = SalesPipeline(inp, workspace(spark, "bronze"))
-    present = _union(
-        [inp.snapshots(src).select(F.lit(src).alias("source"), "load_date").distinct() for src in SOURCE_ORDER]
-    ).collect()
-    pipe.ingest(pairs=sorted((r["source"], r["load_date"]) for r in present))
+    pipe.ingest(pairs=_present_loads(inp))
     return (
         pipe.manifest.entries()
         .where(F.col("step") == INGEST)
@@ -105,7 +110,7 @@ def load_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land every load and stage each announced load in turn; the manifest of that run."""
     inp = inputs(spark, sf_dir)
     pipe = SalesPipeline(inp, workspace(spark, "manifest"))
-    pipe.ingest()
+    pipe.ingest(pairs=_present_loads(inp))
     for stamp in inp.loads():
         pipe.stage(stamp)
     return Manifest(spark, pipe.manifest.path).entries().where(F.col("step").isin(INGEST, STAGING)).select(
@@ -281,7 +286,7 @@ def conform_to_target(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
     inp = inputs(spark, sf_dir)
     stamps = inp.announced()["customers"]
-    t = inp.staged("customers", stamps[-2]).select(F.col("ID").alias("customer_code"))
+    t = inp.staged("customers", stamps[min(1, len(stamps) - 1)]).select(F.col("ID").alias("customer_code"))
     s = inp.staged("customers", stamps[-1]).select(F.col("ID").alias("customer_code"))
     return classify(t, s, "customer_code")
 

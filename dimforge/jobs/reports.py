@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from dimforge.jobs.context import buckets, inputs, tables, warehouse, workspace
 from dimforge.operators import analytics as A
-from dimforge.plans.gold import REPORTS, gold_reports
+from dimforge.plans.gold import REPORTS, gold_reports, in_report_order
 from dimforge.plans.manifest import Manifest
 from dimforge.plans.pipeline import GOLD, SalesPipeline
 from dimforge.sources.files import read_csv, write_csv, write_observed
@@ -137,7 +137,7 @@ def gold_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, df in gold_reports(wl.tables(), cohort_year=COHORT_YEAR, k=COHORT_SIZE, region_year=REGION_YEAR).items():
         path = f"{root}/gold/{name}"
         m = write_observed(df, path)
-        write_csv(spark.read.parquet(path), f"{root}/gold_csv/{name}", single_file=True)
+        write_csv(in_report_order(name, spark.read.parquet(path)), f"{root}/gold_csv/{name}", single_file=True)
         entries.append({"step": GOLD, "source": name, "load_date": stamp, "record_count": m["rows"],
                         "db_table": name, "path": path})
     manifest.append(entries)

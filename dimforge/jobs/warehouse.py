@@ -14,13 +14,15 @@ from dimforge.operators.analytics import preview, year_filter
 from dimforge.operators.batch import Parent, prepare_batch
 from dimforge.operators.calendar import CALENDAR_COLUMNS, calendar, extend_calendar, year_span
 from dimforge.operators.checks import check_not_null as find_nulls
-from dimforge.operators.checks import check_unique as find_repeats
-from dimforge.operators.keys import lookup_key
+from dimforge.operators.keys import check_unique_key, lookup_key
 from dimforge.operators.merge import merge_snapshot
 from dimforge.plans.sales import DATE_KEY_SQL, SALES_SPEC
 from dimforge.plans.warehouse import LoadStopped, WarehouseLoader
 from dimforge.sources.files import write_observed
 
+# A span without days, for feeds without a valid date.
+NO_DAYS = (date(2000, 1, 2), date(2000, 1, 1))
+
 AUDIT = ["created_at", "updated_at", "deleted_at"]
 
 
@@ -38,7 +40,7 @@ def date_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     span = year_span(_invoice_dates(spark, sf_dir), "d")
     if span is None:
-        return calendar(spark, date(2000, 1, 2), date(2000, 1, 1))
+        return calendar(spark, *NO_DAYS)
     root = workspace(spark, "calendar")
     first = extend_calendar(None, spark, *span)
     write_observed(first, f"{root}/v1")
@@ -50,6 +52,8 @@ def date_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
 def calendar_extend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extend a stored calendar holding the first two years to the full span, twice."""
     span = year_span(_invoice_dates(spark, sf_dir), "d")
+    if span is None:
+        return calendar(spark, *NO_DAYS)
     root = workspace(spark, "calendar-extend")
     full = calendar(spark, *span)
     write_observed(full.where(F.col("year") <= span[0].year + 1), f"{root}/v0")
@@ -65,7 +69,7 @@ def date_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     from dimforge.operators.calendar import date_range as days
 
     span = year_span(_invoice_dates(spark, sf_dir), "d")
-    return days(spark, *span)
+    return days(spark, *(span or NO_DAYS))
 
 
 def preview_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -364,7 +368,7 @@ def fk_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def external_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lookup against a stored customer table read, not loaded; repeated codes fail the job."""
     dim = tables(spark, sf_dir)["dim_customer"]
-    if find_repeats(dim.select("customer_code", "id_customer"), "customer_code").limit(1).count():
+    if not check_unique_key(dim, "customer_code").isEmpty():
         raise ValueError("stored customer dimension repeats customer_code")
     return fk_lookup(spark, sf_dir)
 
@@ -379,7 +383,7 @@ def _resolved(spark: SparkSession, sf_dir: str, check_calendar: bool) -> DataFra
     out = out.withColumn("id_date", F.expr(DATE_KEY_SQL))
     if check_calendar:
         out = lookup_key(out, t["dim_date"], on="id_date", dim_key="date_id", dim_id="date_id", out="_d",
-                         dim_rows=0).withColumn("id_date", F.col("_d")).drop("_d")
+                         dim_rows=t["dim_date"].count()).withColumn("id_date", F.col("_d")).drop("_d")
     return out.select(
         F.col("ID").alias("invoice_id"),
         F.col("ClienteID").alias("customer_code_raw"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dimforge.operators import analytics as A
 
@@ -23,3 +24,10 @@ def gold_reports(
         "loyal_customer_products": A.loyal_customer_products(f, d, c, p, cohort_year, k),
         "sales_by_region": A.sales_by_region(f, d, c, loc, region_year),
     }
+
+
+def in_report_order(name: str, report: DataFrame) -> DataFrame:
+    """A report read back from several files, in the order that it is published in."""
+    if name != "sales_by_region":
+        return report
+    return report.orderBy("month", F.collate("region", "UNICODE_CI"), "region")

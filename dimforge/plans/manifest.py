@@ -2,7 +2,9 @@
 
 Each entry names a step, a source or table, a load stamp, the rows written
 and where they went.  Entries are only ever appended; readers take the newest
-entry per step and source.  A batch of entries is written as one file, so
+entry per step and source.  A rollback entry names a load stamp: entries that
+the given steps wrote for that load or later ones no longer count, so a load
+that arrives late can be merged in its turn.  A batch of entries is written as one file, so
 the tables of one load become visible together.  The manifest holds one row
 per table and load, so reading it on the driver is cheap at any data size.
 """
@@ -32,6 +34,9 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+ROLLBACK = "rollback"
+
+
 class Manifest:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -54,7 +59,18 @@ class Manifest:
         return self._rows
 
     def rows(self, step: str | None = None) -> list[Row]:
-        return [r for r in self._all() if step is None or r["step"] == step]
+        """Entries that still count, in the order they were written."""
+        out: list[Row] = []
+        for r in self._all():
+            if r["step"] == ROLLBACK:
+                out = [x for x in out if x["step"] != r["source"] or x["load_date"] < r["load_date"]]
+            elif step is None or r["step"] == step:
+                out.append(r)
+        return out
+
+    def roll_back(self, stamp: str, steps: Iterable[str]) -> None:
+        """From now on, entries of ``steps`` for load ``stamp`` and later ones don't count."""
+        self.append({"step": ROLLBACK, "source": s, "load_date": stamp} for s in steps)
 
     def latest(self, step: str) -> dict[str, Row]:
         """Newest entry per source for a step (greatest load stamp, then last written)."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions.casts import to_date_strict
-from dimforge.plans.gold import gold_reports
+from dimforge.plans.gold import REPORTS, gold_reports, in_report_order
 from dimforge.plans.manifest import Manifest
 from dimforge.plans.sales import SOURCE_ORDER, SalesInputs, stage_source
 from dimforge.plans.warehouse import STEP as WAREHOUSE_STEP
@@ -151,7 +151,7 @@ class SalesPipeline:
             tag = f"{stamp}-{uuid.uuid4().hex[:12]}"
             path = f"{self.root}/gold/{name}/{tag}"
             m = write_observed(df, path)
-            write_csv(self.spark.read.parquet(path), f"{self.root}/gold_csv/{name}/{tag}", single_file=True)
+            write_csv(in_report_order(name, self.spark.read.parquet(path)), f"{self.root}/gold_csv/{name}/{tag}", single_file=True)
             return {"step": GOLD, "source": name, "load_date": stamp, "record_count": m["rows"],
                     "db_table": name, "path": path}
 
@@ -170,11 +170,24 @@ class SalesPipeline:
         )
 
     def refresh(self) -> DataFrame:
-        """Process every announced load not yet in the warehouse, oldest first."""
-        done = self.warehouse.recorded_loads()
-        for stamp in self.inputs.loads():
-            if stamp in done:
-                continue
+        """Process every announced load not yet in the warehouse, oldest first.
+
+        A load that arrives late, or a source that follows later, is merged in its
+        turn: the loads after it are merged again.  Reports are published again
+        if a stopped run left them behind the warehouse.
+        """
+        announced: dict[str, list[str]] = {}
+        for source, stamps in self.inputs.announced().items():
+            for stamp in stamps:
+                announced.setdefault(stamp, []).append(source)
+        first = self.warehouse.rewind(announced)
+        if first is None:
+            written = [r["seq"] for r in self.manifest.rows(WAREHOUSE_STEP)]
+            published = self.manifest.latest(GOLD)
+            if written and (len(published) < len(REPORTS) or min(r["seq"] for r in published.values()) < max(written)):
+                self.publish_gold()
+            return self.gold_summary()
+        for stamp in sorted(s for s in announced if s >= first):
             self.ingest([stamp])
             self.stage(stamp)
             self.load_warehouse(stamp)

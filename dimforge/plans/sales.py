@@ -54,7 +54,7 @@ INVOICES = Source(
 )
 
 # The date key: the invoice date written as yyyyMMdd and read as an integer.
-DATE_KEY_SQL = "CAST(date_format(Fecha, 'yyyyMMdd') AS INT)"
+DATE_KEY_SQL = "year(Fecha) * 10000 + month(Fecha) * 100 + day(Fecha)"
 
 SALES_SPEC = WarehouseSpec(
     sources={s.name: s for s in (CUSTOMERS, PRODUCTS, INVOICES)},

@@ -16,13 +16,14 @@ import threading
 import uuid
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from functools import reduce
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimforge.functions.casts import resolve_type
 from dimforge.functions.dates import load_ts_literal
 from dimforge.operators.batch import REJECT_SCHEMA, Parent, prepare_batch
 from dimforge.operators.calendar import CALENDAR_COLUMNS, extend_calendar, year_span
@@ -34,6 +35,8 @@ from dimforge.sources.files import write_observed
 
 STEP = "warehouse"
 REJECTS_STEP = "rejects"
+# One entry per source and load whose rows are in every table they feed.
+MERGED_STEP = "merged"
 
 
 def _table_name(path: str) -> str:
@@ -133,6 +136,28 @@ class WarehouseLoader:
     def recorded_loads(self) -> set[str]:
         return self.manifest.recorded_loads(STEP)
 
+    def merged(self) -> set[tuple[str, str]]:
+        """(source, load stamp) of every load merged so far."""
+        return {(r["source"], r["load_date"]) for r in self.manifest.rows(MERGED_STEP)}
+
+    def rewind(self, loads: Mapping[str, Iterable[str]]) -> str | None:
+        """The oldest of ``loads`` (sources by stamp) that lacks a source; None if all are merged.
+
+        Snapshots have to be merged in order, so the warehouse goes back to how it
+        stood before that load; the loads from there on are to be merged again.
+        """
+        merged = self.merged()
+        missing = [stamp for stamp, sources in loads.items() if any((s, stamp) not in merged for s in sources)]
+        if not missing:
+            return None
+        first = min(missing)
+        if any(stamp >= first for stamp in self.recorded_loads()):
+            self.manifest.roll_back(first, (STEP, REJECTS_STEP, MERGED_STEP))
+        return first
+
+    def _merged_entries(self, stamp: str, staged: Mapping[str, DataFrame]) -> list[dict]:
+        return [{"step": MERGED_STEP, "source": s, "load_date": stamp} for s in staged if s in self.spec.sources]
+
     def summary(self) -> DataFrame:
         """Rows, live rows and deleted rows per published table, from the manifest."""
         live = F.coalesce(F.col("live_rows"), F.col("record_count"))
@@ -156,7 +181,7 @@ class WarehouseLoader:
         stop_after: int | None = None,
         reapply: bool = False,
     ) -> None:
-        """Apply loads oldest first, skipping those already recorded (unless ``reapply``).
+        """Apply loads oldest first, from the first that is not merged yet (or all, with ``reapply``).
 
         Without ``stop_after`` the loads are pipelined: a table's merge for a
         load waits only for its own previous version and its parents in the
@@ -164,8 +189,9 @@ class WarehouseLoader:
         is still running.  Loads are still recorded one at a time, in order,
         and only once every table of the load has passed its checks.
         """
-        done = self.recorded_loads()
-        todo = [(st, b) for st, b in sorted(loads, key=lambda x: x[0]) if reapply or st not in done]
+        ordered = sorted(loads, key=lambda x: x[0])
+        first = "" if reapply else self.rewind({st: [s for s in b if s in self.spec.sources] for st, b in ordered})
+        todo = [(st, b) for st, b in ordered if first is not None and st >= first]
         if stop_after is not None or len(todo) <= 1:
             for stamp, staged in todo:
                 self.apply_load(stamp, staged, stop_after=stop_after)
@@ -258,7 +284,7 @@ class WarehouseLoader:
                         if rej_path is not None:
                             entries.append({"step": REJECTS_STEP, "source": n, "load_date": stamp,
                                             "record_count": rej_rows, "db_table": None, "path": rej_path})
-                    self.manifest.append(entries)
+                    self.manifest.append([*entries, *self._merged_entries(*todo[recorded])])
                     recorded += 1
 
     def apply_load(
@@ -324,7 +350,8 @@ class WarehouseLoader:
                         )
             if stop_after is not None and written >= stop_after:
                 raise LoadStopped(f"stopped before recording load {stamp}")
-            self.manifest.append(entries)
+            # Some tables alone don't make a source's load complete.
+            self.manifest.append([*entries, *(self._merged_entries(stamp, staged) if only is None else ())])
         finally:
             for b in cached:
                 b.release()
@@ -390,14 +417,23 @@ class WarehouseLoader:
         m = write_observed(df, path)
         return Version(path, m["rows"], m["rows"], 0)
 
+    def _empty_parent(self, name: str) -> Parent:
+        if self.spec.calendar and name == self.spec.calendar.name:
+            return Parent(self.spark.createDataFrame([], "date_id int"), "date_id", 0)
+        parent = self.spec.entity(name)
+        kind = resolve_type(self.spec.sources[parent.source].types.get(parent.key.source, "string"))
+        fields = [T.StructField(parent.id_col, T.LongType()), T.StructField(parent.key.target, kind)]
+        return Parent(self.spark.createDataFrame([], T.StructType(fields)), parent.id_col, 0)
+
     def _merge_entity(self, entity: Entity, stamp, attempt, ts, staged, state):
         parents = {}
         for p in entity.parents():
             if p in self.external:
                 parents[p] = self.external[p](stamp)
                 continue
-            if p not in state:
-                raise LoadCheckError(f"{entity.name}: parent {p} has not been loaded")
+            if p not in state:  # nothing to refer to yet: a required reference rejects its row
+                parents[p] = self._empty_parent(p)
+                continue
             pid = "date_id" if self.spec.calendar and p == self.spec.calendar.name else self.spec.entity(p).id_col
             parents[p] = Parent(self.open(p, state[p]), pid, state[p].rows)
         batch = prepare_batch(entity, staged[entity.source], parents, stamp, self.broadcast_rows)
@@ -450,23 +486,31 @@ class WarehouseLoader:
         metrics = {
             "live_rows": F.count_if(F.col("deleted_at").isNull()),
             "max_id": F.max(entity.id_col),
+            "min_id": F.min(entity.id_col),
+            "id_sum": F.sum(F.col(entity.id_col).cast("decimal(38,0)")),
+            "id_squares": F.sum(F.col(entity.id_col).cast("decimal(19,0)") * F.col(entity.id_col).cast("decimal(19,0)")),
             "null_required": F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])),
         }
         path = self._path("tables", entity.name, stamp, attempt)
         rej_path = self._path("rejects", entity.name, stamp, attempt)
+        # Facts lie in order of their date, for reports over one year.
+        dated = [e.target for e in entity.expressions if self.spec.calendar and e.parent == self.spec.calendar.name]
         # The table version and the rejects are independent outputs of one batch.
         with ThreadPoolExecutor(max_workers=2) as pool:
             rejected = pool.submit(write_observed, batch.rejects, rej_path)
             if buckets:
-                m = write_observed(merged, path, metrics, bucket_by=(buckets, key), table=_table_name(path))
+                m = write_observed(merged, path, metrics, bucket_by=(buckets, key), table=_table_name(path),
+                                   sort_by=dated[0] if dated else None)
             else:
                 m = write_observed(merged, path, metrics)
             r = rejected.result()
         if m["null_required"]:
             raise LoadCheckError(f"{entity.name}: {m['null_required']} rows with NULL in required columns")
         # Key check: ids are handed out densely and rows are never removed, so
-        # the row count equals the highest id exactly when every id is unique.
-        if m["rows"] and m["rows"] != m["max_id"]:
-            raise LoadCheckError(f"{entity.name}: {m['rows']} rows but highest id {m['max_id']}")
+        # n rows hold exactly 1 to n.  Their number, sum and sum of squares show
+        # a repeat or a gap without another pass over the table.
+        n = m["rows"]
+        if n and (m["min_id"], m["max_id"], int(m["id_sum"]), int(m["id_squares"])) != (1, n, n * (n + 1) // 2, n * (n + 1) * (2 * n + 1) // 6):
+            raise LoadCheckError(f"{entity.name}: the ids of {n} rows are not 1 to {n}")
         v = Version(path, m["rows"], m["live_rows"], max(m["max_id"] or 0, max_id), buckets)
         return v, rej_path, r["rows"], batch

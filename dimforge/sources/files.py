@@ -46,6 +46,7 @@ def write_observed(
     options: Mapping[str, str] | None = None,
     bucket_by: tuple[int, str] | None = None,
     table: str | None = None,
+    sort_by: str | None = None,
 ) -> dict:
     """Write ``df`` and return row count and extra metrics gathered during the write.
 
@@ -53,7 +54,8 @@ def write_observed(
     never needs a second pass over the data.  With ``bucket_by`` = (n, key)
     the files are hash-bucketed by ``key`` and registered as the external
     table ``table`` at ``path``, so later joins on ``key`` skip the shuffle
-    of this side.
+    of this side.  ``sort_by`` orders the rows of each bucket, so that a filter
+    on that column skips parts of every file.
     """
     obs = Observation()
     exprs = [F.count(F.lit(1)).alias("rows")]
@@ -64,7 +66,9 @@ def write_observed(
     for k, v in (options or {}).items():
         w = w.option(k, v)
     if bucket_by is not None:
-        w.format(fmt).bucketBy(bucket_by[0], bucket_by[1]).option("path", path).saveAsTable(table)
+        w = w.format(fmt).bucketBy(bucket_by[0], bucket_by[1])
+        w = w.sortBy(sort_by) if sort_by else w
+        w.option("path", path).saveAsTable(table)
     else:
         w.format(fmt).save(path)
     return dict(obs.get)

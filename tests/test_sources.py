@@ -70,18 +70,23 @@ def test_sql_file_with_parameters_and_accents(spark, tmp_path):
 def test_named_source_resolution_order(spark, tmp_root):
     from dimforge.jobs.connectors import named_source
     from dimforge.plans.manifest import Manifest
+    from dimforge.plans.sales import SALES_SPEC
+    from dimforge.plans.warehouse import WarehouseLoader
 
     manifest = Manifest(spark, f"{tmp_root}/_manifest")
     spark.createDataFrame([(1,)], "x int").write.parquet(f"{tmp_root}/stg_v1")
     spark.createDataFrame([(2,)], "x int").write.parquet(f"{tmp_root}/tables/things_stg")
     manifest.append([{"step": "staging", "source": "things", "load_date": "20240101000000", "record_count": 1,
                       "db_table": "things_stg", "path": f"{tmp_root}/stg_v1"}])
-    assert named_source(spark, "things_stg", manifest, f"{tmp_root}/tables").first().x == 1
-    assert named_source(spark, "things_stg", None, f"{tmp_root}/tables").first().x == 2
+    loader = WarehouseLoader(spark, SALES_SPEC, tmp_root)
+    loader.manifest.append([{"step": "warehouse", "source": "things_stg", "load_date": "20240101000000", "record_count": 1,
+                             "live_rows": 1, "path": f"{tmp_root}/tables/things_stg"}])
+    assert named_source(spark, "things_stg", manifest, loader).first().x == 1
+    assert named_source(spark, "things_stg", None, loader).first().x == 2
     spark.createDataFrame([(3,)], "x int").createOrReplaceTempView("things_stg")
     try:
-        assert named_source(spark, "things_stg", manifest, f"{tmp_root}/tables").first().x == 3
+        assert named_source(spark, "things_stg", manifest, loader).first().x == 3
     finally:
         spark.catalog.dropTempView("things_stg")
     with pytest.raises(LookupError):
-        named_source(spark, "nothing_stg", manifest, f"{tmp_root}/tables")
+        named_source(spark, "nothing_stg", manifest, loader)
