@@ -66,6 +66,6 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     out = remove_repeated_bytes(docs)
     kept, removed = fresh(docs.columns, "kept", "n_removed")
-    text = F.when(F.col(removed) == 0, F.col("text")).otherwise(F.try_validate_utf8(F.regexp_replace(F.decode(kept, "UTF-8"), "�", "")))
+    text = F.when(F.col(removed) == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("\ufffd"), F.lit("")))
     chars = F.when(F.col(removed) == 0, F.col("n_chars")).otherwise(F.length("text"))
     return out.withColumn("text", text).withColumn("n_chars", chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)

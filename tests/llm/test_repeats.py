@@ -87,3 +87,6 @@ def test_cut_text_stays_valid(spark, documents):
     got = {r.doc_id: r for r in without_repeated_bytes(docs).collect()}
     assert got[2].text == "abcd" and got[2].n_chars == 4
     assert got[3].text == "clean" and got[1].text == "x" + shared
+    # The two accented letters differ in their first byte only; what is left of the second one goes too.
+    docs = documents([(1, "ĩ" + "z" * 60), (2, "a é" + "z" * 60 + "b")])
+    assert [r.text for r in without_repeated_bytes(docs).orderBy("doc_id").collect()] == ["ĩ" + "z" * 60, "a b"]
