@@ -15,7 +15,7 @@ from dimforge.llm.terms import TermModel, distinct_terms, logistic, telling_term
 from dimforge.llm.words import lowered, numbers_of, term_bounds
 
 # Labelled texts that the model learns from, at most, and the longest of them in bytes.
-SAMPLE_TEXTS, SAMPLE_BYTES = 12_000, 16_384
+SAMPLE_TEXTS, SAMPLE_BYTES = 8_000, 16_384
 # Lexicons of insults, by what they attack.
 LEXICONS = {
     "mind": "idiot idiots moron morons stupid dumb imbecile fool",
