@@ -142,7 +142,7 @@ def near_duplicates(docs: DataFrame, least: float = LIKE, key: str = "doc_id", t
     Documents with equal shingles are compared once.  In each band that
     documents share, all are compared with one of them; those that stay apart
     from it meet again where they also share a second band, then a third, until
-    none is left.  All pairs of a band are never formed: a group needs as many
+    links connect all that are left.  All pairs of a band are never formed: a group needs as many
     comparisons as it has members.
 
     A text without words is in a class of its own.  Equal keys are one
@@ -151,31 +151,39 @@ def near_duplicates(docs: DataFrame, least: float = LIKE, key: str = "doc_id", t
     keyed = docs.select(F.coalesce(F.col(key), F.lit(NO_ID)).cast("long").alias("doc"), F.col(text).alias("text"))
     prints = stored(keyed.mapInArrow(_bands, "doc long, print binary, bands array<long>"), "signatures")
     texts = stored(prints.filter("print IS NOT NULL").groupBy("print").agg(F.min("doc").alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "texts")
-    members = texts.select(F.col("first").alias("doc"), F.posexplode("bands").alias("band", "value")).select("doc", "band", F.xxhash64("band", "value").alias("meet"))
-    edges = classes = None
+    members = texts.select(F.col("first").alias("doc"), F.col("first").alias("class"), F.posexplode("bands").alias("band", "value"))
+    members = members.select("doc", "class", "band", F.xxhash64("band", "value").alias("meet"))
+    edges, shared, classes = None, None, texts.select(F.col("first").alias("doc"), F.col("first").alias("class")).limit(0)
+    several = (F.min("class") < F.max("class")).alias("several")
     while True:
         # Each place where documents meet has its own leader, drawn by a hash, so that no document leads everywhere.
-        leaders = members.groupBy("meet").agg(F.min(F.struct(F.xxhash64("doc", "meet").alias("draw"), "doc"))["doc"].alias("leader"), F.count("*").alias("size")).filter("size > 1")
-        met = stored(members.join(leaders.select("meet", "leader"), "meet").filter("doc <> leader"), "met")
-        pairs = met.select("doc", "leader").distinct()
-        if edges is not None:
-            pairs = pairs.join(edges, ["doc", "leader"], "left_anti")
+        drawn = F.min(F.struct(F.xxhash64("doc", "meet").alias("draw"), F.col("doc").alias("leader"), F.col("class").alias("of"))).alias("drawn")
+        leaders = members.groupBy("meet").agg(drawn, several).filter("several").select("meet", "drawn.leader", "drawn.of")
+        met = stored(members.join(leaders, "meet").filter("class <> of").select("doc", "leader", "band", "meet"), "met")
+        pairs = stored(met.select("doc", "leader").distinct(), "pairs")
+        if pairs.isEmpty():
+            break
+        if shared is None:
+            # Only bands that a document shares at all can bring it together with others again.
+            places = met.select("doc", "band", "meet").unionAll(met.select("leader", "band", "meet")).distinct()
+            shared = stored(places.toDF("doc", "next", "value"), "shared")
         needed = pairs.select("doc").unionAll(pairs.select("leader")).distinct()
         sets = stored(keyed.join(needed, "doc", "left_semi").mapInArrow(_elements, "doc long, elements binary").dropDuplicates(["doc"]), "elements")
         side = lambda name, column: sets.select(F.col("doc").alias(name), F.col("elements").alias(column))
         judged = stored(pairs.join(side("doc", "one"), "doc").join(side("leader", "two"), "leader").mapInArrow(_alike(least), "doc long, leader long, alike boolean"), "judged")
         found = judged.filter("alike").select("doc", "leader")
-        edges = found if edges is None else edges.unionAll(found)
-        classes = linked(edges)
-        # Documents that other links connect anyway need no more comparing.
+        if not found.isEmpty():
+            edges = found if edges is None else edges.unionAll(found)
+            classes = linked(edges)
+        # Documents that links connect by now need no more comparing, nor does a place where one class is left.
         of = lambda name: classes.select(F.col("doc").alias(name), F.col("class").alias(f"{name}_class"))
-        apart = judged.filter("NOT alike").join(of("doc"), "doc", "left").join(of("leader"), "leader", "left")
-        apart = apart.filter(F.coalesce("doc_class", "doc") != F.coalesce("leader_class", "leader")).select("doc", "leader")
-        unlike = stored(met.join(apart, ["doc", "leader"], "left_semi").select("doc", "band", "meet"), "unlike")
-        if unlike.isEmpty():
-            break
-        again = unlike.join(texts.select(F.col("first").alias("doc"), "bands"), "doc")
-        members = again.select("doc", "band", "meet", F.posexplode("bands").alias("next", "value")).filter("next > band").select("doc", F.col("next").alias("band"), F.xxhash64("meet", "next", "value").alias("meet"))
+        apart = judged.filter("NOT alike").join(of("doc"), "doc", "left").join(of("leader"), "leader", "left").withColumn("class", F.coalesce("doc_class", "doc"))
+        apart = apart.filter(F.col("class") != F.coalesce("leader_class", "leader")).select("doc", "leader", "class")
+        unlike = stored(met.join(apart, ["doc", "leader"]).select("doc", "class", "band", "meet"), "unlike")
+        mixed = unlike.groupBy("meet").agg(several).filter("several").select("meet")
+        left = unlike.join(mixed, "meet", "left_semi")
+        again = left.join(shared.withColumnRenamed("doc", "same"), F.expr("doc = same AND next > band"))
+        members = again.select("doc", "class", F.col("next").alias("band"), F.xxhash64("meet", "next", "value").alias("meet"))
     named = texts.join(classes.withColumnRenamed("doc", "first"), "first", "left").select("print", "copies", F.coalesce("class", "first").alias("class"))
     joined = prints.select("doc", "print").join(named, "print", "left")
     return joined.select(F.col("doc").alias("doc_id"), F.coalesce("class", "doc").alias("class_id"), F.coalesce("copies", F.lit(1)).cast("long").alias("copies"))
