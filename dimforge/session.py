@@ -20,7 +20,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     current = sc.getCheckpointDir()
     if not root and not current:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
         # A single-process session has no cluster to share with; its own
         # temporary folder is the shared folder.
