@@ -808,3 +808,26 @@ CUSTOMER_LIFETIMES_SQL = (
 FROM fact_invoices f JOIN dim_date d ON d.date_id = f.id_date JOIN dim_customer c ON c.id_customer = f.id_customer
 GROUP BY 1, 2, 3"""
 )
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH bought AS (
+  SELECT id_customer, date_trunc('month', strptime(CAST(id_date AS VARCHAR), '%Y%m%d'))::DATE AS m, total_amount
+  FROM ({FACT_INVOICES_SQL}) WHERE quantity > 0),
+first AS (SELECT id_customer, min(m) AS c FROM bought GROUP BY 1),
+sizes AS (SELECT c, count(*) AS n FROM first GROUP BY 1)
+SELECT c AS cohort_month, CAST(date_diff('month', c, m) AS INT) AS months_since, any_value(n) AS cohort_size,
+       count(DISTINCT id_customer) AS customers, CAST(sum(total_amount) AS DECIMAL(24,2)) AS spend
+FROM bought JOIN first USING (id_customer) JOIN sizes USING (c) GROUP BY c, m
+"""
+
+ORDERS_WITH_ANCESTORS_SQL = """
+WITH segments AS (SELECT s, row_number() OVER (ORDER BY s) AS id FROM (SELECT DISTINCT c_mktsegment AS s FROM customer WHERE c_mktsegment IS NOT NULL)),
+regions AS (SELECT r_regionkey AS k, row_number() OVER (ORDER BY r_regionkey) AS id FROM region),
+nations AS (SELECT n_nationkey AS k, row_number() OVER (ORDER BY n_nationkey) AS id, r.id AS id_region FROM nation LEFT JOIN regions r ON n_regionkey = r.k),
+customers AS (
+  SELECT c_custkey AS k, row_number() OVER (ORDER BY c_custkey) AS id, s.id AS id_segment, n.id AS id_nation, n.id_region
+  FROM customer LEFT JOIN segments s ON c_mktsegment = s.s LEFT JOIN nations n ON c_nationkey = n.k)
+SELECT row_number() OVER (ORDER BY o_orderkey) AS id_fact, o_orderkey AS order_code, c.id AS id_customer, id_segment, id_nation, id_region,
+       CAST(strftime(o_orderdate, '%Y%m%d') AS INT) AS id_date, o_totalprice AS total_amount
+FROM orders JOIN customers c ON o_custkey = c.k WHERE o_orderdate IS NOT NULL
+"""

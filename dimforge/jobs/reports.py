@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimforge.functions.casts import to_decimal, to_long
 from dimforge.jobs.context import buckets, inputs, tables, warehouse, workspace
 from dimforge.operators import analytics as A
+from dimforge.operators.history import restated_months
+from dimforge.operators.spelling import standard_spellings
 from dimforge.plans.gold import REPORTS, gold_reports, in_report_order
 from dimforge.plans.manifest import Manifest
 from dimforge.plans.pipeline import GOLD, SalesPipeline
@@ -64,6 +67,58 @@ def customer_lifetime(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.customer_lifetime(t["fact_invoices"], t["dim_date"], t["dim_customer"])
 
 
+def customer_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many customers won in each month buy again later, and what they spend."""
+    t = tables(spark, sf_dir)
+    return A.customer_retention(t["fact_invoices"], t["dim_date"])
+
+
+def category_margin(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly margin per product category, from the unit costs delivered with the product loads."""
+    t, inp = tables(spark, sf_dir), inputs(spark, sf_dir)
+    announced = F.col("load_date").isin(inp.announced().get("products", []))
+    costs = inp.table("product_cost_snapshots").where(announced).select(
+        "load_date", to_long("ID").alias("product_code"), to_decimal("Costo", 14, 2).alias("unit_cost"))
+    return A.category_margin(t["fact_invoices"], t["dim_date"], t["dim_product"], t["dim_product_category"], A.newest_unit_costs(costs))
+
+
+def standardize_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The standard spelling of each city, segment and category, and how often each spelling is used."""
+    t = tables(spark, sf_dir)
+    members = None
+    for name, key, text, user in (
+        ("dim_location", "id_location", "city", "dim_customer"),
+        ("dim_segment", "id_segment", "segment_name", "dim_customer"),
+        ("dim_product_category", "id_category", "category_name", "dim_product"),
+    ):
+        uses = t[user].groupBy(key).agg(F.count("*").alias("uses"))
+        part = t[name].select(key, F.col(text).alias("value")).join(uses, key, "left").select(
+            F.lit(name).alias("table_name"), "value", F.coalesce("uses", F.lit(0)).cast("long").alias("uses"))
+        members = part if members is None else members.unionAll(part)
+    return standard_spellings(members)
+
+
+def sales_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each invoice load changed the sales of months that had ended before it.
+
+    The fact table as it stood after each load is still there: the manifest
+    names one version per load.
+    """
+    wl = warehouse(spark, sf_dir)
+    columns = ["invoice_id", "id_date", "total_amount", "deleted_at"]
+    states = [(stamp, fact.select(*columns)) for stamp, fact in wl.history("fact_invoices")]
+    out = None
+    for (earlier, before), (stamp, after) in zip(states, states[1:]):
+        ended = F.col("month_key") < int(earlier[:6])
+        part = restated_months(before, after).where(ended).withColumn("load_date", F.lit(stamp))
+        out = part if out is None else out.unionAll(part)
+    if out is None:
+        nothing = spark.createDataFrame([], "invoice_id long, id_date int, total_amount decimal(14,2), deleted_at timestamp")
+        out = restated_months(nothing, nothing).withColumn("load_date", F.lit(""))
+    return out.select("load_date", F.floor(F.col("month_key") / 100).cast("smallint").alias("year"), (F.col("month_key") % 100).cast("tinyint").alias("month"),
+                      "old_sales", "new_sales", "added_sales", "removed_sales", "corrected_sales")
+
+
 def star_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     f, d, _, p, _ = _t(spark, sf_dir)
     return A.star_join(f, d, p)
@@ -120,11 +175,16 @@ def sales_by_region_sql() -> str:
 
 def sql_file_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the stored region-report statement over the warehouse tables as views."""
-    for name, df in tables(spark, sf_dir).items():
+    found = tables(spark, sf_dir)
+    for name, df in found.items():
         df.createOrReplaceTempView(name)
     path = resources.files("dimforge.plans").joinpath("sql/sales_by_region.sql")
     with resources.as_file(path) as p:
-        return run_sql_file(spark, p, {"year": REGION_YEAR})
+        report = run_sql_file(spark, p, {"year": REGION_YEAR})
+    # The report is resolved by now; later lookups by name must not find these views.
+    for name in found:
+        spark.catalog.dropTempView(name)
+    return report
 
 
 def gold_publish(spark: SparkSession, sf_dir: str) -> DataFrame:

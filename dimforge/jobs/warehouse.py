@@ -7,15 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.functions.dates import load_ts_literal
+from dimforge.functions.dates import load_ts_column, load_ts_literal
 from dimforge.jobs.context import build_warehouse, inputs, tables, warehouse, workspace
 from dimforge.jobs.context import loader as new_loader
 from dimforge.operators.analytics import preview, year_filter
 from dimforge.operators.batch import Parent, prepare_batch
 from dimforge.operators.calendar import CALENDAR_COLUMNS, calendar, extend_calendar, year_span
 from dimforge.operators.checks import check_not_null as find_nulls
+from dimforge.operators.history import dimension_versions
 from dimforge.operators.keys import check_unique_key, lookup_key
 from dimforge.operators.merge import merge_snapshot
+from dimforge.plans.orders import ORDERS_SPEC
 from dimforge.plans.sales import DATE_KEY_SQL, SALES_SPEC
 from dimforge.plans.warehouse import LoadStopped, WarehouseLoader
 from dimforge.sources.files import write_observed
@@ -23,6 +25,9 @@ from dimforge.sources.files import write_observed
 # A span without days, for feeds without a valid date.
 NO_DAYS = (date(2000, 1, 2), date(2000, 1, 1))
 
+# The order tables come without a load stamp; their one load has this one.
+FIRST_ORDER_LOAD = "20000101000000"
+
 AUDIT = ["created_at", "updated_at", "deleted_at"]
 
 
@@ -165,6 +170,67 @@ def warehouse_rerun_same_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wl.table("fact_invoices")
 
 
+def warehouse_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact table after the loads between the oldest and the newest came last, source by source.
+
+    Each arrival takes the warehouse back to its load and merges the later ones
+    again, so the tables end as if everything had come in order.
+    """
+    inp = inputs(spark, sf_dir)
+    root = workspace(spark, "backfill")
+    loads = dict(inp.staged_loads(silver=f"{root}/silver"))
+    stamps, wl = sorted(loads), new_loader(spark, root, sf_dir)
+    arrived = {s: loads[s] for s in (*stamps[:1], *stamps[1:][-1:])}
+    wl.replay(list(arrived.items()))
+    for stamp in stamps[1:-1]:
+        for source in ("invoices", "products", "customers"):
+            if source in loads[stamp]:
+                brought = {source, SALES_SPEC.calendar.name} if source == SALES_SPEC.calendar.source else {source}
+                arrived[stamp] = arrived.get(stamp, {}) | {n: df for n, df in loads[stamp].items() if n in brought}
+                wl.replay(list(arrived.items()))
+    return wl.table("fact_invoices")
+
+
+def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of each customer's name, city and segment, with its validity.
+
+    Follows the customer table's rules: a code with two different rows in a load,
+    or with a name too long, keeps its version; a city or segment too long for its
+    own table is NULL.  The table is returned only if no code has two open versions.
+    """
+    inp = inputs(spark, sf_dir)
+    stamps = inp.announced().get("customers", [])
+    limit = {a.source: a.max_length for e in SALES_SPEC.entities if e.source == "customers" for a in (e.key, *e.attributes)}
+    member = lambda c: F.when(F.length(c) <= limit[c], F.col(c))
+    staged = inp.staged_all("customers").where(F.col("load_date").isin(stamps) & F.col("ID").isNotNull())
+    rows = staged.groupBy("load_date", "ID", "Nombre", "Ubicacion", "Segmento").count()
+    per_code = rows.groupBy("load_date", F.col("ID").alias("customer_code")).agg(
+        F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("Nombre", "Ubicacion", "Segmento")])
+    fits = F.coalesce(F.length("Nombre") <= limit["Nombre"], F.lit(True))
+    judged = per_code.select("load_date", "customer_code", ((F.col("n") == 1) & fits).alias("accepted"), F.col("Nombre").alias("customer_name"),
+                             member("Ubicacion").alias("city"), member("Segmento").alias("segment_name"))
+    found = dimension_versions(judged, "customer_code", ["customer_name", "city", "segment_name"], stamps or [""])
+    path = f"{workspace(spark, 'customer-history')}/versions"
+    write_observed(found.select("customer_code", "version", "customer_name", "city", "segment_name",
+                                load_ts_column("opened").alias("valid_from"), load_ts_column("closed").alias("valid_to")), path)
+    versions = spark.read.parquet(path)
+    if not check_unique_key(versions.where("valid_to IS NULL"), "customer_code").isEmpty():
+        raise ValueError("a customer has two open versions")
+    return versions
+
+
+def second_business_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders with the ids of their customer, segment, nation and region, from a warehouse of their own."""
+    root = workspace(spark, "orders")
+    wl = WarehouseLoader(spark, ORDERS_SPEC, root)
+    staged = {name: spark.read.parquet(f"{sf_dir}/{name}.parquet").select(*source.columns) for name, source in ORDERS_SPEC.sources.items()}
+    wl.apply_load(FIRST_ORDER_LOAD, staged)
+    customers = wl.table("customers").select("id_customer", "id_segment", "id_nation")
+    nations = wl.table("nations").select("id_nation", "id_region")
+    placed = wl.table("order_facts").join(customers, "id_customer").join(nations, "id_nation", "left")
+    return placed.select("id_fact", "order_code", "id_customer", "id_segment", "id_nation", "id_region", "id_date", "total_amount")
+
+
 def partial_batch_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Invoice replay where every batch is partial: absent invoices are never deleted."""
     return build_warehouse(spark, sf_dir, delete_missing=False, label="partial").table("fact_invoices")

@@ -253,3 +253,62 @@ def report_sort(report: DataFrame) -> DataFrame:
 def preview(df: DataFrame, order_col: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows by a key, for a preview."""
     return df.orderBy(order_col).limit(n)
+
+
+def customer_retention(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Buyers and spend per month of first purchase and months since then.
+
+    Only positive quantities are purchases.  Facts are summed per customer and
+    month first, so the window over a customer holds one row per month.
+    """
+    bought = with_calendar(fact.where(F.col("quantity") > 0).select("id_date", "id_customer", "total_amount"), dim_date, "full_date")
+    monthly = bought.groupBy("id_customer", F.trunc("full_date", "month").alias("month")).agg(F.sum("total_amount").alias("spend"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    cohorts = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("id_customer")))
+    cells = cohorts.groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("customers"), F.sum("spend").cast(AMOUNT).alias("spend"))
+    sizes = cells.where("months_since = 0").select("cohort_month", F.col("customers").alias("cohort_size"))
+    return cells.join(sizes, "cohort_month").select("cohort_month", "months_since", "cohort_size", "customers", "spend")
+
+
+def newest_unit_costs(costs: DataFrame) -> DataFrame:
+    """(product_code, unit_cost) from ``costs`` (load_date, product_code, unit_cost).
+
+    The newest load that gives a code one cost decides; loads that contradict
+    themselves about a code are passed over for it.
+    """
+    known = costs.where(F.col("product_code").isNotNull() & F.col("unit_cost").isNotNull())
+    per_load = known.groupBy("product_code", "load_date").agg(F.min("unit_cost").alias("unit_cost"), F.max("unit_cost").alias("most"))
+    return per_load.where("unit_cost = most").groupBy("product_code").agg(F.max_by("unit_cost", "load_date").alias("unit_cost"))
+
+
+def category_margin(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_category: DataFrame, unit_costs: DataFrame) -> DataFrame:
+    """Monthly units, spend, cost and margin per category.
+
+    A product has one unit cost, so facts are summed per product and month
+    before they meet costs and categories.  Facts without a quantity, an amount
+    or a unit cost are left out of cost and margin, and counted.
+    """
+    whole = F.col("quantity").isNotNull() & F.col("total_amount").isNotNull()
+    monthly = (
+        with_calendar(fact.select("id_date", "id_product", "quantity", "total_amount"), dim_date, "year", "month")
+        .groupBy("year", "month", "id_product")
+        .agg(
+            F.sum("quantity").alias("units"),
+            F.sum("total_amount").alias("spend"),
+            F.count("*").alias("n"),
+            F.count_if(whole).alias("n_whole"),
+            F.sum(F.when(whole, F.col("quantity"))).alias("whole_units"),
+            F.sum(F.when(whole, F.col("total_amount"))).alias("whole_spend"),
+        )
+    )
+    products = dim_product.select("id_product", "id_category", "product_code").join(unit_costs, "product_code", "left")
+    priced = monthly.join(products, "id_product").join(dim_category.select("id_category", "category_name"), "id_category")
+    cost = F.col("whole_units").cast("decimal(20,0)") * F.col("unit_cost")
+    total = T.DecimalType(38, 2)
+    return priced.groupBy("year", "month", "category_name").agg(
+        F.sum("units").alias("units"),
+        F.sum("spend").cast(AMOUNT).alias("spend"),
+        F.sum(cost).cast(total).alias("cost"),
+        F.sum(F.col("whole_spend") - cost).cast(total).alias("margin"),
+        F.sum(F.when(F.col("unit_cost").isNull(), F.col("n")).otherwise(F.col("n") - F.col("n_whole"))).alias("uncosted_rows"),
+    )

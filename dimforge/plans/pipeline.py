@@ -22,6 +22,7 @@ from dimforge.plans.sales import SOURCE_ORDER, SalesInputs, stage_source
 from dimforge.plans.warehouse import STEP as WAREHOUSE_STEP
 from dimforge.plans.warehouse import WarehouseLoader
 from dimforge.sources.files import write_csv, write_observed
+from dimforge.sources.jdbc import jdbc_overwrite
 from dimforge.sources.snapshots import land_loads, read_snapshots, snapshot_path
 
 log = logging.getLogger(__name__)
@@ -33,8 +34,10 @@ GOLD = "gold"
 
 class SalesPipeline:
     def __init__(self, inputs: SalesInputs, root: str, *, delete_missing: bool = True,
-                 buckets: int | dict[str, int] | None = None):
+                 buckets: int | dict[str, int] | None = None, database: str | None = None):
         self.inputs = inputs
+        # JDBC address of a database that gets a copy of each staging table.
+        self.database = database
         self.spark = inputs.spark
         self.root = root.rstrip("/")
         self.manifest = Manifest(self.spark, f"{self.root}/_manifest")
@@ -111,6 +114,8 @@ class SalesPipeline:
             staged = stage_source(rows, source)
             path = f"{self.root}/silver/{source.staging_table}/{s}-{uuid.uuid4().hex[:12]}"
             m = write_observed(staged, path)
+            if self.database is not None:
+                jdbc_overwrite(self.spark.read.parquet(path), self.database, source.staging_table)
             return {"step": STAGING, "source": src, "load_date": s, "record_count": m["rows"],
                     "db_table": source.staging_table, "path": path}
 

@@ -127,6 +127,11 @@ class WarehouseLoader:
     def tables(self) -> dict[str, DataFrame]:
         return {n: self.open(n, v) for n, v in self.versions().items()}
 
+    def history(self, name: str) -> list[tuple[str, DataFrame]]:
+        """The table as it stood after each load, oldest first: (load stamp, rows)."""
+        last = {r["load_date"]: r["path"] for r in self.manifest.rows(STEP) if r["source"] == name}
+        return [(stamp, self.spark.read.parquet(path)) for stamp, path in sorted(last.items())]
+
     def rejects(self) -> DataFrame:
         paths = [r["path"] for r in self.manifest.rows(REJECTS_STEP)]
         if not paths:

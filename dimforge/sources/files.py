@@ -96,9 +96,11 @@ CSV_READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False,
-              partition_by: list[str] | None = None) -> dict:
+              partition_by: list[str] | None = None, quote_empty: bool = False) -> dict:
     """Write UTF-8 CSV with a header; NULL and empty text both become an empty field.
 
+    With ``quote_empty``, empty text is written as two quotes and so stays apart from NULL.
+
     Fields holding commas, quotes or line breaks are quoted.  ``single_file``
     is meant for bounded outputs such as reports, so they carry one header.
     Returns the observed row count.
@@ -107,15 +109,23 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
         df = df.coalesce(1)
     obs = Observation()
     w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).options(**CSV_WRITE_OPTIONS)
+    if quote_empty:
+        w = w.option("emptyValue", '""')
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
     return dict(obs.get)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header, every column as text; an empty field reads as NULL."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, quoted_empty: bool = False) -> DataFrame:
+    """Read CSV with a header, every column as text; an empty field reads as NULL.
+
+    With ``quoted_empty``, two quotes read as empty text.
+    """
     reader = spark.read.options(**CSV_READ_OPTIONS)
+    if quoted_empty:
+        # Only a field without quotes takes the null value, which no text equals.
+        reader = reader.option("nullValue", "\x00").option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -5,16 +5,17 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import decimal
+import os
 
 import duckdb
 
-TABLES = ("customer_snapshots", "product_snapshots", "invoice_snapshots", "load_controls")
+TABLES = ("customer_snapshots", "product_snapshots", "invoice_snapshots", "load_controls", "region", "nation", "customer", "orders")
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in filter(lambda t: os.path.exists(f"{sf_dir}/{t}.parquet"), TABLES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
     return con
 

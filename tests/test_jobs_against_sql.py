@@ -44,6 +44,9 @@ CASES = {
     "price_change_log": (LD.price_change_log, S.PRICE_CHANGES_SQL),
     "segment_city_sales": (RP.segment_city_sales, S.SEGMENT_CITY_MONTHLY_SPEND_SQL),
     "customer_lifetime": (RP.customer_lifetime, S.CUSTOMER_LIFETIMES_SQL),
+    "customer_retention": (RP.customer_retention, S.CUSTOMER_RETENTION_SQL),
+    "second_business_load": (WH.second_business_load, S.ORDERS_WITH_ANCESTORS_SQL),
+    "warehouse_backfill": (WH.warehouse_backfill, S.FACT_INVOICES_SQL),
     "reject_trend": (WH.reject_trend, S.REJECT_SHARES_SQL),
 }
 
