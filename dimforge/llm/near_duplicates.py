@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.blocks import NO_ID, byte_rows, fresh, packed
+from dimforge.llm.blocks import NO_ID, byte_rows, fresh, packed, unpacked
 from dimforge.llm.storage import stored
 from dimforge.llm.windows import mix, window_hashes
 from dimforge.llm.words import lowered, numbers_of, word_bounds
@@ -19,6 +19,8 @@ SHINGLE, LIKE = 5, 0.8
 BANDS, ROWS = 24, 6
 # Ranks are cut into levels that double; below the first one lies 2 ** FIRST.
 FIRST = -16
+# Elements of the texts that are compared in one piece.
+PART_ELEMENTS = 1 << 15
 
 
 def numbered_shingles(body: np.ndarray, size: int = SHINGLE) -> np.ndarray:
@@ -78,12 +80,13 @@ def signature(elements: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     return out
 
 
-def _bands(batches):
+def _signed(batches):
     for batch in batches:
-        prints, bands = [], []
+        prints, bands, sets = [], [], []
         for body in byte_rows(batch["text"]):
             elements = numbered_shingles(body)
             prints.append(packed(np.array([len(elements), *(np.bitwise_xor.reduce(mix(elements + np.uint64(k))) for k in (1, 2))], np.uint64)) if len(elements) else None)
+            sets.append(packed(np.unique((elements >> np.uint64(32)).astype(np.uint32))))
             if len(elements):
                 rows = signature(elements).reshape(BANDS, ROWS)
                 total = np.arange(BANDS, dtype=np.uint64)
@@ -92,28 +95,56 @@ def _bands(batches):
                 bands.append(total.view(np.int64))
             else:
                 bands.append(np.zeros(0, np.int64))
-        yield pa.record_batch([batch["doc"], pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["doc", "print", "bands"])
+        columns = [batch["doc"], batch["body"], pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sets, pa.binary())]
+        yield pa.record_batch(columns, ["doc", "body", "print", "bands", "elements"])
 
 
-def _elements(batches):
-    for batch in batches:
-        sets = [packed(np.unique((numbered_shingles(b) >> np.uint64(32)).astype(np.uint32))) for b in byte_rows(batch["text"])]
-        yield pa.record_batch([batch["doc"], pa.array(sets, pa.binary())], ["doc", "elements"])
-
-
-def _alike(least: float):
-    def run(batches):
-        for batch in batches:
-            kept = []
-            for one, two in zip(batch["one"], batch["two"]):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint32) for x in (one, two))
-                both = 0
-                if min(len(a), len(b)) >= least * max(len(a), len(b)):
-                    both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-                kept.append(both >= least * (len(a) + len(b) - both))
-            yield pa.record_batch([batch["doc"], batch["leader"], pa.array(kept, pa.bool_())], ["doc", "leader", "alike"])
+def links(sets: list[np.ndarray], classes: np.ndarray, sides: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of ``sets`` of likeness ``least`` or more that connect all ``classes`` which such pairs connect.
 
-    return run
+    Sets of one side are not compared with each other.  A class that grows is
+    followed to its end before the next one begins: each of its sets is compared
+    with all sets outside, so what is left out has nothing alike in it.
+    """
+    classes, sizes = classes.copy(), np.array([len(s) for s in sets])
+    _, ranks = np.unique(np.concatenate(sets), return_inverse=True)
+    # For each element, the sets that hold it.
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(ranks, kind="stable")]
+    counts = np.bincount(ranks)
+    starts, own = np.cumsum(counts) - counts, np.cumsum(sizes) - sizes
+    waiting, found, now = np.ones(len(sets), bool), [], -1
+    while True:
+        ahead = np.flatnonzero(waiting & (classes == now))
+        if not len(ahead):
+            ahead = np.flatnonzero(waiting)
+            if not len(ahead):
+                return found
+        one = ahead[0]
+        now, waiting[one] = classes[one], False
+        others = waiting & (classes != now) & (sides != sides[one])
+        others &= np.minimum(sizes, sizes[one]) >= least * np.maximum(sizes, sizes[one])
+        if not others.any():
+            continue
+        held = ranks[own[one] : own[one] + sizes[one]]
+        many = counts[held]
+        at = np.repeat(starts[held] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        both = np.bincount(holders[at], minlength=len(sets))
+        for two in np.flatnonzero(others & (both >= least * (sizes + sizes[one] - both))):
+            if classes[two] != now:
+                found.append((one, two))
+                classes[classes == classes[two]] = now
+
+
+def _compared(least: float):
+    def run(table: pa.Table) -> pa.Table:
+        nodes = table["node"].to_numpy()
+        sides = table["part"].to_numpy() if "class" in table.column_names else np.arange(len(nodes))
+        classes = table["class"].to_numpy() if "class" in table.column_names else nodes
+        found = links(unpacked(table["elements"], np.uint32), classes, sides, least) if len(nodes) > 1 else []
+        one, two = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"doc": nodes[one], "leader": nodes[two]})
+
+    return run, "doc long, leader long"
 
 
 def linked(edges: DataFrame) -> DataFrame:
@@ -131,6 +162,38 @@ def linked(edges: DataFrame) -> DataFrame:
             return classes
 
 
+def _classed(docs: DataFrame, least: float, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """Rows as (doc, body, print), and the class of each print: (print, first, copies, class).
+
+    ``body`` is a hash of the text, and ``first`` the smallest key of a print.
+    """
+    keyed = docs.select(F.coalesce(F.col(key), F.lit(NO_ID)).cast("long").alias("doc"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
+    rows = stored(keyed.mapInArrow(_signed, "doc long, body long, print binary, bands array<long>, elements binary"), "signatures")
+    texts = rows.filter("print IS NOT NULL").groupBy("print").agg(F.min("doc").alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first(F.octet_length("elements") / 4).cast("long").alias("size"))
+    texts = stored(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
+    members = texts.select("node", "size", F.posexplode("bands").alias("band", "value")).select("node", "size", F.xxhash64("band", "value").alias("meet"))
+    # Places where the same texts meet are one place.
+    same = [F.count("*").alias("n"), F.sum("size").alias("total"), F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("two")]
+    places = members.groupBy("meet").agg(*same).filter("n > 1").groupBy("n", "total", "one", "two").agg(F.min("meet").alias("meet"))
+    places = places.select("meet", F.ceil(F.col("total") / PART_ELEMENTS).cast("int").alias("parts"))
+    met = stored(members.join(places, "meet").select("node", "meet", "parts", F.pmod(F.xxhash64("node", "meet"), "parts").cast("int").alias("part")), "met")
+    needed = texts.join(met.select("node").distinct(), "node", "left_semi").select("print", "node")
+    sets = stored(rows.select("print", "elements").join(needed, "print").groupBy("node").agg(F.first("elements").alias("elements")), "elements")
+    compare, pairs = _compared(least)
+    edges = stored(met.join(sets, "node").groupBy("meet", "part").applyInArrow(compare, pairs), "edges")
+    classes = linked(edges)
+    # In a place of several parts, texts that are still apart also meet those of each other part.
+    split = met.filter("parts > 1").join(classes.withColumnRenamed("doc", "node"), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    mixed = split.groupBy("meet").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("meet")
+    across = split.join(mixed, "meet", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).filter("other <> part")
+    across = across.select("node", "meet", "part", "class", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    more = stored(across.join(sets, "node").groupBy("meet", "low", "high").applyInArrow(compare, pairs), "edges")
+    if not more.isEmpty():
+        classes = linked(edges.unionAll(more))
+    named = texts.join(classes.withColumnRenamed("doc", "node"), "node", "left")
+    return rows.select("doc", "body", "print"), stored(named.select("print", "first", "copies", F.coalesce("class", "node").alias("class")), "classes")
+
+
 def near_duplicates(docs: DataFrame, least: float = LIKE, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of each document: (doc_id, class_id, copies).
 
@@ -139,54 +202,19 @@ def near_duplicates(docs: DataFrame, least: float = LIKE, key: str = "doc_id", t
     and ``copies`` counts the documents with exactly the same shingles.  Words
     are compared in lower case.
 
-    Documents with equal shingles are compared once.  In each band that
-    documents share, all are compared with one of them; those that stay apart
-    from it meet again where they also share a second band, then a third, until
-    links connect all that are left.  All pairs of a band are never formed: a group needs as many
-    comparisons as it has members.
+    Documents with equal shingles are compared once.  Those that share a band
+    are compared until each pair of them is connected or known to be unlike.
+    Large places are compared in parts, then part against part, so a group of
+    copies costs few comparisons, and one of unlike texts as many as it has pairs.
 
-    A text without words is in a class of its own.  Equal keys are one
-    document, of all their texts; a null key counts as the largest number.
+    A text without words is in a class of its own.  A null key counts as the
+    largest number.  Each row is a document, also where keys repeat; classes
+    whose smallest keys are equal then have the same name.
     """
-    keyed = docs.select(F.coalesce(F.col(key), F.lit(NO_ID)).cast("long").alias("doc"), F.col(text).alias("text"))
-    prints = stored(keyed.mapInArrow(_bands, "doc long, print binary, bands array<long>"), "signatures")
-    texts = stored(prints.filter("print IS NOT NULL").groupBy("print").agg(F.min("doc").alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "texts")
-    members = texts.select(F.col("first").alias("doc"), F.col("first").alias("class"), F.posexplode("bands").alias("band", "value"))
-    members = members.select("doc", "class", "band", F.xxhash64("band", "value").alias("meet"))
-    edges, shared, classes = None, None, texts.select(F.col("first").alias("doc"), F.col("first").alias("class")).limit(0)
-    several = (F.min("class") < F.max("class")).alias("several")
-    while True:
-        # Each place where documents meet has its own leader, drawn by a hash, so that no document leads everywhere.
-        drawn = F.min(F.struct(F.xxhash64("doc", "meet").alias("draw"), F.col("doc").alias("leader"), F.col("class").alias("of"))).alias("drawn")
-        leaders = members.groupBy("meet").agg(drawn, several).filter("several").select("meet", "drawn.leader", "drawn.of")
-        met = stored(members.join(leaders, "meet").filter("class <> of").select("doc", "leader", "band", "meet"), "met")
-        pairs = stored(met.select("doc", "leader").distinct(), "pairs")
-        if pairs.isEmpty():
-            break
-        if shared is None:
-            # Only bands that a document shares at all can bring it together with others again.
-            places = met.select("doc", "band", "meet").unionAll(met.select("leader", "band", "meet")).distinct()
-            shared = stored(places.toDF("doc", "next", "value"), "shared")
-        needed = pairs.select("doc").unionAll(pairs.select("leader")).distinct()
-        sets = stored(keyed.join(needed, "doc", "left_semi").mapInArrow(_elements, "doc long, elements binary").dropDuplicates(["doc"]), "elements")
-        side = lambda name, column: sets.select(F.col("doc").alias(name), F.col("elements").alias(column))
-        judged = stored(pairs.join(side("doc", "one"), "doc").join(side("leader", "two"), "leader").mapInArrow(_alike(least), "doc long, leader long, alike boolean"), "judged")
-        found = judged.filter("alike").select("doc", "leader")
-        if not found.isEmpty():
-            edges = found if edges is None else edges.unionAll(found)
-            classes = linked(edges)
-        # Documents that links connect by now need no more comparing, nor does a place where one class is left.
-        of = lambda name: classes.select(F.col("doc").alias(name), F.col("class").alias(f"{name}_class"))
-        apart = judged.filter("NOT alike").join(of("doc"), "doc", "left").join(of("leader"), "leader", "left").withColumn("class", F.coalesce("doc_class", "doc"))
-        apart = apart.filter(F.col("class") != F.coalesce("leader_class", "leader")).select("doc", "leader", "class")
-        unlike = stored(met.join(apart, ["doc", "leader"]).select("doc", "class", "band", "meet"), "unlike")
-        mixed = unlike.groupBy("meet").agg(several).filter("several").select("meet")
-        left = unlike.join(mixed, "meet", "left_semi")
-        again = left.join(shared.withColumnRenamed("doc", "same"), F.expr("doc = same AND next > band"))
-        members = again.select("doc", "class", F.col("next").alias("band"), F.xxhash64("meet", "next", "value").alias("meet"))
-    named = texts.join(classes.withColumnRenamed("doc", "first"), "first", "left").select("print", "copies", F.coalesce("class", "first").alias("class"))
-    joined = prints.select("doc", "print").join(named, "print", "left")
-    return joined.select(F.col("doc").alias("doc_id"), F.coalesce("class", "doc").alias("class_id"), F.coalesce("copies", F.lit(1)).cast("long").alias("copies"))
+    rows, texts = _classed(docs, least, key, text)
+    names = texts.groupBy("class").agg(F.min("first").alias("name"))
+    joined = rows.join(texts.join(names, "class").select("print", "copies", "name"), "print", "left")
+    return joined.select(F.col("doc").alias("doc_id"), F.coalesce("name", "doc").alias("class_id"), F.coalesce("copies", F.lit(1)).cast("long").alias("copies"))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

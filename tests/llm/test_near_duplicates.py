@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from dimforge.llm import near_duplicates as near_duplicates_module
 from dimforge.llm.blocks import NO_ID
-from dimforge.llm.near_duplicates import first_of_each, near_duplicates, numbered_shingles, signature
+from dimforge.llm.near_duplicates import BANDS, ROWS, first_of_each, near_duplicates, numbered_shingles, signature
 
 
 def shingles(text):
@@ -59,6 +60,31 @@ def test_classes_match_all_pairs(spark, documents):
     assert found == {k: top(k) for k in sets}
 
 
+@pytest.mark.parametrize("elements", [1 << 15, 1 << 12])
+def test_edited_copies_join_their_original(spark, documents, monkeypatch, elements):
+    monkeypatch.setattr(near_duplicates_module, "PART_ELEMENTS", elements)
+    r = random.Random(8)
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words)]
+    for n in range(500):
+        copy = list(words)
+        for k in r.sample(range(0, 195, 6), 4):
+            copy[k] = f"new{n}"
+        texts.append(" ".join(copy))
+    sets = [shingles(t) for t in texts]
+    assert all(likeness(sets[0], s) >= 0.8 for s in sets) and sum(likeness(sets[1], s) < 0.8 for s in sets) > 400
+    # Which texts share a band is up to chance; of those that do, no link may be missing.
+    signed = np.array([signature(numbered_shingles(np.frombuffer(t.encode(), np.uint8))) for t in texts]).reshape(501, BANDS, ROWS)
+    classes = np.arange(501)
+    for a in range(501):
+        for b in np.flatnonzero((signed == signed[a]).all(axis=2).any(axis=1)):
+            if classes[a] != classes[b] and likeness(sets[a], sets[b]) >= 0.8:
+                classes[np.isin(classes, [classes[a], classes[b]])] = min(classes[a], classes[b])
+    assert (classes == 0).sum() >= 495
+    found = {row.doc_id: row.class_id for row in near_duplicates(documents(list(enumerate(texts)))).collect()}
+    assert found == dict(enumerate(classes))
+
+
 def test_one_of_each_stays(spark, documents):
     text = " ".join(f"w{i}" for i in range(60))
     docs = documents([(4, text), (2, text + " more"), (7, "clean"), (8, None), (9, "")])
