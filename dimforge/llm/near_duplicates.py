@@ -223,8 +223,18 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class: the one with the smallest ``doc_id``."""
-    found = near_duplicates(docs)
-    (other,) = fresh(docs.columns, "other")
-    gone = found.filter(F.col("class_id") < F.col("doc_id")).select(F.col("doc_id").alias(other)).distinct()
-    return docs.join(gone, F.coalesce(F.col("doc_id"), F.lit(NO_ID)) == F.col(other), "left_anti")
+    """``docs`` with one row of each class: the one with the smallest ``doc_id``, a null id being the largest.
+
+    Rows are told apart by id and text; of those equal in both, one stays.
+    """
+    rows, texts = _classed(docs, LIKE, "doc_id", "text")
+    keys = rows.filter("print IS NOT NULL").groupBy("print", "doc", "body").agg(F.count("*").alias("n")).join(texts.select("print", "class"), "print")
+    firsts = keys.groupBy("class").agg(F.min(F.struct("doc", "body")).alias("first"))
+    other, body, stays = fresh(docs.columns, "other", "body", "stays")
+    marks = keys.join(firsts, "class").withColumn("stays", F.struct("doc", "body") == F.col("first")).filter("NOT stays OR n > 1")
+    marks = stored(marks.select(F.col("doc").alias(other), F.col("body").alias(body), F.col("stays").alias(stays)), "marks")
+    same = (F.coalesce(F.col("doc_id"), F.lit(NO_ID)) == F.col(other)) & (F.xxhash64("text") == F.col(body))
+    once, several = docs.join(marks, same, "left_anti"), marks.filter(F.col(stays))
+    if several.isEmpty():
+        return once
+    return once.unionAll(docs.join(several, same).dropDuplicates([other, body]).select(docs.columns))

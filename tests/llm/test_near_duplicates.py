@@ -92,3 +92,10 @@ def test_one_of_each_stays(spark, documents):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 7, 8, 9]
     assert first_of_each(documents([])).count() == 0
+
+
+def test_rows_without_an_id_of_their_own(spark, documents):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (None, text), (None, "clean"), (None, "also clean"), (5, text + " more"), (5, "other words"), (6, "twice"), (6, "twice"), (None, "again"), (None, "again"), (None, None)]
+    kept = [(r.doc_id, r.text) for r in first_of_each(documents(rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (None, "clean"), (None, "also clean"), (5, "other words"), (6, "twice"), (None, "again"), (None, None)], key=str)
