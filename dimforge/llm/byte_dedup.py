@@ -23,7 +23,17 @@ def _hashable(symbols: np.ndarray) -> np.ndarray:
     return byte_numbers()[symbols]
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
+def whole_characters(body: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    """``covered`` widened to all bytes of each UTF-8 character that it touches."""
+    if not covered.any():
+        return covered
+    first = (body & 0xC0) != 0x80
+    first[0] = True
+    starts = np.flatnonzero(first)
+    return np.repeat(np.logical_or.reduceat(covered, starts), np.diff(np.append(starts, len(body))))
+
+
+def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, key: str = "doc_id", text: str = "text", whole: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte is removed if a string of ``length`` bytes over it also starts in a
@@ -33,6 +43,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, key: str
     columns that have the names of the new ones, the new ones get a leading
     underscore.
 
+    With ``whole``, ``kept`` also lacks the other bytes of characters that are
+    removed in part; the counts stay those of the repeats.
+
     Repeats are found with a run-length index of the first holder of each
     shared passage (see ``repeats``).
     """
@@ -41,7 +54,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, key: str
 
     def report(table: pa.Table, covered: list[np.ndarray]) -> pa.Table:
         bodies = list(byte_rows(table[text]))
-        left = [b[~c].tobytes() if len(c) else b.tobytes() for b, c in zip(bodies, covered)]
+        cut = [whole_characters(b, c) for b, c in zip(bodies, covered)] if whole else covered
+        left = [b[~c].tobytes() if len(c) else b.tobytes() for b, c in zip(bodies, cut)]
         spans = [int(np.count_nonzero(np.diff(np.concatenate([[False], c]).view(np.int8)) == 1)) for c in covered]
         table = table.append_column(kept, pa.array(left, pa.binary()))
         for name, values in ((n_bytes, [len(b) for b in bodies]), (n_removed, [int(c.sum()) for c in covered]), (n_spans, spans)):
@@ -64,8 +78,8 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
 
     A character of which only a part would be left is cut whole.
     """
-    out = remove_repeated_bytes(docs)
+    out = remove_repeated_bytes(docs, whole=True)
     kept, removed = fresh(docs.columns, "kept", "n_removed")
-    text = F.when(F.col(removed) == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("\ufffd"), F.lit("")))
+    text = F.when(F.col(removed) == 0, F.col("text")).otherwise(F.col(kept).cast("string"))
     chars = F.when(F.col(removed) == 0, F.col("n_chars")).otherwise(F.length("text"))
     return out.withColumn("text", text).withColumn("n_chars", chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)

@@ -90,3 +90,9 @@ def test_cut_text_stays_valid(spark, documents):
     # The two accented letters differ in their first byte only; what is left of the second one goes too.
     docs = documents([(1, "ĩ" + "z" * 60), (2, "a é" + "z" * 60 + "b")])
     assert [r.text for r in without_repeated_bytes(docs).orderBy("doc_id").collect()] == ["ĩ" + "z" * 60, "a b"]
+
+
+def test_replacement_characters_outside_a_cut_stay(spark, documents):
+    # Broken characters as crawled texts have them, made up for this test.
+    docs = documents([(1, "z" * 60), (2, "a\ufffdb" + "z" * 60 + "\ufffd")])
+    assert [r.text for r in without_repeated_bytes(docs).orderBy("doc_id").collect()] == ["z" * 60, "a\ufffdb\ufffd"]
