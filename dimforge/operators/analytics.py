@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimforge.operators.keys import assign_ids
+
 AMOUNT = T.DecimalType(24, 2)
 
 
@@ -241,13 +243,10 @@ def customer_lifetime(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFr
 
 
 def report_sort(report: DataFrame) -> DataFrame:
-    """Number the region report rows in report order.
-
-    The report has at most one row per month and city, so the single
-    ordered window it needs stays small.
-    """
-    w = Window.orderBy(*region_order(report))
-    return report.select(F.row_number().over(w).alias("position"), "year", "month", "region", "total_sales")
+    """Number the region report rows in report order, in parallel: cities are free text, so the report has no size bound."""
+    keyed = report.withColumn("folded", F.collate(F.col("region"), "UNICODE_CI"))
+    numbered = assign_ids(keyed, ["month", "folded", "region"], "position", 0)
+    return numbered.select(F.col("position").cast("int").alias("position"), "year", "month", "region", "total_sales")
 
 
 def preview(df: DataFrame, order_col: str, n: int = 20) -> DataFrame:
