@@ -2,7 +2,8 @@
 
 The probability of a word is that of its class, given all words before it, times
 that of the word within its class.  A recurrent network gives the first factor.
-It learns from a bounded sample.  The second comes from counts over the whole
+It learns from all training texts: blocks of them train copies of the network,
+whose weights are averaged after each round.  The second comes from counts over the whole
 training corpus, which are gathered per key bucket and sent back to the blocks
 of documents that ask for them.
 """
@@ -14,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.blocks import block_count, byte_rows, dealt, fresh, group_starts, joined, packed, unpacked
+from dimforge.llm.blocks import block_count, dealt, fresh, group_starts, joined, packed, unpacked
 from dimforge.llm.recurrent import GatedNetwork
 from dimforge.llm.storage import stored
 from dimforge.llm.words import lowered, numbers_of, word_bounds
 
-# Texts that the network learns from, at most, and the longest of them in bytes; counts have no such bound.
-SAMPLE_TEXTS, SAMPLE_BYTES = 1_500, 16_384
+# Words that one copy of the network learns from in a round: enough to hold texts of all kinds.
+BLOCK_WORDS = 1 << 20
+# Each training text has its turn in one of at most so many rounds; a copy makes at least UPDATES in all of them.
+ROUNDS, UPDATES = 4, 1_000
 CLASSES = 48
 # Added to each count, and to the one slot for unseen words.
 ADDED = 0.1
@@ -31,13 +34,22 @@ END = b" \xff "
 class Endings:
     """Puts each word in a class by its last three bytes; the end of a text has its own class, 0."""
 
-    def __init__(self, bodies: list[np.ndarray], classes: int):
-        self.classes = classes
-        low = [lowered(b) for b in bodies]
-        tails = np.concatenate([np.zeros(0, np.int64), *(self._tails(b, word_bounds(b)) for b in low)])
-        values, counts = np.unique(tails, return_counts=True)
+    def __init__(self, frequent: list[int], classes: int):
+        self.classes, self.known = classes, np.sort(np.array(frequent, np.int64))
+
+    @classmethod
+    def counted(cls, texts: DataFrame, classes: int) -> Endings:
+        """With the most frequent endings of all ``texts``, a table of one column."""
+
+        def count(batches):
+            for batch in batches:
+                low = (lowered(b) for b in joined(batch.column(0), b" "))
+                values, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *(cls._tails(b, word_bounds(b)) for b in low)]), return_counts=True)
+                yield pa.record_batch({"tail": pa.array(values, pa.int64()), "n": pa.array(counts, pa.int64())})
+
         # A quarter of the classes is for all endings that are not among the most frequent.
-        self.known = np.sort(values[np.argsort(-counts, kind="stable")][: classes - classes // 4 - 1])
+        found = texts.mapInArrow(count, "tail long, n long").groupBy("tail").agg(F.sum("n").alias("n"))
+        return cls([r["tail"] for r in found.orderBy(F.desc("n"), "tail").limit(classes - classes // 4 - 1).collect()], classes)
 
     @staticmethod
     def _tails(body: np.ndarray, bounds: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -116,6 +128,51 @@ def _sum(classes: int):
     return run, "block int, words binary, totals binary, classes binary"
 
 
+def _trained(texts: DataFrame, endings: Endings) -> GatedNetwork:
+    """A network that has learned from all ``texts`` (row, text)."""
+    network = GatedNetwork(endings.classes)
+
+    def classed(batches):
+        for batch in batches:
+            kinds = np.concatenate([np.zeros(0, np.int16), *(endings.of(b, word_bounds(b)) for b in map(lowered, joined(batch["text"], END)))])
+            parts = np.split(kinds, np.flatnonzero(kinds == 0) + 1)[:-1]
+            yield pa.record_batch([batch["row"], pa.array([packed(p) for p in parts], pa.binary())], ["row", "kinds"])
+
+    kinds = stored(texts.mapInArrow(classed, "row long, kinds binary"), "word-classes")
+    words = (kinds.agg(F.sum(F.octet_length("kinds"))).first()[0] or 0) // 2
+    rounds = min(ROUNDS, words // BLOCK_WORDS + 1)
+    blocks = words // (rounds * BLOCK_WORDS) + 1
+    kinds = kinds.withColumn("turn", F.pmod(F.xxhash64("row"), F.lit(rounds))).withColumn("block", F.pmod("row", F.lit(blocks)))
+
+    def weighted(turn: int, begun: bool):
+        def run(table: pa.Table) -> pa.Table:
+            parts = [p.astype(np.int64) for p in unpacked(table.sort_by("row")["kinds"], np.int16)]
+            network.fit(parts, UPDATES // rounds, 0.01 / (1 + turn), begun=begun)
+            n = sum(map(len, parts))
+            return pa.table({"n": pa.array([n], pa.int64()), "weights": pa.array([packed(n * network.flat())], pa.binary())})
+
+        return run
+
+    def add(batches):
+        n, total = 0, np.zeros(len(network.flat()))
+        for batch in batches:
+            n += sum(batch["n"].to_pylist())
+            total += sum(np.frombuffer(w.as_buffer()) for w in batch["weights"])
+        if n:
+            yield pa.record_batch({"n": pa.array([n], pa.int64()), "weights": pa.array([packed(total)], pa.binary())})
+
+    begun = False
+    for k in range(rounds):
+        n, total = 0, np.zeros(len(network.flat()))
+        trained = kinds.filter(F.col("turn") == k).groupBy("block").applyInArrow(weighted(k, begun), "n long, weights binary")
+        for r in trained.mapInArrow(add, "n long, weights binary").toLocalIterator():
+            n, total = n + r["n"], total + np.frombuffer(r["weights"])
+        if n:
+            network.set_flat(total / n)
+            begun = True
+    return network
+
+
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", classes: int = CLASSES) -> DataFrame:
     """Add log10 probabilities of each whole text to ``docs``.
 
@@ -133,15 +190,9 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     names = fresh(docs.columns, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     train, block, row = fresh([*docs.columns, *names], "train", "block", "row")
     docs = docs.withColumn(names[0], F.coalesce(held_out, F.lit(False)))
-    drawn = (
-        docs.filter(~F.col(names[0]) & (F.octet_length(text) <= SAMPLE_BYTES)).select(F.col(text).alias("text"), F.xxhash64(key, text).alias("place"))
-        .orderBy("place", "text").limit(SAMPLE_TEXTS).collect()
-    )
-    sample = pa.array([r["text"] for r in drawn], pa.string())
-    endings = Endings(list(byte_rows(sample)), classes)
-    network = GatedNetwork(classes)
-    _, kinds, lengths = _tokens(sample, endings)
-    network.fit(np.split(kinds.astype(np.int64), np.cumsum(lengths))[:-1])
+    learned = docs.filter(~F.col(names[0])).select(F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
+    endings = Endings.counted(learned.select("text"), classes)
+    network = _trained(learned, endings)
 
     count = block_count(docs, text)
     framed = dealt(docs.withColumn(train, ~F.col(names[0])), count, block, row, key, text)

@@ -31,6 +31,15 @@ class GatedNetwork:
             "output": draw(hidden, classes) * np.float32(0.1), "bias": np.zeros(classes, np.float32),
         }
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()]).astype(np.float64)
+
+    def set_flat(self, values: np.ndarray) -> None:
+        """Take all weights from one row."""
+        cuts = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        self.weights = {k: v.reshape(w.shape).astype(np.float32) for (k, w), v in zip(self.weights.items(), np.split(values, cuts))}
+
     def _step(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         w, h = self.weights, self.hidden
         drive = w["input"][before]
@@ -67,25 +76,30 @@ class GatedNetwork:
         out[order] = total
         return out
 
-    def fit(self, texts: list[np.ndarray], updates: int = 1_000, rate: float = 0.01, lanes: int = 64) -> None:
+    def fit(self, texts: list[np.ndarray], updates: int = 1_000, rate: float = 0.01, lanes: int = 64, most_lanes: int = 512, begun: bool = False) -> None:
         """Truncated backpropagation: windows in order, the state carried from one to the next.
 
-        The windows of all texts are passed over until ``updates`` are made.
+        All windows are passed over at least once, and again until ``updates``
+        are made.  More text runs in more lanes, up to ``most_lanes``.  With
+        ``begun``, training goes on from the weights as they are.
         """
         if not texts:
             return
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.weights.items()}
-        # All texts in a row, each after its beginning mark, cut into equal lanes.
+        # All texts in a row, each after its beginning mark, cut into equal lanes; the end is filled up with beginning marks.
         stream = np.concatenate([np.concatenate([[self.classes], t]) for t in texts])
-        width = min(lanes, max(1, len(stream) // 2))
-        length = len(stream) // width
-        stream = stream[: width * length].reshape(width, length).T
-        counts = np.bincount(stream.ravel(), minlength=self.classes)[: self.classes]
-        self.weights["bias"] = np.log((counts + 0.5) / (counts + 0.5).sum()).astype(np.float32)
+        width = min(max(lanes, min(most_lanes, len(stream) // (WINDOW * updates))), max(1, len(stream) // 2))
+        length = -(-len(stream) // width)
+        stream = np.concatenate([stream, np.full(width * length - len(stream), self.classes)]).reshape(width, length).T
+        if not begun:
+            counts = np.bincount(stream.ravel(), minlength=self.classes)[: self.classes]
+            self.weights["bias"] = np.log((counts + 0.5) / (counts + 0.5).sum()).astype(np.float32)
         made = 0
         while made < updates and length > 1:
             state = np.zeros((width, self.hidden), np.float32)
-            for begin in range(0, min(length - 1, (updates - made) * WINDOW), WINDOW):
+            for begin in range(0, length - 1, WINDOW):
+                if made >= updates and made * WINDOW >= length - 1:
+                    break
                 rows = stream[begin : begin + WINDOW + 1]
                 state, slopes = self._window(rows, state)
                 made += 1
@@ -98,24 +112,26 @@ class GatedNetwork:
 
     def _window(self, rows: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         w, h, kept = self.weights, self.hidden, []
-        for before, now in zip(rows[:-1], rows[1:]):
+        for before in rows[:-1]:
             state = state * (before != self.classes)[:, None]
             new_state, keep, reset, new = self._step(before, state)
-            kept.append((before, now, state, keep, reset, new, new_state))
+            kept.append((before, state, keep, reset, new, new_state))
             state = new_state
         slopes = {k: np.zeros_like(v) for k, v in w.items()}
         back = np.zeros_like(state)
-        scale = np.float32(1 / max(1, (rows[1:] != self.classes).sum()))
-        for before, now, old, keep, reset, new, after in reversed(kept):
-            logits = after @ w["output"] + w["bias"]
-            share = np.exp(logits - logits.max(axis=1, keepdims=True))
-            share /= share.sum(axis=1, keepdims=True)
-            real = now != self.classes
-            share[np.flatnonzero(real), now[real]] -= 1
-            share *= (real * scale)[:, None]
-            slopes["output"] += after.T @ share
-            slopes["bias"] += share.sum(axis=0)
-            back = back + share @ w["output"].T
+        # The softmax of all steps at once.
+        nexts, afters = rows[1:].ravel(), np.concatenate([k[-1] for k in kept])
+        real = nexts != self.classes
+        logits = afters @ w["output"] + w["bias"]
+        share = np.exp(logits - logits.max(axis=1, keepdims=True))
+        share /= share.sum(axis=1, keepdims=True)
+        share[np.flatnonzero(real), nexts[real]] -= 1
+        share *= (real * np.float32(1 / max(1, real.sum())))[:, None]
+        slopes["output"], slopes["bias"] = afters.T @ share, share.sum(axis=0)
+        wrong = (share @ w["output"].T).reshape(len(kept), -1, h)
+        kinds = np.arange(self.classes + 1)[:, None]
+        for (before, old, keep, reset, new, _), error in zip(reversed(kept), wrong[::-1]):
+            back = back + error
             at_new = back * (1 - keep) * (1 - new * new)
             at_keep = back * (old - new) * keep * (1 - keep)
             through = at_new @ w["state"].T
@@ -123,6 +139,6 @@ class GatedNetwork:
             gates = np.concatenate([at_keep, at_reset], axis=1)
             slopes["gates"] += old.T @ gates
             slopes["state"] += (reset * old).T @ at_new
-            np.add.at(slopes["input"], before, np.concatenate([gates, at_new], axis=1))
+            slopes["input"] += (kinds == before).astype(gates.dtype) @ np.concatenate([gates, at_new], axis=1)
             back = (back * keep + through * reset + gates @ w["gates"].T) * (before != self.classes)[:, None]
         return state, slopes

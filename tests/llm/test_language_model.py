@@ -37,6 +37,16 @@ def test_scores(spark, documents, monkeypatch, blocks):
     assert sum(r.score for r in out) > sum(r.base_score for r in out) + 0.2 * sum(r.n_tokens for r in out)
 
 
+def test_long_texts_are_learned(spark, documents, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", 40_000)
+    parts = texts(2)
+    r = random.Random(2)
+    rows = [(k, " ".join(r.choices(parts[k % 2].split(), k=4_000))) for k in range(90)]
+    assert min(len(t) for _, t in rows) > 16_384
+    got = [r for r in score_texts(documents(rows), F.col("doc_id") >= 80).collect() if r.held_out]
+    assert sum(r.score for r in got) > sum(r.base_score for r in got) + 0.2 * sum(r.n_tokens for r in got)
+
+
 def test_chances_add_up_to_one():
     network = GatedNetwork(5, 4)
     network.fit([np.array([1, 2, 3, 0]), np.array([4, 4, 0])], updates=3)
