@@ -8,7 +8,7 @@ costs one row per block, not one per document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +86,25 @@ def unpacked(column: pa.ChunkedArray, dtype) -> list[np.ndarray]:
     return [np.frombuffer(v.as_buffer(), dtype) for v in column]
 
 
+def summed(rows: DataFrame, cells: Callable[[pa.RecordBatch], np.ndarray], kind: str = "double") -> list:
+    """``cells`` (one array per batch, all of one length) added up over all ``rows``; empty without rows.
+
+    Each task sends one array, and Spark adds them up cell by cell.
+    """
+
+    def run(batches):
+        total = None
+        for batch in batches:
+            if len(batch):
+                part = cells(batch)
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.record_batch([pa.array([total])], ["cells"])
+
+    parts = rows.mapInArrow(run, f"cells array<{kind}>")
+    return [r[0] for r in parts.select(F.posexplode("cells")).groupBy("pos").agg(F.sum("col").alias("sum")).orderBy("pos").select("sum").collect()]
+
+
 def group_starts(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins in an ordered array."""
     if not len(ordered):

@@ -138,15 +138,27 @@ def links(sets: list[np.ndarray], classes: np.ndarray, sides: np.ndarray, least:
 def _compared(least: float):
     def run(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
-        sides = table["part"].to_numpy() if "class" in table.column_names else np.arange(len(nodes))
+        sides = table["side"].to_numpy() if "class" in table.column_names else np.arange(len(nodes))
         classes = table["class"].to_numpy() if "class" in table.column_names else nodes
         found = links(unpacked(table["elements"], np.uint32), classes, sides, least) if len(nodes) > 1 else []
-        one, two = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table({"doc": nodes[one], "leader": nodes[two]})
+        # All that is connected points to its smallest node: places that share most texts then find the same links.
+        first = {}
+        for one, two in found:
+            low, high = sorted((_top(first, classes[one]), _top(first, classes[two])))
+            first[high] = low
+        ends = [(c, _top(first, c)) for c in first]
+        one, two = np.array(ends, np.int64).reshape(-1, 2).T
+        return pa.table({"doc": one, "leader": two})
 
     return run, "doc long, leader long"
 
 
+def _top(first: dict[int, int], node: int) -> int:
+    while node in first:
+        node = first[node]
+    return node
+
+
 def linked(edges: DataFrame) -> DataFrame:
     """The smallest document that each one of ``edges`` (doc, leader) is connected with: (doc, class)."""
     both = stored(edges.select("doc", F.col("leader").alias("other")).unionAll(edges.select(F.col("leader").alias("doc"), F.col("doc").alias("other"))).distinct(), "links")
@@ -162,6 +174,29 @@ def linked(edges: DataFrame) -> DataFrame:
             return classes
 
 
+def _still_apart(met: DataFrame, classes: DataFrame) -> DataFrame:
+    """What is left to compare in places of several parts: (node, class, meet, low, high, side).
+
+    Texts of a place's largest class are connected already.  They stay in their
+    parts, and only the others visit them there; the others also meet in parts
+    of their own.  Texts are compared within a ``low`` and ``high``, but not
+    with their own ``side``.
+    """
+    placed = met.join(classes.withColumnRenamed("doc", "node"), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    sums = placed.groupBy("meet", "class").agg(F.sum("size").alias("size"), F.collect_set("part").alias("homes"))
+    largest = F.max(F.struct("size", "class", "homes"))
+    places = sums.groupBy("meet").agg(largest.alias("main"), F.sum("size").alias("total"), F.count("*").alias("n")).filter("n > 1")
+    places = places.select("meet", "main", F.ceil((F.col("total") - F.col("main.size")) / PART_ELEMENTS).cast("int").alias("shares"))
+    rows = placed.join(places, "meet").withColumn("share", F.pmod(F.xxhash64("meet", "node"), "shares").cast("int"))
+    visit = lambda low, high, side: F.struct(low.cast("int").alias("low"), high.cast("int").alias("high"), side.cast("int").alias("side"))
+    shares = F.sequence(F.lit(0), F.col("shares") - 1)
+    stay = F.transform(shares, lambda k: visit(F.col("part"), k, F.lit(-1)))
+    visits = F.transform("main.homes", lambda home: visit(home, F.col("share"), F.lit(-2)))
+    among = F.transform(shares, lambda k: visit(-1 - F.least(k, "share"), F.greatest(k, "share"), F.when(k == F.col("share"), F.col("part")).otherwise(F.col("share"))))
+    each = F.explode(F.when(F.col("class") == F.col("main.class"), stay).otherwise(F.concat(visits, among)))
+    return rows.select("node", "class", "meet", each.alias("visit")).select("node", "class", "meet", "visit.*")
+
+
 def _classed(docs: DataFrame, least: float, key: str, text: str) -> tuple[DataFrame, DataFrame]:
     """Rows as (doc, body, print), and the class of each print: (print, first, copies, class).
 
@@ -176,18 +211,13 @@ def _classed(docs: DataFrame, least: float, key: str, text: str) -> tuple[DataFr
     same = [F.count("*").alias("n"), F.sum("size").alias("total"), F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("two")]
     places = members.groupBy("meet").agg(*same).filter("n > 1").groupBy("n", "total", "one", "two").agg(F.min("meet").alias("meet"))
     places = places.select("meet", F.ceil(F.col("total") / PART_ELEMENTS).cast("int").alias("parts"))
-    met = stored(members.join(places, "meet").select("node", "meet", "parts", F.pmod(F.xxhash64("node", "meet"), "parts").cast("int").alias("part")), "met")
+    met = stored(members.join(places, "meet").select("node", "size", "meet", "parts", F.pmod(F.xxhash64("node", "meet"), "parts").cast("int").alias("part")), "met")
     needed = texts.join(met.select("node").distinct(), "node", "left_semi").select("print", "node")
     sets = stored(rows.select("print", "elements").join(needed, "print").groupBy("node").agg(F.first("elements").alias("elements")), "elements")
     compare, pairs = _compared(least)
     edges = stored(met.join(sets, "node").groupBy("meet", "part").applyInArrow(compare, pairs), "edges")
     classes = linked(edges)
-    # In a place of several parts, texts that are still apart also meet those of each other part.
-    split = met.filter("parts > 1").join(classes.withColumnRenamed("doc", "node"), "node", "left").withColumn("class", F.coalesce("class", "node"))
-    mixed = split.groupBy("meet").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("meet")
-    across = split.join(mixed, "meet", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).filter("other <> part")
-    across = across.select("node", "meet", "part", "class", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    more = stored(across.join(sets, "node").groupBy("meet", "low", "high").applyInArrow(compare, pairs), "edges")
+    more = stored(_still_apart(met.filter("parts > 1"), classes).join(sets, "node").groupBy("meet", "low", "high").applyInArrow(compare, pairs), "edges")
     if not more.isEmpty():
         classes = linked(edges.unionAll(more))
     named = texts.join(classes.withColumnRenamed("doc", "node"), "node", "left")
@@ -204,8 +234,9 @@ def near_duplicates(docs: DataFrame, least: float = LIKE, key: str = "doc_id", t
 
     Documents with equal shingles are compared once.  Those that share a band
     are compared until each pair of them is connected or known to be unlike.
-    Large places are compared in parts, then part against part, so a group of
-    copies costs few comparisons, and one of unlike texts as many as it has pairs.
+    Large places are compared in parts; then only texts outside a place's largest
+    class meet the other parts.  So a group of copies costs few comparisons, and
+    one of unlike texts as many as it has pairs.
 
     A text without words is in a class of its own.  A null key counts as the
     largest number.  Each row is a document, also where keys repeat; classes

@@ -10,16 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.blocks import fresh, joined
-from dimforge.llm.terms import logistic, sigmoid
+from dimforge.llm.blocks import fresh, joined, summed
+from dimforge.llm.storage import stored
+from dimforge.llm.terms import sigmoid
 from dimforge.llm.toxicity import held_out
 from dimforge.llm.words import lowered, numbers_of, word_bounds
 
-# Texts that the classifiers learn from, at most, labelled and unlabelled, and the longest of them in bytes.
-LABELLED, UNLABELLED, SAMPLE_BYTES = 6_000, 6_000, 16_384
-ROUNDS = 5
-# Each round, a view passes on at most this share of the unlabelled texts, and only where it is this sure.
-PASSED, SURE = 0.1, 0.95
+# Each round, a view passes on its labels of all unlabelled texts where it is this sure.
+ROUNDS, SURE = 3, 0.95
+# Newton steps of the first fit and of each later one, which starts from the last.
+FIRST_STEPS, STEPS = 8, 3
 _END = b" \xff "
 
 
@@ -50,98 +50,122 @@ def content_features(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def page_features(lang: pd.Series, source: pd.Series, size: pd.Series) -> np.ndarray:
-    """What is known about each page without reading it: language, source and length."""
-    out = np.zeros((len(lang), 16 + 64 + 12), np.float32)
-    at = np.arange(len(lang))
-    out[at, pd.util.hash_array(lang.fillna("").astype(object).to_numpy()) % 16] = 1
-    out[at, 16 + pd.util.hash_array(source.fillna("").astype(object).to_numpy()) % 64] = 1
-    out[at, 80 + np.minimum(np.log2(size.fillna(0).clip(lower=0).to_numpy(float) + 1) / 2, 11).astype(int)] = 1
-    return out
+    """What is known about each page without reading it, as three places: language, source and length."""
+    hashed = lambda c, n: pd.util.hash_array(c.fillna("").astype(object).to_numpy()) % n
+    length = np.minimum(np.log2(size.fillna(0).clip(lower=0).to_numpy(float) + 1) / 2, 11)
+    return np.stack([hashed(lang, 16), 16 + hashed(source, 64), 80 + length], axis=1).astype(np.int32)
 
 
-class View:
-    """A logistic regression on one view's features, with its scores calibrated on labels it didn't learn from."""
+def views(content: np.ndarray, page: np.ndarray) -> list[np.ndarray]:
+    """The content view and the page view of each text, with a constant."""
+    one, at = np.ones((len(content), 1)), np.zeros((len(page), 92))
+    np.put_along_axis(at, page, 1, axis=1)
+    return [np.concatenate([content, one], axis=1), np.concatenate([at, one], axis=1)]
 
-    def __init__(self) -> None:
-        self.middle = self.spread = self.weights = None
-        self.scale, self.shift = 1.0, 0.0
 
-    def _x(self, x: np.ndarray) -> np.ndarray:
-        return np.concatenate([(x - self.middle) / self.spread, np.ones((len(x), 1), np.float32)], axis=1)
+def fit_together(rows: DataFrame, problems, starts: list[np.ndarray], steps: int, ridge: float = 1e-4) -> list[np.ndarray]:
+    """Weights of several logistic regressions, by Newton's method over all ``rows``.
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> None:
-        self.middle, self.spread = x.mean(axis=0), x.std(axis=0) + 1e-3
-        self.weights = logistic(self._x(x), y)
+    ``problems`` gives (features, labels, weight of each row) per regression for
+    a batch.  A step is one pass over the rows for all of them; what it gathers
+    depends on the number of features only.
+    """
+    weights = [w.copy() for w in starts]
+    for _ in range(steps):
+
+        def cells(batch, now=tuple(weights)):
+            out = []
+            for (x, y, use), w in zip(problems(batch), now):
+                p = sigmoid(x @ w)
+                out += [x.T @ (use * (y - p)), ((x.T * (use * p * (1 - p))) @ x).ravel(), [use.sum()]]
+            return np.concatenate(out)
+
+        found = np.array(summed(rows, cells))
+        for w in weights if len(found) else []:
+            slope, bend, count = np.split(found[: len(w) * (len(w) + 1) + 1], [len(w), -1])
+            found = found[len(w) * (len(w) + 1) + 1 :]
+            hold = np.full(len(w), ridge * max(count[0], 1))
+            w += np.linalg.solve(bend.reshape(len(w), -1) + np.diag(hold), slope - hold * w)
+    return weights
+
+
+def co_train(rows: DataFrame, rounds: int = ROUNDS) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Train a content view and a page view; each teaches the other what it is sure of.
+
+    ``rows`` has ``content``, ``page``, ``label`` (null: unlabelled) and ``kept``
+    (labelled, but held back for calibration).  Returns the weights of both
+    views, and those that turn their log odds into scores: of the content view,
+    of the page view, and of both.
+    """
 
-    def margins(self, x: np.ndarray) -> np.ndarray:
-        return np.clip(self._x(x) @ self.weights, -20, 20) * self.scale + self.shift
+    def read(batch):
+        x = views(np.stack(batch["content"].to_pylist()), np.stack(batch["page"].to_pylist()))
+        label = batch["label"].cast(pa.float64()).fill_null(-1).to_numpy(zero_copy_only=False)
+        return x, label, batch["kept"].to_numpy(zero_copy_only=False)
 
-    def calibrate(self, x: np.ndarray, y: np.ndarray) -> None:
-        if len(y):
-            scale, shift = logistic(np.stack([self.margins(x), np.ones(len(x))], axis=1), y)
-            self.scale, self.shift = self.scale * scale, self.shift * scale + shift
+    def taught(teachers):
+        def problems(batch):
+            x, label, kept = read(batch)
+            for k in range(2):
+                y, use = label, (label >= 0) & ~kept
+                if teachers:
+                    other = sigmoid(x[1 - k] @ teachers[1 - k])
+                    sure = (label < 0) & (np.maximum(other, 1 - other) >= SURE)
+                    y, use = np.where(sure, other >= 0.5, y), use | sure
+                yield x[k], y, use.astype(float)
 
+        return problems
 
-def co_train(known: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray], rounds: int = ROUNDS) -> tuple[list[View], np.ndarray]:
-    """Train one view per feature table; each teaches the other what it is sure of.
+    weights = fit_together(rows, taught(None), [np.zeros(12), np.zeros(93)], FIRST_STEPS)
+    for _ in range(rounds):
+        weights = fit_together(rows, taught(weights), weights, STEPS)
 
-    A quarter of the labelled rows is kept for calibration.  Returns the views
-    and the weights that combine their log odds.
-    """
-    kept = np.arange(len(y)) % 4 == 3
-    views, taught = [View(), View()], [{}, {}]
-    for step in range(rounds + 1):
-        for k, view in enumerate(views):
-            rows = np.fromiter(taught[k], int)
-            view.scale, view.shift = 1.0, 0.0
-            view.fit(np.concatenate([known[k][~kept], pool[k][rows]]), np.concatenate([y[~kept], [taught[k][i] for i in rows]]))
-            view.calibrate(known[k][kept], y[kept])
-        if step == rounds or not len(pool[0]):
-            break
-        for k, view in enumerate(views):
-            score = sigmoid(view.margins(pool[k]))
-            sure = np.argsort(-np.abs(score - 0.5), kind="stable")
-            sure = [i for i in sure.tolist() if i not in taught[1 - k] and max(score[i], 1 - score[i]) >= SURE]
-            taught[1 - k].update((i, float(score[i] >= 0.5)) for i in sure[: int(len(score) * PASSED)])
-    both = np.stack([*(v.margins(x[kept]) for v, x in zip(views, known)), np.ones(kept.sum())], axis=1)
-    return views, logistic(both, y[kept])
+    def calibrated(batch):
+        x, label, kept = read(batch)
+        odds = np.stack([*(np.clip(v @ w, -20, 20) for v, w in zip(x, weights)), np.ones(len(label))], axis=1)
+        for columns in ([0, 2], [1, 2], [0, 1, 2]):
+            yield odds[:, columns], label, kept.astype(float)
+
+    return weights, fit_together(rows, calibrated, [np.zeros(2), np.zeros(2), np.zeros(3)], FIRST_STEPS)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, learn=None, key: str = "doc_id", label: str = "quality") -> DataFrame:
     """``docs`` with ``content_score``, ``page_score``, ``score`` (all 0 to 1) and ``predicted`` (1 from a score of 0.5 on).
 
     ``docs`` has ``text``, ``lang``, ``source`` and ``n_chars``.  ``labels`` holds
-    ``label`` (0 or 1) for some keys.  The views learn from at most ``LABELLED``
-    labelled and ``UNLABELLED`` other texts of at most ``SAMPLE_BYTES`` bytes, drawn by a hash,
-    where ``learn`` holds; all texts are scored whole.  Nulls in any column count
-    as empty; without labels of both kinds, every score is the share of 1s, or
-    0.5.  New columns whose names are taken get a leading underscore.
+    ``label`` (0 or 1) for some keys.  The views learn from all rows where
+    ``learn`` holds, labelled or not; a quarter of the labelled ones sets the
+    scale of the scores.  Nulls in any column count as empty; without labels of
+    both kinds, every score is the share of 1s, or 0.5.  New columns whose names
+    are taken get a leading underscore.
     """
     columns = ("text", "lang", "source", "n_chars")
-    known = labels.filter(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("label"))
-    rows = docs.filter(F.octet_length("text") <= SAMPLE_BYTES)
-    rows = (rows if learn is None else rows.filter(learn)).select(F.col(key).alias("key"), *columns)
-    draw = lambda df, most: df.orderBy(F.xxhash64("key", F.lit("draw")), "text").limit(most).toArrow()
-    labelled = draw(rows.join(known, "key"), LABELLED)
-    pool = draw(rows.join(known, "key", "left_anti"), UNLABELLED)
-    y = labelled["label"].to_numpy().astype(float)
-
-    def features(table) -> list[np.ndarray]:
-        return [content_features(table["text"]), page_features(*(table[c].to_pandas() for c in columns[1:]))]
-
-    fitted = co_train(features(labelled), y, features(pool)) if 0 < y.sum() < len(y) and len(y) >= 8 else None
-    constant = float(y.mean()) if len(y) else 0.5
+    known = labels.filter(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("key")).agg(F.max(label).cast("int").alias("label"))
+    rows = (docs if learn is None else docs.filter(learn)).select(F.col(key).alias("key"), *columns)
+
+    def features(batches):
+        for batch in batches:
+            page = page_features(*(batch[c].to_pandas() for c in columns[1:]))
+            yield pa.record_batch([batch["key"], pa.array(list(content_features(batch["text"]))), pa.array(list(page))], ["key", "content", "page"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    seen = rows.mapInArrow(features, f"key {kind}, content array<float>, page array<int>").join(known, "key", "left")
+    kept = F.col("label").isNotNull() & (F.pmod(F.xxhash64("key"), F.lit(4)) == 3)
+    seen = stored(seen.select("content", "page", "label", kept.alias("kept")), "features")
+    counts = {r["label"]: r["count"] for r in seen.filter("label IS NOT NULL").groupBy("label").count().collect()}
+    constant = counts.get(1, 0) / sum(counts.values()) if counts else 0.5
+    fitted = co_train(seen) if len(counts) == 2 else None
 
     def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for text, lang, source, size in batches:
             if fitted is None:
                 yield pd.DataFrame({c: np.full(len(text), constant) for c in ("content", "page", "both")})
                 continue
-            views, weights = fitted
-            tables = content_features(pa.array(text, pa.string(), from_pandas=True)), page_features(lang, source, size)
-            odds = [v.margins(x) for v, x in zip(views, tables)]
-            both = odds[0] * weights[0] + odds[1] * weights[1] + weights[2]
-            yield pd.DataFrame({"content": sigmoid(odds[0]), "page": sigmoid(odds[1]), "both": sigmoid(both)})
+            weights, (content, page, both) = fitted
+            x = views(content_features(pa.array(text, pa.string(), from_pandas=True)), page_features(lang, source, size))
+            odds = [np.clip(v @ w, -20, 20) for v, w in zip(x, weights)]
+            total = odds[0] * both[0] + odds[1] * both[1] + both[2]
+            yield pd.DataFrame({"content": sigmoid(odds[0] * content[0] + content[1]), "page": sigmoid(odds[1] * page[0] + page[1]), "both": sigmoid(total)})
 
     (found,) = fresh(docs.columns, "found")
     content, page, total, predicted = fresh(docs.columns, "content_score", "page_score", "score", "predicted")

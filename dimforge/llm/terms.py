@@ -88,25 +88,37 @@ class TermModel:
     bias: float
 
     @classmethod
-    def fit(cls, column: pa.ChunkedArray | pa.Array, y: np.ndarray, terms: np.ndarray) -> TermModel:
+    def fit(cls, row: np.ndarray, term: np.ndarray, y: np.ndarray, terms: np.ndarray) -> TermModel:
+        """Fit to soft labels ``y`` of texts whose distinct terms are (row, term)."""
         terms = np.sort(terms)
-        x = np.zeros((len(column), len(terms) + 1), np.float32)
+        x = np.zeros((len(y), len(terms) + 1), np.float32)
         x[:, -1] = 1
-        row, term = distinct_terms(column)
-        at = np.minimum(np.searchsorted(terms, term), max(0, len(terms) - 1))
-        known = terms[at] == term if len(terms) else np.zeros(len(term), bool)
-        x[row[known], at[known]] = 1
+        known, at = _places(terms, term)
+        x[row[known], at] = 1
         w = logistic(x, y)
         return cls(terms, w[:-1], float(w[-1]))
 
+    def odds(self, row: np.ndarray, term: np.ndarray, rows: int) -> np.ndarray:
+        """Log odds of ``rows`` texts whose distinct terms are (row, term)."""
+        known, at = _places(self.terms, term)
+        return self.bias + np.bincount(row[known], self.weights[at], rows)
+
     def margins(self, column: pa.ChunkedArray | pa.Array) -> np.ndarray:
         """Log odds of each text."""
         out = np.full(len(column), self.bias)
         if not len(self.terms):
             return out
         for first, rows, row, term in row_terms(column):
-            at = np.minimum(np.searchsorted(self.terms, term), len(self.terms) - 1)
-            known = self.terms[at] == term
-            pairs = np.unique(row[known] * len(self.terms) + at[known])
+            known, at = _places(self.terms, term)
+            pairs = np.unique(row[known] * len(self.terms) + at)
             out[first : first + rows] += np.bincount(pairs // len(self.terms), self.weights[pairs % len(self.terms)], rows)
         return out
+
+
+def _places(terms: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``term`` are among the sorted ``terms``, and where."""
+    if not len(terms):
+        return np.zeros(len(term), bool), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
+    known = terms[at] == term
+    return known, at[known]

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.blocks import fresh
+from dimforge.llm.blocks import fresh, summed
 from dimforge.llm.storage import stored
 
 # Entries count in steps of 1 / STEPS, so that sums over any order of rows are the same.
@@ -60,26 +60,6 @@ def _rows(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def _summed(vectors: DataFrame, width: int, cells, kind: str) -> list:
-    """``cells`` (an array per batch of vectors) added up over all ``vectors``.
-
-    Each task sends one array, whose size depends on the width of the vectors
-    only, and Spark adds them up cell by cell.
-    """
-
-    def run(batches):
-        total = None
-        for batch in batches:
-            if len(batch):
-                part = cells(_rows(batch["x"], width)).ravel()
-                total = part if total is None else total + part
-        if total is not None:
-            yield pa.record_batch([pa.array([total])], ["cells"])
-
-    parts = vectors.select("x").mapInArrow(run, f"cells array<{kind}>")
-    return [r[0] for r in parts.select(F.posexplode("cells")).groupBy("pos").agg(F.sum("col").alias("sum")).orderBy("pos").select("sum").collect()]
-
-
 def _whole(vector: Column) -> Column:
     """Does ``vector`` exist, with finite entries only?"""
     return vector.isNotNull() & F.forall(vector, lambda e: e.isNotNull() & ~F.isnan(e) & (F.abs(e) < float("inf")))
@@ -110,7 +90,8 @@ def whiten(rows: DataFrame, vector: str = "embedding", components: int = 4) -> D
     steps = F.transform(entries, lambda e: F.floor(e.cast("double") * STEPS))
     framed = kept.withColumn(x, F.concat(steps, F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size(entries))))
     distinct = stored(framed.select(F.col(x).alias("x")).distinct(), "vectors")
-    sums = _summed(distinct, width, lambda m: np.append(m.sum(axis=0), len(m)), "bigint") if width else []
+    over = lambda cells, kind="double": summed(distinct, lambda batch: cells(_rows(batch["x"], width)).ravel(), kind)
+    sums = over(lambda m: np.append(m.sum(axis=0), len(m)), "bigint") if width else []
     n, sums = (int(sums[-1]), np.array(sums[:-1], np.int64)) if sums else (distinct.count(), np.zeros(0, np.int64))
     mean = sums / max(n, 1)
 
@@ -118,7 +99,7 @@ def whiten(rows: DataFrame, vector: str = "embedding", components: int = 4) -> D
         centred = m - mean
         return centred.T @ centred
 
-    cells = _summed(distinct, width, products, "double") if width and n else np.zeros(width * width)
+    cells = over(products) if width and n else np.zeros(width * width)
     covariance = np.array(cells, float).reshape(width, width) / max(n, 1)
     values, vectors = eigenvectors(covariance)
     total, most = float(np.trace(covariance)), min(components, width)
@@ -131,7 +112,7 @@ def whiten(rows: DataFrame, vector: str = "embedding", components: int = 4) -> D
 
     error = 0.0
     if some.any():
-        again = np.array(_summed(distinct, width, spread, "double")).reshape(some.sum(), -1) / n
+        again = np.array(over(spread)).reshape(some.sum(), -1) / n
         error = float(np.abs(again - np.eye(len(again))).max())
 
     @F.arrow_udf("struct<whitened:array<double>,deviation:bigint>")
