@@ -111,7 +111,7 @@ def mix_sources(docs: DataFrame, size: str, weights: tuple[int, ...] = WEIGHTS,
     goals = targets.select(F.col("source").alias(part), F.col("source_size").alias(source_size), F.col("target").alias(target),
                            F.greatest(F.ceil(F.col("source_size") / LEAF_WORDS), F.ceil(F.col("source_rows") / LEAF_ROWS), F.lit(1)).alias(group))
     seed = F.xxhash64(F.col(key), F.col(size))
-    share = F.when(F.col(source_size) > 0, F.col(target) / F.col(source_size)).otherwise(0.0)
+    share = F.when(F.col(size) > 0, F.col(target) / F.col(source_size)).otherwise(0.0)
     rows = (
         docs.join(goals, F.col(source).eqNullSafe(F.col(part)), "left").withColumn(part, share)
         .withColumn(copies, F.floor(part).cast("int")).withColumn(part, F.col(part) - F.col(copies))

@@ -60,3 +60,8 @@ def test_rows_repeat(spark, documents):
     docs = documents([(1, "one two", "a"), (2, "one", "b"), (3, None, "b"), (4, "x y z", None)])
     assert mixed_documents(docs).columns == docs.columns
     assert mixed_documents(documents([])).count() == 0
+
+
+def test_documents_without_words_are_left_out(spark, documents):
+    docs = documents([(1, None, "a"), (2, "", "a"), (3, " \n", "a"), (4, "one two three", "a"), (5, "x " * 40, "b")])
+    assert {r.doc_id for r in mixed_documents(docs).collect()} == {4, 5}
