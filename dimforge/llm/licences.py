@@ -98,6 +98,7 @@ def scan(text: str | None) -> tuple[int, int, int | None, int | None, str, str,
     words = [w for w in words if w]
     line = f" {b' '.join(words).decode('latin-1')} "
     places, base, labels, freedom = [], set(), set(), []
+    before = passed = 0
     for end, phrase in _phrases().iter(line):
         if phrase == TAG:
             continue
@@ -106,7 +107,11 @@ def scan(text: str | None) -> tuple[int, int, int | None, int | None, str, str,
         freedom.append(FREEDOM[label])
         if phrase in BASE_PHRASES:
             base.add(label)
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            # Matches come by their ends; a longer phrase may begin before the last one.
+            start = end - len(phrase)
+            before += line.count(" ", passed, start) if start >= passed else -line.count(" ", start, passed)
+            passed = start
+            places.append(before - 1)
     if f" {TAG} " in line:
         for tag in re.finditer(r"spdx-license-identifier\s*:[ \t]*([^\r\n]*)", text, re.IGNORECASE):
             if found := evaluate(tag[1]):

@@ -10,7 +10,7 @@ import pytest
 
 from dimforge.llm.decontamination import find_passages, without_passages
 from dimforge.llm.fingerprints import edit_report
-from dimforge.llm.licences import evaluate, scan_licences
+from dimforge.llm.licences import evaluate, scan, scan_licences
 from dimforge.llm.quality import score_quality
 from dimforge.llm.toxicity import score_toxicity
 
@@ -41,6 +41,16 @@ def test_licence_scan(spark, documents):
     assert scan_licences(documents([])).count() == 0
 
 
+def test_licence_places_in_a_long_text():
+    notice = "cc by apache license gnu general public license so "
+    found = scan(notice * 40_000)
+    assert found[:4] == (360_000, 120_000, 0, 359_995)
+    r = random.Random(7)
+    words = [r.choice("cc by mit license apache gnu general public".split()) for _ in range(3_000)]
+    starts = [i for i in range(len(words)) for phrase in ("gnu general public license", "apache license", "cc by", "mit license") if words[i : i + len(phrase.split())] == phrase.split()]
+    assert scan(" ".join(words))[1:4] == (len(starts), min(starts), max(starts))
+
+
 def test_toxicity_and_quality_on_held_out_texts(spark, documents):
     r = random.Random(2)
     rows, labels = [], []
