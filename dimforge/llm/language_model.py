@@ -165,7 +165,9 @@ def _trained(texts: DataFrame, endings: Endings) -> GatedNetwork:
     for k in range(rounds):
         n, total = 0, np.zeros(len(network.flat()))
         trained = kinds.filter(F.col("turn") == k).groupBy("block").applyInArrow(weighted(k, begun), "n long, weights binary")
-        for r in trained.mapInArrow(add, "n long, weights binary").toLocalIterator():
+        # Blocks are trained side by side and their sums written; the driver then reads a few sums of these.
+        sums = stored(trained.mapInArrow(add, "n long, weights binary"), "weights")
+        for r in sums.coalesce(16).mapInArrow(add, "n long, weights binary").toLocalIterator():
             n, total = n + r["n"], total + np.frombuffer(r["weights"])
         if n:
             network.set_flat(total / n)
@@ -209,7 +211,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         yield pa.record_batch({"sums": pa.array([packed(sums)], pa.binary())})
 
     sums = np.zeros(2 * classes, np.int64)
-    for r in answers.filter("block = -1").select("classes").mapInArrow(add, "sums binary").toLocalIterator():
+    for r in answers.filter("block = -1").select("classes").mapInArrow(add, "sums binary").collect():
         sums += np.frombuffer(r["sums"], np.int64)
     tokens, types = sums[:classes], sums[classes:]
     n, v = int(tokens.sum()), int(types.sum())
