@@ -214,7 +214,8 @@ def _match(rule: Repeats, buckets: int):
         left, bucket = left[order], bucket[order]
         cuts = group_starts(bucket)
         sent = [(int(bucket[a]), b"", packed(left[a:b])) for a, b in zip(cuts, np.append(cuts[1:], len(bucket)))]
-        sent.append((int(table["shard"][0].as_py()), packed(np.array(out, np.int64)), b""))
+        # Finished spans only need to go on to their blocks: copies of a common shard take different ways.
+        sent.append((int(table["shard"][0].as_py()) * 31 + int(table["copy"][0].as_py()), packed(np.array(out, np.int64)), b""))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*sent), (pa.int64(), pa.binary(), pa.binary()))], ["bucket", "repeats", "open"])
 
     return run
