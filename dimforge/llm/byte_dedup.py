@@ -74,12 +74,14 @@ def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_repeated_bytes(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and ``n_chars`` to match.
+    """``docs`` with repeated passages cut from ``text``, and ``n_chars``, if it is there, to match.
 
     A character of which only a part would be left is cut whole.
     """
     out = remove_repeated_bytes(docs, whole=True)
     kept, removed = fresh(docs.columns, "kept", "n_removed")
-    text = F.when(F.col(removed) == 0, F.col("text")).otherwise(F.col(kept).cast("string"))
-    chars = F.when(F.col(removed) == 0, F.col("n_chars")).otherwise(F.length("text"))
-    return out.withColumn("text", text).withColumn("n_chars", chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = out.withColumn("text", F.when(F.col(removed) == 0, F.col("text")).otherwise(F.col(kept).cast("string")))
+    if "n_chars" in docs.columns:
+        chars = F.when(F.col(removed) == 0, F.col("n_chars")).otherwise(F.length("text"))
+        cut = cut.withColumn("n_chars", chars.cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
