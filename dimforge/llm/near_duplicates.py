@@ -138,7 +138,7 @@ def links(sets: list[np.ndarray], classes: np.ndarray, sides: np.ndarray, least:
 def _compared(least: float):
     def run(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
-        sides = table["side"].to_numpy() if "class" in table.column_names else np.arange(len(nodes))
+        sides = table["side"].to_numpy() if "side" in table.column_names else np.arange(len(nodes))
         classes = table["class"].to_numpy() if "class" in table.column_names else nodes
         found = links(unpacked(table["elements"], np.uint32), classes, sides, least) if len(nodes) > 1 else []
         # All that is connected points to its smallest node: places that share most texts then find the same links.
@@ -174,7 +174,22 @@ def linked(edges: DataFrame) -> DataFrame:
             return classes
 
 
-def _still_apart(met: DataFrame, classes: DataFrame) -> DataFrame:
+def _joined(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """``places`` with the columns of ``texts`` (one row per node); the places of a text move as one row."""
+    packed = places.groupBy("node").agg(F.collect_list(F.struct(*[c for c in places.columns if c != "node"])).alias("places"))
+    return packed.join(texts, "node").select(*texts.columns, F.inline("places"))
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (node, class) after ``links`` between classes are followed."""
+    links = stored(links, "links")
+    if links.isEmpty():
+        return classes
+    new = linked(links).select(F.col("doc").alias("class"), F.col("class").alias("new"))
+    return stored(classes.join(new, "class", "left").select("node", F.coalesce("new", "class").alias("class")), "classes")
+
+
+def _still_apart(placed: DataFrame) -> DataFrame:
     """What is left to compare in places of several parts: (node, class, meet, low, high, side).
 
     Texts of a place's largest class are connected already.  They stay in their
@@ -182,7 +197,6 @@ def _still_apart(met: DataFrame, classes: DataFrame) -> DataFrame:
     of their own.  Texts are compared within a ``low`` and ``high``, but not
     with their own ``side``.
     """
-    placed = met.join(classes.withColumnRenamed("doc", "node"), "node", "left").withColumn("class", F.coalesce("class", "node"))
     sums = placed.groupBy("meet", "class").agg(F.sum("size").alias("size"), F.collect_set("part").alias("homes"))
     largest = F.max(F.struct("size", "class", "homes"))
     places = sums.groupBy("meet").agg(largest.alias("main"), F.sum("size").alias("total"), F.count("*").alias("n")).filter("n > 1")
@@ -210,17 +224,22 @@ def _classed(docs: DataFrame, least: float, key: str, text: str) -> tuple[DataFr
     # Places where the same texts meet are one place.
     same = [F.count("*").alias("n"), F.sum("size").alias("total"), F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("two")]
     places = members.groupBy("meet").agg(*same).filter("n > 1").groupBy("n", "total", "one", "two").agg(F.min("meet").alias("meet"))
-    places = places.select("meet", F.ceil(F.col("total") / PART_ELEMENTS).cast("int").alias("parts"))
-    met = stored(members.join(places, "meet").select("node", "size", "meet", "parts", F.pmod(F.xxhash64("node", "meet"), "parts").cast("int").alias("part")), "met")
+    places = places.select("meet", "n", F.ceil(F.col("total") / PART_ELEMENTS).cast("int").alias("parts"))
+    met = stored(members.join(places, "meet").select("node", "size", "meet", "n", "parts", F.pmod(F.xxhash64("node", "meet"), "parts").cast("int").alias("part")), "met")
     needed = texts.join(met.select("node").distinct(), "node", "left_semi").select("print", "node")
     sets = stored(rows.select("print", "elements").join(needed, "print").groupBy("node").agg(F.first("elements").alias("elements")), "elements")
     compare, pairs = _compared(least)
-    edges = stored(met.join(sets, "node").groupBy("meet", "part").applyInArrow(compare, pairs), "edges")
-    classes = linked(edges)
-    more = stored(_still_apart(met.filter("parts > 1"), classes).join(sets, "node").groupBy("meet", "low", "high").applyInArrow(compare, pairs), "edges")
-    if not more.isEmpty():
-        classes = linked(edges.unionAll(more))
-    named = texts.join(classes.withColumnRenamed("doc", "node"), "node", "left")
+    # A text first meets others in its most crowded place, which finds most links of a large group once.
+    home = met.groupBy("node").agg(F.max(F.struct("n", "meet", "part")).alias("home")).select("node", "home.meet", "home.part")
+    classes = _merged(met.select("node", F.col("node").alias("class")).distinct(), home.join(sets, "node").groupBy("meet", "part").applyInArrow(compare, pairs))
+    # Then, only places whose texts are not all connected are left; last, their parts meet each other.
+    placed = _joined(met, classes)
+    mixed = placed.groupBy("meet", "part").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("meet", "part")
+    again = placed.join(mixed, ["meet", "part"], "left_semi").select("node", "class", "meet", "part")
+    classes = _merged(classes, _joined(again, sets).groupBy("meet", "part").applyInArrow(compare, pairs))
+    across = _still_apart(_joined(met.filter("parts > 1"), classes))
+    classes = _merged(classes, _joined(across, sets).groupBy("meet", "low", "high").applyInArrow(compare, pairs))
+    named = texts.join(classes, "node", "left")
     return rows.select("doc", "body", "print"), stored(named.select("print", "first", "copies", F.coalesce("class", "node").alias("class")), "classes")
 
 
@@ -233,7 +252,8 @@ def near_duplicates(docs: DataFrame, least: float = LIKE, key: str = "doc_id", t
     are compared in lower case.
 
     Documents with equal shingles are compared once.  Those that share a band
-    are compared until each pair of them is connected or known to be unlike.
+    are compared until each pair of them is connected or known to be unlike:
+    first each in the band that it shares with most, then where classes still meet.
     Large places are compared in parts; then only texts outside a place's largest
     class meet the other parts.  So a group of copies costs few comparisons, and
     one of unlike texts as many as it has pairs.
