@@ -15,7 +15,7 @@ from dimforge.operators.batch import Parent, prepare_batch
 from dimforge.operators.calendar import CALENDAR_COLUMNS, calendar, extend_calendar, year_span
 from dimforge.operators.checks import check_not_null as find_nulls
 from dimforge.operators.history import dimension_versions
-from dimforge.operators.keys import check_unique_key, lookup_key
+from dimforge.operators.keys import Lookup, check_unique_key, lookup_keys
 from dimforge.operators.merge import merge_snapshot
 from dimforge.plans.orders import ORDERS_SPEC
 from dimforge.plans.sales import DATE_KEY_SQL, SALES_SPEC
@@ -423,11 +423,17 @@ def _staged_invoices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inp.staged("invoices", inp.current("invoices"))
 
 
+def _dimension(spark: SparkSession, sf_dir: str, name: str, on: str, dim_key: str, dim_id: str, out: str | None = None) -> Lookup:
+    """A lookup in a published table, whose size the manifest knows."""
+    wl = warehouse(spark, sf_dir)
+    version = wl.versions()[name]
+    return Lookup(on, wl.open(name, version), dim_key, dim_id, out or dim_id, version.rows)
+
+
 def fk_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customer surrogate key of each staged invoice row; a miss is NULL, no row lost."""
-    dim = tables(spark, sf_dir)["dim_customer"]
-    st = _staged_invoices(spark, sf_dir)
-    out = lookup_key(st, dim, on="ClienteID", dim_key="customer_code", dim_id="id_customer", out="id_customer")
+    customer = _dimension(spark, sf_dir, "dim_customer", "ClienteID", "customer_code", "id_customer")
+    out = lookup_keys(_staged_invoices(spark, sf_dir), [customer])
     return out.select(F.col("ID").alias("invoice_id"), F.col("ClienteID").alias("customer_code_raw"), "id_customer")
 
 
@@ -440,16 +446,15 @@ def external_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, sf_dir: str, check_calendar: bool) -> DataFrame:
-    t = tables(spark, sf_dir)
-    st = _staged_invoices(spark, sf_dir)
-    out = lookup_key(st, t["dim_customer"], on="ClienteID", dim_key="customer_code", dim_id="id_customer",
-                     out="id_customer")
-    out = lookup_key(out, t["dim_product"], on="ProductoID", dim_key="product_code", dim_id="id_product",
-                     out="id_product")
-    out = out.withColumn("id_date", F.expr(DATE_KEY_SQL))
+    lookups = [
+        _dimension(spark, sf_dir, "dim_customer", "ClienteID", "customer_code", "id_customer"),
+        _dimension(spark, sf_dir, "dim_product", "ProductoID", "product_code", "id_product"),
+    ]
+    if check_calendar:
+        lookups.append(_dimension(spark, sf_dir, "dim_date", "id_date", "date_id", "date_id", "_day"))
+    out = lookup_keys(_staged_invoices(spark, sf_dir).withColumn("id_date", F.expr(DATE_KEY_SQL)), lookups)
     if check_calendar:
-        out = lookup_key(out, t["dim_date"], on="id_date", dim_key="date_id", dim_id="date_id", out="_d",
-                         dim_rows=t["dim_date"].count()).withColumn("id_date", F.col("_d")).drop("_d")
+        out = out.withColumn("id_date", F.col("_day"))
     return out.select(
         F.col("ID").alias("invoice_id"),
         F.col("ClienteID").alias("customer_code_raw"),

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimforge.operators.keys import DEFAULT_BROADCAST_ROWS, lookup_key
+from dimforge.operators.keys import DEFAULT_BROADCAST_ROWS, Lookup, lookup_keys
 from dimforge.operators.staging import constant_columns
 from dimforge.plans.spec import Entity
 
@@ -110,41 +110,21 @@ def entity_batch(
         unique = present.select(k).distinct()
         repeated = unique.where(F.lit(False))
 
-    shuffled = [lk for lk in entity.lookups if parents[lk.parent].rows is None
-                or parents[lk.parent].rows > broadcast_rows]
+    for ex in entity.expressions:
+        unique = unique.withColumn(ex.target, F.expr(ex.sql))
+    lookups = [(lk.source, lk.parent, lk.parent_key, parents[lk.parent].id_col, lk.target) for lk in entity.lookups]
+    checked = [ex for ex in entity.expressions if ex.parent]
+    lookups += [(ex.target, ex.parent, ex.parent_key, ex.parent_key, f"_checked_{ex.target}") for ex in checked]
+    lookups = [Lookup(on, parents[p].df, key, pid, out, parents[p].rows) for on, p, key, pid, out in lookups]
     cached = []
-    if shuffled:
+    if not all(lk.small(broadcast_rows) for lk in lookups):
         # Shuffled lookups look for hot codes first; keep the batch so that
         # pass does not repeat the aggregation.
         unique = unique.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(unique)
-    for lk in entity.lookups:
-        p = parents[lk.parent]
-        unique = lookup_key(
-            unique,
-            p.df,
-            on=lk.source,
-            dim_key=lk.parent_key,
-            dim_id=p.id_col,
-            out=lk.target,
-            dim_rows=p.rows,
-            broadcast_rows=broadcast_rows,
-        )
-    for ex in entity.expressions:
-        unique = unique.withColumn(ex.target, F.expr(ex.sql))
-        if ex.parent:
-            p = parents[ex.parent]
-            unique = lookup_key(
-                unique,
-                p.df,
-                on=ex.target,
-                dim_key=ex.parent_key,
-                dim_id=ex.parent_key,
-                out="_checked",
-                dim_rows=p.rows,
-                broadcast_rows=broadcast_rows,
-            )
-            unique = unique.withColumn(ex.target, F.col("_checked")).drop("_checked")
+    unique = lookup_keys(unique, lookups, broadcast_rows=broadcast_rows)
+    for ex in checked:
+        unique = unique.withColumn(ex.target, F.col(f"_checked_{ex.target}")).drop(f"_checked_{ex.target}")
 
     unresolved = _any(
         [F.col(lk.target).isNull() for lk in entity.lookups if lk.required]

@@ -460,9 +460,6 @@ class WarehouseLoader:
         if entity.kind == "entity":
             wanted = self.buckets.get(entity.name) if isinstance(self.buckets, Mapping) else self.buckets
             buckets = cur.buckets if cur is not None and cur.buckets else wanted
-        # The batch is cached, so its size is known cheaply; it decides how
-        # new ids are numbered.
-        batch_rows = accepted.count()
         merged = merge_snapshot(
             target,
             accepted,
@@ -474,7 +471,6 @@ class WarehouseLoader:
             rejected_keys=batch.rejected_keys,
             delete_missing=self.delete_missing,
             partitions=buckets,
-            batch_rows=batch_rows,
         )
         order = list(self.spec.column_order.get(entity.name, ())) or [entity.id_col, key, *attrs]
         merged = merged.select(*order, *AUDIT_COLUMNS)

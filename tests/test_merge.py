@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.functions.dates import load_ts_literal
-from dimforge.operators.keys import assign_ids
+from dimforge.operators.keys import Lookup, assign_ids, hot_codes, lookup_keys
 from dimforge.operators.merge import empty_target, merge_classify, merge_snapshot
 
 KEY = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.LongType())])
@@ -71,17 +71,20 @@ def test_merge_classify_never_matches_null(spark):
     assert got == {(1, "target_only"), (2, "both"), (3, "source_only")}
 
 
-def test_lookup_splits_hot_codes_without_changing_results(spark):
-    from dimforge.operators.keys import lookup_key
-
-    # Made-up facts: code 7 carries most rows, code 99 has no dimension row.
-    facts = spark.createDataFrame(
-        [(i, 7) for i in range(60)] + [(100 + i, i % 5) for i in range(20)] + [(200, None), (201, 99)],
-        "fid int, code bigint",
-    )
-    dim = spark.createDataFrame([(c, 1000 + c) for c in range(8)], "code bigint, sid bigint")
-    plain = lookup_key(facts, dim, on="code", dim_key="code", dim_id="sid", out="sid", dim_rows=8)
-    split = lookup_key(facts, dim, on="code", dim_key="code", dim_id="sid", out="sid", dim_rows=None, hot_rows=10)
-    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
-    assert split.count() == facts.count()
-    assert split.where("code = 7 AND sid = 1007").count() == 60
+def test_hot_codes_are_dealt_to_several_tasks(spark):
+    """Two columns of codes, one half a single code: every row keeps its right ids, and its repeats."""
+    rows = [(i % 400, 7 if i % 2 else i, f"n{i % 5}" if i % 3 else "hot") for i in range(4000)] + [(1, None, None), (1, None, None), (2, -5, "none")]
+    facts = spark.createDataFrame(rows, "id long, code long, name string")
+    codes = spark.createDataFrame([(c, c * 10) for c in range(0, 4001)], "code long, sid long")
+    names = spark.createDataFrame([(f"n{i}", i) for i in range(4)] + [("hot", 99)], "name string, nid long")
+    lookups = [Lookup("code", codes, "code", "sid", "code_id"), Lookup(F.col("name"), names, "name", "nid", "name_id")]
+    assert hot_codes(facts, {"code": F.col("code"), "name": F.col("name")}, 100) == {"code": {7: 2}, "name": {"hot": 2}}
+    assert hot_codes(facts, {"code": F.col("code")}, 5000) == {"code": {}}
+    by_name = {f"n{i}": i for i in range(4)} | {"hot": 99}
+    want = sorted(((*r, None if r[1] in (None, -5) else r[1] * 10, by_name.get(r[2])) for r in rows), key=str)
+    for kw in ({"hot_rows": 100}, {"hot_rows": 10_000}):
+        assert sorted(map(tuple, lookup_keys(facts, lookups, **kw).collect()), key=str) == want
+    small = [Lookup("code", codes, "code", "sid", "code_id", 4001), Lookup("name", names, "name", "nid", "name_id", 5)]
+    assert sorted(map(tuple, lookup_keys(facts, small).collect()), key=str) == want
+    assert not Lookup("name", names, "name", "nid", "x", 500_000).small(1_000_000) and not lookups[0].small(1_000_000)
+    assert lookup_keys(facts.limit(0), lookups, hot_rows=1).count() == 0
