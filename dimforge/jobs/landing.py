@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dimforge.functions.casts import empty_as_null, typed
 from dimforge.jobs.context import inputs, workspace
@@ -21,7 +20,7 @@ from dimforge.operators.staging import select_rename as rename
 from dimforge.plans.manifest import Manifest
 from dimforge.plans.pipeline import INGEST, STAGING, SalesPipeline
 from dimforge.plans.sales import SALES_SPEC, SNAPSHOT_TABLES, SOURCE_ORDER, stage_source
-from dimforge.sources.files import read_csv, read_parquet, write_csv, write_parquet
+from dimforge.sources.files import read_csv_text, read_parquet, write_csv, write_parquet
 from dimforge.sources.snapshots import latest_snapshot
 from dimforge.sources.sql import temp_view as expose
 
@@ -111,8 +110,9 @@ def load_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     inp = inputs(spark, sf_dir)
     pipe = SalesPipeline(inp, workspace(spark, "manifest"))
     pipe.ingest(pairs=_present_loads(inp))
+    announced = inp.announced()
     for stamp in inp.loads():
-        pipe.stage(stamp)
+        pipe.stage(stamp, sources=[s for s in SOURCE_ORDER if stamp in announced.get(s, ())])
     return Manifest(spark, pipe.manifest.path).entries().where(F.col("step").isin(INGEST, STAGING)).select(
         "step", "source", "load_date", "record_count", "db_table", "path"
     )
@@ -192,19 +192,13 @@ def parquet_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_parquet(spark, path)
 
 
-INVOICE_TEXT = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ("load_date", "ID", "Fecha", "ClienteID", "ProductoID", "Cantidad", "Total")]
-)
-
-
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Invoice snapshots written as header CSV per load, read back as text."""
     inp = inputs(spark, sf_dir)
     path = f"{workspace(spark, 'csv')}/invoices"
-    write_csv(inp.snapshots("invoices"), path, partition_by=["load_date"])
-    # The load stamp is the folder name; its type comes from the schema, so it stays text.
-    back = read_csv(spark, path, T.StructType(INVOICE_TEXT.fields[1:] + INVOICE_TEXT.fields[:1]))
-    return back.select(*INVOICE_TEXT.fieldNames())
+    # One file per load, as extracts arrive.
+    write_csv(inp.snapshots("invoices").repartition("load_date"), path, partition_by=["load_date"])
+    return read_csv_text(spark, path).select("load_date", *inp.spec.sources["invoices"].columns)
 
 
 def require_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:

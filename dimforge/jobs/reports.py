@@ -13,10 +13,10 @@ from dimforge.jobs.context import buckets, inputs, tables, warehouse, workspace
 from dimforge.operators import analytics as A
 from dimforge.operators.history import restated_months
 from dimforge.operators.spelling import standard_spellings
-from dimforge.plans.gold import REPORTS, gold_reports, in_report_order
+from dimforge.plans.gold import GOLD, publish_reports
 from dimforge.plans.manifest import Manifest
-from dimforge.plans.pipeline import GOLD, SalesPipeline
-from dimforge.sources.files import read_csv, write_csv, write_observed
+from dimforge.plans.pipeline import SalesPipeline
+from dimforge.sources.files import read_csv, write_csv
 from dimforge.sources.sql import sql_file_query as run_sql_file
 
 COHORT_YEAR = 2024
@@ -189,19 +189,9 @@ def sql_file_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gold_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the four reports as gold Parquet and CSV from one warehouse version."""
-    wl = warehouse(spark, sf_dir)
     root = workspace(spark, "gold")
     manifest = Manifest(spark, f"{root}/_manifest")
-    stamp = max(wl.recorded_loads())
-    entries = []
-    for name, df in gold_reports(wl.tables(), cohort_year=COHORT_YEAR, k=COHORT_SIZE, region_year=REGION_YEAR).items():
-        path = f"{root}/gold/{name}"
-        m = write_observed(df, path)
-        write_csv(in_report_order(name, spark.read.parquet(path)), f"{root}/gold_csv/{name}", single_file=True)
-        entries.append({"step": GOLD, "source": name, "load_date": stamp, "record_count": m["rows"],
-                        "db_table": name, "path": path})
-    manifest.append(entries)
-    assert {e["source"] for e in entries} == set(REPORTS)
+    publish_reports(warehouse(spark, sf_dir), manifest, root, cohort_year=COHORT_YEAR, k=COHORT_SIZE, region_year=REGION_YEAR)
     return manifest.entries().where(F.col("step") == GOLD).select(
         F.col("source").alias("report"), F.col("record_count").alias("rows")
     )

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions.casts import to_date_strict
-from dimforge.plans.gold import REPORTS, gold_reports, in_report_order
+from dimforge.plans.gold import GOLD, REPORTS, publish_reports
 from dimforge.plans.manifest import Manifest
 from dimforge.plans.sales import SOURCE_ORDER, SalesInputs, stage_source
 from dimforge.plans.warehouse import STEP as WAREHOUSE_STEP
 from dimforge.plans.warehouse import WarehouseLoader
-from dimforge.sources.files import write_csv, write_observed
+from dimforge.sources.files import write_observed
 from dimforge.sources.jdbc import jdbc_overwrite
 from dimforge.sources.snapshots import land_loads, read_snapshots, snapshot_path
 
@@ -29,7 +29,6 @@ log = logging.getLogger(__name__)
 
 INGEST = "ingest"
 STAGING = "staging"
-GOLD = "gold"
 
 
 class SalesPipeline:
@@ -146,24 +145,8 @@ class SalesPipeline:
         self.warehouse.apply_load(stamp, staged)
 
     def publish_gold(self) -> list[dict]:
-        """Write the four reports as Parquet and header CSV from one warehouse version."""
-        tables = self.warehouse.tables()
-        stamp = max(self.warehouse.recorded_loads())
-        reports = gold_reports(tables)
-
-        def run(item):
-            name, df = item
-            tag = f"{stamp}-{uuid.uuid4().hex[:12]}"
-            path = f"{self.root}/gold/{name}/{tag}"
-            m = write_observed(df, path)
-            write_csv(in_report_order(name, self.spark.read.parquet(path)), f"{self.root}/gold_csv/{name}/{tag}", single_file=True)
-            return {"step": GOLD, "source": name, "load_date": stamp, "record_count": m["rows"],
-                    "db_table": name, "path": path}
-
-        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-            entries = list(pool.map(run, reports.items()))
-        self.manifest.append(entries)
-        return entries
+        """Write the four reports from one warehouse version, following what changed since the last ones."""
+        return publish_reports(self.warehouse, self.manifest, self.root)
 
     def gold_summary(self) -> DataFrame:
         latest = self.manifest.latest(GOLD)

@@ -89,6 +89,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "inferSchema": "false",
+    "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -117,6 +118,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     return dict(obs.get)
 
 
+def read_csv_text(spark: SparkSession, path: str, quoted_empty: bool = False) -> DataFrame:
+    """Read CSV with names from its header line, every column as text, folder names included.
+
+    All files must have the same header; another order of columns is an error, not wrong values.
+    """
+    names = read_csv(spark, path).columns
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return read_csv(spark, path, schema, quoted_empty)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, quoted_empty: bool = False) -> DataFrame:
     """Read CSV with a header, every column as text; an empty field reads as NULL.
 
