@@ -831,3 +831,32 @@ SELECT row_number() OVER (ORDER BY o_orderkey) AS id_fact, o_orderkey AS order_c
        CAST(strftime(o_orderdate, '%Y%m%d') AS INT) AS id_date, o_totalprice AS total_amount
 FROM orders JOIN customers c ON o_custkey = c.k WHERE o_orderdate IS NOT NULL
 """
+
+CUSTOMER_LOYALTY_SQL = (
+    WAREHOUSE_CTES
+    + """, bought AS (
+  SELECT c.customer_code, strptime(CAST(max(f.id_date) AS VARCHAR), '%Y%m%d')::DATE AS last_purchase, count(*) AS purchases,
+         CAST(sum(f.total_amount) AS DECIMAL(24,2)) AS spend
+  FROM fact_invoices f JOIN dim_customer c USING (id_customer) WHERE f.quantity > 0 GROUP BY 1)
+SELECT customer_code, last_purchase, purchases, spend,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INT) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INT) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spend NULLS FIRST) - 1) // count(*) OVER () AS INT) AS spend_score
+FROM bought"""
+)
+
+BASKET_PAIRS_SQL = (
+    WAREHOUSE_CTES
+    + """, bought AS (
+  SELECT DISTINCT f.id_customer, f.id_date, p.product_name AS name
+  FROM fact_invoices f JOIN dim_product p USING (id_product) WHERE f.quantity > 0),
+single AS (SELECT name, count(*) AS n FROM bought WHERE name IS NOT NULL GROUP BY 1),
+total AS (SELECT count(DISTINCT (id_customer, id_date)) AS n FROM bought)
+SELECT a.name AS product_a, b.name AS product_b, count(*) AS baskets, any_value(sa.n) AS baskets_a, any_value(sb.n) AS baskets_b,
+       count(*)::DOUBLE * any_value(total.n) / (any_value(sa.n)::DOUBLE * any_value(sb.n)) AS lift
+FROM bought a JOIN bought b ON a.id_customer = b.id_customer AND a.id_date = b.id_date AND a.name < b.name
+JOIN single sa ON sa.name = a.name JOIN single sb ON sb.name = b.name CROSS JOIN total GROUP BY 1, 2"""
+)
+
+_SECOND_LOAD = "(SELECT DISTINCT load_date FROM load_controls ORDER BY 1 LIMIT 1 OFFSET 1)"
+FACTS_WITHOUT_SECOND_LOAD_SQL = FACT_INVOICES_SQL.replace("FROM load_controls WHERE", f"FROM load_controls WHERE load_date IS DISTINCT FROM {_SECOND_LOAD} AND")

@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 
 from dimforge.functions.casts import to_decimal, to_long
 from dimforge.jobs.context import buckets, inputs, tables, warehouse, workspace
+from dimforge.jobs.warehouse import customer_history
 from dimforge.operators import analytics as A
+from dimforge.operators.buying import bought_together, loyalty_scores, sales_by_city_then
 from dimforge.operators.history import restated_months
 from dimforge.operators.spelling import standard_spellings
 from dimforge.plans.gold import GOLD, publish_reports
@@ -73,6 +75,24 @@ def customer_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.customer_retention(t["fact_invoices"], t["dim_date"])
 
 
+def customer_loyalty_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How recently, how often and for how much each customer buys, scored against all others."""
+    t = tables(spark, sf_dir)
+    return loyalty_scores(t["fact_invoices"], t["dim_customer"])
+
+
+def products_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Products that customers buy on the same day more often than chance would have it."""
+    t = tables(spark, sf_dir)
+    return bought_together(t["fact_invoices"], t["dim_product"])
+
+
+def sales_by_city_at_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly sales by the city of the customer when buying and today."""
+    t = tables(spark, sf_dir)
+    return sales_by_city_then(t["fact_invoices"], t["dim_customer"], t["dim_location"], customer_history(spark, sf_dir))
+
+
 def category_margin(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly margin per product category, from the unit costs delivered with the product loads."""
     t, inp = tables(spark, sf_dir), inputs(spark, sf_dir)

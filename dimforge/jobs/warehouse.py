@@ -18,6 +18,7 @@ from dimforge.operators.history import dimension_versions
 from dimforge.operators.keys import Lookup, check_unique_key, lookup_keys
 from dimforge.operators.merge import merge_snapshot
 from dimforge.plans.orders import ORDERS_SPEC
+from dimforge.plans.gold import publish_reports
 from dimforge.plans.sales import DATE_KEY_SQL, SALES_SPEC
 from dimforge.plans.warehouse import LoadStopped, WarehouseLoader
 from dimforge.sources.files import write_observed
@@ -191,6 +192,21 @@ def warehouse_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wl.table("fact_invoices")
 
 
+def load_withdrawal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact table after the second-oldest load is withdrawn from the finished warehouse.
+
+    The other loads end up as if it had never arrived, and the reports follow.
+    """
+    inp, root = inputs(spark, sf_dir), workspace(spark, "withdrawal")
+    loads, stamps = inp.staged_loads(silver=f"{root}/silver"), inp.loads()
+    wl = new_loader(spark, root, sf_dir)
+    wl.replay(loads)
+    if len(stamps) > 1:
+        wl.withdraw(stamps[1], [load for load in loads if load[0] > stamps[1]])
+    publish_reports(wl, wl.manifest, root)
+    return wl.table("fact_invoices")
+
+
 def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every version of each customer's name, city and segment, with its validity.
 

@@ -35,6 +35,8 @@ MANIFEST_SCHEMA = T.StructType(
 
 
 ROLLBACK = "rollback"
+# A load that was taken out again: it stays landed, but is not merged any more.
+WITHDRAWN = "withdrawn"
 
 
 class Manifest:
@@ -46,7 +48,9 @@ class Manifest:
     def entries(self) -> DataFrame:
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
     def refresh(self) -> None:
@@ -96,3 +100,22 @@ class Manifest:
         df = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.path)
         self._rows = None
+
+
+class Draft(Manifest):
+    """A manifest whose new entries are held back until all are published together."""
+
+    def __init__(self, manifest: Manifest):
+        super().__init__(manifest.spark, manifest.path)
+        self.manifest = manifest
+        self.pending: list[dict] = []
+
+    def append(self, entries: Iterable[Mapping[str, Any]]) -> None:
+        new = [{f.name: e.get(f.name) for f in MANIFEST_SCHEMA.fields} for e in entries]
+        last = self._all()[-1]["seq"] if self._all() else -1
+        self.pending += new
+        self._rows = [*self._all(), *(Row(**(e | {"seq": last + 1 + i})) for i, e in enumerate(new))]
+
+    def publish(self) -> None:
+        self.manifest.append(self.pending)
+        self.pending = []

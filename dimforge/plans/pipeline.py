@@ -175,7 +175,7 @@ class SalesPipeline:
             if written and (len(published) < len(REPORTS) or min(r["seq"] for r in published.values()) < max(written)):
                 self.publish_gold()
             return self.gold_summary()
-        for stamp in sorted(s for s in announced if s >= first):
+        for stamp in sorted(s for s in announced if s >= first and s not in self.warehouse.withdrawn()):
             self.ingest([stamp])
             self.stage(stamp)
             self.load_warehouse(stamp)

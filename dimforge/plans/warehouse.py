@@ -29,7 +29,7 @@ from dimforge.operators.batch import REJECT_SCHEMA, Parent, prepare_batch
 from dimforge.operators.calendar import CALENDAR_COLUMNS, extend_calendar, year_span
 from dimforge.operators.keys import DEFAULT_BROADCAST_ROWS
 from dimforge.operators.merge import AUDIT_COLUMNS, merge_snapshot
-from dimforge.plans.manifest import Manifest
+from dimforge.plans.manifest import WITHDRAWN, Draft, Manifest
 from dimforge.plans.spec import Entity, WarehouseSpec
 from dimforge.sources.files import write_observed
 
@@ -145,14 +145,36 @@ class WarehouseLoader:
         """(source, load stamp) of every load merged so far."""
         return {(r["source"], r["load_date"]) for r in self.manifest.rows(MERGED_STEP)}
 
+    def withdrawn(self) -> set[str]:
+        """Stamps of loads that were taken out again."""
+        return self.manifest.recorded_loads(WITHDRAWN)
+
+    def withdraw(self, stamp: str, later: Sequence[tuple[str, Mapping[str, DataFrame]]]) -> None:
+        """Leave the warehouse as if load ``stamp`` had never arrived; ``later`` are the loads after it.
+
+        Those are merged again from the tables as they stood before the load.
+        Readers see the old warehouse until all corrected tables and rejects are
+        recorded together.  A load that is not in the warehouse changes nothing.
+        """
+        if stamp not in self.recorded_loads():
+            return
+        kept, self.manifest = self.manifest, Draft(self.manifest)
+        try:
+            self.manifest.append([{"step": WITHDRAWN, "source": s, "load_date": stamp} for s in self.spec.sources])
+            self.manifest.roll_back(stamp, (STEP, REJECTS_STEP, MERGED_STEP))
+            self.replay(later)
+            self.manifest.publish()
+        finally:
+            self.manifest = kept
+
     def rewind(self, loads: Mapping[str, Iterable[str]]) -> str | None:
         """The oldest of ``loads`` (sources by stamp) that lacks a source; None if all are merged.
 
         Snapshots have to be merged in order, so the warehouse goes back to how it
         stood before that load; the loads from there on are to be merged again.
         """
-        merged = self.merged()
-        missing = [stamp for stamp, sources in loads.items() if any((s, stamp) not in merged for s in sources)]
+        merged, withdrawn = self.merged(), self.withdrawn()
+        missing = [stamp for stamp, sources in loads.items() if stamp not in withdrawn and any((s, stamp) not in merged for s in sources)]
         if not missing:
             return None
         first = min(missing)
@@ -194,7 +216,8 @@ class WarehouseLoader:
         is still running.  Loads are still recorded one at a time, in order,
         and only once every table of the load has passed its checks.
         """
-        ordered = sorted(loads, key=lambda x: x[0])
+        withdrawn = self.withdrawn()
+        ordered = sorted((x for x in loads if x[0] not in withdrawn), key=lambda x: x[0])
         first = "" if reapply else self.rewind({st: [s for s in b if s in self.spec.sources] for st, b in ordered})
         todo = [(st, b) for st, b in ordered if first is not None and st >= first]
         if stop_after is not None or len(todo) <= 1:

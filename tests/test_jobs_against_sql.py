@@ -47,6 +47,10 @@ CASES = {
     "customer_retention": (RP.customer_retention, S.CUSTOMER_RETENTION_SQL),
     "second_business_load": (WH.second_business_load, S.ORDERS_WITH_ANCESTORS_SQL),
     "warehouse_backfill": (WH.warehouse_backfill, S.FACT_INVOICES_SQL),
+    "customer_loyalty_scores": (RP.customer_loyalty_scores, S.CUSTOMER_LOYALTY_SQL),
+    "products_bought_together": (RP.products_bought_together, S.BASKET_PAIRS_SQL),
+    "load_withdrawal": (WH.load_withdrawal, S.FACTS_WITHOUT_SECOND_LOAD_SQL),
+    "csv_scan": (LD.csv_scan, S.INVOICE_TEXT_AS_READ_FROM_CSV_SQL),
     "reject_trend": (WH.reject_trend, S.REJECT_SHARES_SQL),
 }
 
