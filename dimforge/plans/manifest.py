@@ -5,15 +5,19 @@ and where they went.  Entries are only ever appended; readers take the newest
 entry per step and source.  A rollback entry names a load stamp: entries that
 the given steps wrote for that load or later ones no longer count, so a load
 that arrives late can be merged in its turn.  A batch of entries is written as one file, so
-the tables of one load become visible together.  The manifest holds one row
-per table and load, so reading it on the driver is cheap at any data size.
+the tables of one load become visible together.  The file is named by the number
+of its first entry: of two writers that start from the same state, only the
+first can append.  The manifest holds one row per table and load, so reading it
+on the driver is cheap at any data size.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
@@ -29,6 +33,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("max_id", T.LongType()),
         T.StructField("live_rows", T.LongType()),
         T.StructField("buckets", T.IntegerType()),
+        T.StructField("checksum", T.StringType()),
         T.StructField("seq", T.LongType()),
     ]
 )
@@ -39,6 +44,10 @@ ROLLBACK = "rollback"
 WITHDRAWN = "withdrawn"
 
 
+class ManifestConflict(RuntimeError):
+    """Another writer has appended since this manifest was read; nothing was recorded."""
+
+
 class Manifest:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -97,10 +106,30 @@ class Manifest:
         rows = []
         for i, e in enumerate(entries):
             rows.append(tuple(e.get(f.name) for f in MANIFEST_SCHEMA.fields[:-1]) + (start + i,))
-        df = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self.path)
+        self._add_file(self.spark.createDataFrame(rows, MANIFEST_SCHEMA), f"entries-{start:012d}.parquet")
         self._rows = None
 
+    def _add_file(self, df: DataFrame, name: str) -> None:
+        """Write ``df`` as one file beside the manifest, then move it in; a name that is taken is an error."""
+        jvm, work = self.spark._jvm, f"{self.path}-{uuid.uuid4().hex}"
+        hadoop, conf = jvm.org.apache.hadoop.fs, self.spark._jsc.hadoopConfiguration()
+        df.coalesce(1).write.parquet(work)
+        folder = hadoop.Path(work)
+        files = folder.getFileSystem(conf)
+        (part,) = [f.getPath() for f in files.listStatus(folder) if f.getPath().getName().startswith("part-")]
+        target = hadoop.Path(f"{self.path}/{name}")
+        files.mkdirs(target.getParent())
+        # This rename never replaces a file.
+        options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            hadoop.FileContext.getFileContext(files.getUri(), conf).rename(part, target, options)
+        except Py4JJavaError as error:
+            if "AlreadyExists" not in str(error.java_exception):
+                raise
+            raise ManifestConflict(f"{self.path}: another writer has recorded {name}") from None
+        finally:
+            files.delete(folder, True)
+
 
 class Draft(Manifest):
     """A manifest whose new entries are held back until all are published together."""

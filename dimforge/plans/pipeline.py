@@ -23,7 +23,7 @@ from dimforge.plans.warehouse import STEP as WAREHOUSE_STEP
 from dimforge.plans.warehouse import WarehouseLoader
 from dimforge.sources.files import write_observed
 from dimforge.sources.jdbc import jdbc_overwrite
-from dimforge.sources.snapshots import land_loads, read_snapshots, snapshot_path
+from dimforge.sources.snapshots import land_loads, read_snapshots, row_checksum, snapshot_path
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +70,7 @@ class SalesPipeline:
             rows = self.inputs.snapshots(src).where(F.col("load_date").isin(stamps_of_src))
             counts = land_loads(rows, self.bronze, src, stamps_of_src)
             return [
-                {"step": INGEST, "source": src, "load_date": s, "record_count": counts[s], "db_table": None,
+                {"step": INGEST, "source": src, "load_date": s, "record_count": counts[s][0], "checksum": counts[s][1], "db_table": None,
                  "path": snapshot_path(self.bronze, src, s)}
                 for s in stamps_of_src
             ]
@@ -83,6 +83,23 @@ class SalesPipeline:
     def landed(self, source: str) -> DataFrame:
         return read_snapshots(self.spark, self.bronze, source, list(self.inputs.spec.sources[source].columns))
 
+    def altered_loads(self) -> DataFrame:
+        """Landed loads that no longer hold what was landed: (source, load_date, landed_rows, found_rows).
+
+        Their checksums show a changed value even where the counts agree.
+        """
+        out = None
+        for source, columns in ((s, self.inputs.spec.sources[s].columns) for s in SOURCE_ORDER):
+            landed = {r["load_date"]: r for r in self.manifest.rows(INGEST) if r["source"] == source}
+            if not landed:
+                continue
+            known = self.spark.createDataFrame([(s, r["record_count"], r["checksum"]) for s, r in landed.items()], "load_date string, landed_rows long, checksum string")
+            found = self.landed(source).groupBy("load_date").agg(F.count(F.lit(1)).alias("found_rows"), row_checksum(list(columns)).alias("found"))
+            both = known.join(found, "load_date", "left").where(~F.coalesce("found", F.lit("0")).eqNullSafe(F.col("checksum")))
+            part = both.select(F.lit(source).alias("source"), "load_date", "landed_rows", F.coalesce("found_rows", F.lit(0)).alias("found_rows"))
+            out = part if out is None else out.unionAll(part)
+        return self.spark.createDataFrame([], "source string, load_date string, landed_rows long, found_rows long") if out is None else out
+
     # -- staging ---------------------------------------------------------------------------
 
     def stage(self, stamp: str | None = None, sources: list[str] | None = None) -> list[dict]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,15 +33,30 @@ def land_snapshot(rows: DataFrame, bronze: str, source: str, stamp: str) -> dict
     return {"path": path, "rows": m["rows"]}
 
 
-def land_loads(rows: DataFrame, bronze: str, source: str, stamps: list[str]) -> dict[str, int]:
-    """Land several loads of one source in one write, one ``load_date`` folder each.
+def row_checksum(columns: list[str], where: Column | None = None) -> Column:
+    """A checksum over rows in any order: the sum of their hashes.
+
+    It changes with any value and any repeat.  Each hash covers the NULLs too,
+    so that a value that moves to the next column shows.
+    """
+    cells = [c for name in sorted(columns) for c in (F.col(f"`{name}`").isNull(), F.col(f"`{name}`"))]
+    hashed = F.xxhash64(*cells).cast("decimal(38,0)")
+    return F.coalesce(F.sum(hashed if where is None else F.when(where, hashed)), F.lit(0)).cast("string")
+
+
+def land_loads(rows: DataFrame, bronze: str, source: str, stamps: list[str]) -> dict[str, tuple[int, str]]:
+    """Land several loads of one source in one write, one ``load_date`` folder each: (rows, checksum) per load.
 
     Only the folders of the given loads are replaced (dynamic partition
-    overwrite), so other snapshots stay untouched.  Rows per load are counted
-    during the write; the list of stamps is small metadata.
+    overwrite), so other snapshots stay untouched.  Rows are counted and
+    summed up during the write; the list of stamps is small metadata.
     """
     obs = Observation()
-    metrics = [F.count_if(F.col("load_date") == F.lit(s)).alias(f"n{i}") for i, s in enumerate(stamps)]
+    columns = [c for c in rows.columns if c != "load_date"]
+    metrics = []
+    for i, stamp in enumerate(stamps):
+        own = F.col("load_date") == F.lit(stamp)
+        metrics += [F.count_if(own).alias(f"n{i}"), row_checksum(columns, own).alias(f"sum{i}")]
     observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics)
     (
         observed.write.mode("overwrite")
@@ -50,7 +65,7 @@ def land_loads(rows: DataFrame, bronze: str, source: str, stamps: list[str]) ->
         .parquet(f"{bronze.rstrip('/')}/{source}")
     )
     got = obs.get
-    return {s: got[f"n{i}"] for i, s in enumerate(stamps)}
+    return {s: (got[f"n{i}"], got[f"sum{i}"]) for i, s in enumerate(stamps)}
 
 
 def read_snapshots(spark: SparkSession, bronze: str, source: str, columns: list[str]) -> DataFrame:

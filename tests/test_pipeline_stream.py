@@ -3,6 +3,7 @@ import pytest
 from compare import diff, duck
 from dimforge.functions.dates import load_ts_literal
 from dimforge.jobs import duckdb_statements as S
+from dimforge.jobs.landing import load_manifest
 from dimforge.operators.batch import Parent
 from dimforge.plans.pipeline import GOLD, INGEST, STAGING, SalesPipeline
 from dimforge.plans.sales import SALES_SPEC, SalesInputs
@@ -59,3 +60,22 @@ def test_stream_applies_each_load_once_across_restarts(spark, sample, tmp_path):
     got = sorted(map(tuple, stream.fact().collect()), key=repr)
     want = sorted(map(tuple, wl.table("fact_invoices").collect()), key=repr)
     assert got == want
+
+
+def test_a_changed_value_in_a_landed_load_is_found(spark, sample, tmp_path):
+    pipe = SalesPipeline(SalesInputs(spark, sample), str(tmp_path / "landed"))
+    pipe.ingest()
+    assert pipe.altered_loads().count() == 0
+    rows = pipe.landed("products").where(f"load_date = '{L2}'").drop("load_date").collect()
+    changed = [(r.ID, r.Nombre, r.Precio, r.Categoria) if r.ID == "11" else tuple(r) for r in rows]
+    spark.createDataFrame(changed, "ID string, Nombre string, Categoria string, Precio string").write.mode("overwrite").parquet(f"{pipe.bronze}/products/load_date={L2}")
+    assert [tuple(r) for r in pipe.altered_loads().collect()] == [("products", L2, 3, 3)]
+
+
+def test_only_announced_sources_are_staged(spark, sample, tmp_path):
+    controls = spark.read.parquet(f"{sample}/load_controls.parquet").where(f"NOT (source = 'products' AND load_date = '{L2}')")
+    for table in ("customer_snapshots", "product_snapshots", "invoice_snapshots"):
+        spark.read.parquet(f"{sample}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    controls.write.parquet(f"{tmp_path}/load_controls.parquet")
+    staged = {(r.source, r.load_date) for r in load_manifest(spark, str(tmp_path)).collect() if r.step == STAGING}
+    assert ("products", L2) not in staged and {("customers", L2), ("products", L1), ("products", L3)} <= staged and len(staged) == 8

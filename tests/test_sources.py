@@ -3,8 +3,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from dimforge.jobs.connectors import embedded_url
-from dimforge.sources.files import read_csv, read_parquet, write_csv, write_parquet
-from dimforge.sources.jdbc import jdbc_append, jdbc_overwrite, jdbc_read
+from dimforge.sources.files import read_csv, read_csv_text, read_parquet, write_csv, write_parquet
+from dimforge.sources.jdbc import jdbc_append, jdbc_overwrite, jdbc_read, publish, with_attempts
 from dimforge.sources.sql import sql_file_query, temp_view
 
 TEXT = T.StructType([T.StructField(c, T.StringType()) for c in ("a", "b")])
@@ -90,3 +90,35 @@ def test_named_source_resolution_order(spark, tmp_root):
         spark.catalog.dropTempView("things_stg")
     with pytest.raises(LookupError):
         named_source(spark, "nothing_stg", manifest, loader)
+
+
+def test_a_task_that_ran_twice_leaves_no_row_twice(spark):
+    url = embedded_url()
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "b")], "id bigint, v string").repartition(3)
+    for replace, want in ((True, 4), (False, 8), (True, 4)):
+        # Every task inserts its rows, fails, and inserts them again.
+        for _ in range(2):
+            with_attempts(df).write.jdbc(url, "waiting_rows", mode="append")
+        if want == 4 and replace:
+            jdbc_overwrite(df.limit(1), url, "twice")
+        publish(spark, url, "waiting_rows", "twice", df.columns, replace)
+        assert jdbc_read(spark, url, table="twice").count() == want
+    assert sorted(map(tuple, jdbc_read(spark, url, table="twice").collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_key_ranges_hold_equal_numbers_of_rows(spark):
+    url = embedded_url()
+    keys = [*range(300), *range(10**9, 10**9 + 100), None, None]
+    jdbc_overwrite(spark.createDataFrame([(k,) for k in keys], "K bigint"), url, "skewed")
+    split = jdbc_read(spark, url, table="skewed", partition_column="K", num_partitions=4)
+    sizes = [len(part) for part in split.rdd.glom().collect()]
+    assert sum(sizes) == len(keys) and max(sizes) <= 103
+    assert sorted(r[0] for r in split.collect() if r[0] is not None) == keys[:-2]
+
+
+def test_csv_names_come_from_the_header(spark, tmp_root):
+    write_csv(spark.createDataFrame([("1", "x", "007")], "b string, a string, stamp string"), f"{tmp_root}/csv", partition_by=["stamp"])
+    back = read_csv_text(spark, f"{tmp_root}/csv")
+    assert back.columns == ["b", "a", "stamp"] and tuple(back.first()) == ("1", "x", "007")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_csv(spark, f"{tmp_root}/csv/stamp=007", TEXT).collect()
