@@ -860,3 +860,22 @@ JOIN single sa ON sa.name = a.name JOIN single sb ON sb.name = b.name CROSS JOIN
 
 _SECOND_LOAD = "(SELECT DISTINCT load_date FROM load_controls ORDER BY 1 LIMIT 1 OFFSET 1)"
 FACTS_WITHOUT_SECOND_LOAD_SQL = FACT_INVOICES_SQL.replace("FROM load_controls WHERE", f"FROM load_controls WHERE load_date IS DISTINCT FROM {_SECOND_LOAD} AND")
+
+INVOICE_ROW_OUTCOMES_SQL = (
+    WAREHOUSE_CTES
+    + f""", landed AS (
+  SELECT load_date, {_nn('ID')} IS NULL OR {_nn('ClienteID')} IS NULL OR {_nn('ProductoID')} IS NULL AS dropped,
+         {_long('ID')} AS ID, {_date(_nn('Fecha'))} AS Fecha, {_long('ClienteID')} AS ClienteID,
+         {_long('ProductoID')} AS ProductoID, {_long('Cantidad')} AS Cantidad, {_dec(_nn('Total'), 14, 2)} AS Total
+  FROM invoice_snapshots WHERE load_date IN (SELECT load_date FROM il)),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY load_date, dropped, ID, Fecha, ClienteID, ProductoID, Cantidad, Total) AS copy
+  FROM landed),
+judged AS (
+  SELECT n.load_date, n.Total, CASE WHEN n.dropped THEN 'missing_code' WHEN n.copy > 1 THEN 'repeat'
+    WHEN n.ID IS NULL THEN 'null_key' ELSE coalesce(s.reason, 'stored') END AS outcome
+  FROM numbered n LEFT JOIN fact_s s ON s.load_date = n.load_date AND s.ID = n.ID)
+SELECT load_date, outcome, count(*) AS rows, CAST(sum(Total) AS DECIMAL(24,2)) AS amount,
+       count(*) FILTER (WHERE Total IS NULL) AS unknown_amounts
+FROM judged GROUP BY load_date, outcome"""
+)

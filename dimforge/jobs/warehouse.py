@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dimforge.functions.dates import load_ts_column, load_ts_literal
 from dimforge.jobs.context import build_warehouse, inputs, tables, warehouse, workspace
 from dimforge.jobs.context import loader as new_loader
+from dimforge.operators.accounting import account_for_rows
 from dimforge.operators.analytics import preview, year_filter
 from dimforge.operators.batch import Parent, prepare_batch
 from dimforge.operators.calendar import CALENDAR_COLUMNS, calendar, extend_calendar, year_span
@@ -145,6 +146,17 @@ def reject_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def sales_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of every landed invoice row and its amount, per load, from file to warehouse.
+
+    Explains why reports and invoices differ; a load's rows add up to what landed.
+    """
+    inp = inputs(spark, sf_dir)
+    landed = inp.spread(inp.snapshots("invoices").where(F.col("load_date").isin(inp.announced().get("invoices", []))))
+    withheld = warehouse(spark, sf_dir).rejects().where(F.col("table_name") == "fact_invoices")
+    return account_for_rows(landed, SALES_SPEC.sources["invoices"], "ID", "Total", withheld)
+
+
 def warehouse_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a load part-way, restart from the manifest, and report the finished warehouse."""
     inp = inputs(spark, sf_dir)

@@ -51,6 +51,7 @@ CASES = {
     "products_bought_together": (RP.products_bought_together, S.BASKET_PAIRS_SQL),
     "load_withdrawal": (WH.load_withdrawal, S.FACTS_WITHOUT_SECOND_LOAD_SQL),
     "csv_scan": (LD.csv_scan, S.INVOICE_TEXT_AS_READ_FROM_CSV_SQL),
+    "sales_reconciliation": (WH.sales_reconciliation, S.INVOICE_ROW_OUTCOMES_SQL),
     "reject_trend": (WH.reject_trend, S.REJECT_SHARES_SQL),
 }
 
