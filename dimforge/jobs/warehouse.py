@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.dates import load_ts_column, load_ts_literal
-from dimforge.jobs.context import build_warehouse, inputs, tables, warehouse, workspace
+from dimforge.jobs.context import buckets, build_warehouse, inputs, tables, warehouse, workspace
 from dimforge.jobs.context import loader as new_loader
 from dimforge.operators.accounting import account_for_rows
 from dimforge.operators.analytics import preview, year_filter
@@ -20,7 +20,8 @@ from dimforge.operators.keys import Lookup, check_unique_key, lookup_keys
 from dimforge.operators.merge import merge_snapshot
 from dimforge.plans.orders import ORDERS_SPEC
 from dimforge.plans.gold import publish_reports
-from dimforge.plans.sales import DATE_KEY_SQL, SALES_SPEC
+from dimforge.plans.pipeline import SalesPipeline
+from dimforge.plans.sales import DATE_KEY_SQL, SALES_SPEC, SalesInputs
 from dimforge.plans.warehouse import LoadStopped, WarehouseLoader
 from dimforge.sources.files import write_observed
 
@@ -157,6 +158,20 @@ def sales_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return account_for_rows(landed, SALES_SPEC.sources["invoices"], "ID", "Total", withheld)
 
 
+def load_with_guard(inp: SalesInputs, max_missing_share: float = 0.2) -> DataFrame:
+    """Load every announced snapshot, but hold back one that lacks too many of the stored keys.
+
+    Merging a snapshot that arrived cut off would mark much of the warehouse as
+    deleted.  A held snapshot stays landed for review.  Returns one row per source
+    and load, with the keys stored before it, those that it lacks, and whether it was held.
+    """
+    root = workspace(inp.spark, "guarded")
+    pipe = SalesPipeline(inp, root, buckets=buckets(inp.spark, inp.base), max_missing_share=max_missing_share)
+    for stamp in inp.loads():
+        pipe.process(stamp)
+    return pipe.warehouse.comparisons()
+
+
 def warehouse_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a load part-way, restart from the manifest, and report the finished warehouse."""
     inp = inputs(spark, sf_dir)

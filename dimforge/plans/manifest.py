@@ -34,6 +34,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("live_rows", T.LongType()),
         T.StructField("buckets", T.IntegerType()),
         T.StructField("checksum", T.StringType()),
+        T.StructField("missing_keys", T.LongType()),
         T.StructField("seq", T.LongType()),
     ]
 )

@@ -33,7 +33,8 @@ STAGING = "staging"
 
 class SalesPipeline:
     def __init__(self, inputs: SalesInputs, root: str, *, delete_missing: bool = True,
-                 buckets: int | dict[str, int] | None = None, database: str | None = None):
+                 buckets: int | dict[str, int] | None = None, database: str | None = None,
+                 max_missing_share: float | None = None):
         self.inputs = inputs
         # JDBC address of a database that gets a copy of each staging table.
         self.database = database
@@ -42,7 +43,7 @@ class SalesPipeline:
         self.manifest = Manifest(self.spark, f"{self.root}/_manifest")
         self.warehouse = WarehouseLoader(
             self.spark, inputs.spec, self.root, delete_missing=delete_missing, manifest=self.manifest,
-            buckets=buckets,
+            buckets=buckets, max_missing_share=max_missing_share,
         )
 
     @property
@@ -161,6 +162,12 @@ class SalesPipeline:
             staged[cal.name] = raw.select(to_date_strict(cal.date_column).alias(cal.date_column))
         self.warehouse.apply_load(stamp, staged)
 
+    def process(self, stamp: str) -> None:
+        """Land, stage and merge one announced load."""
+        self.ingest([stamp])
+        self.stage(stamp)
+        self.load_warehouse(stamp)
+
     def publish_gold(self) -> list[dict]:
         """Write the four reports from one warehouse version, following what changed since the last ones."""
         return publish_reports(self.warehouse, self.manifest, self.root)
@@ -193,9 +200,7 @@ class SalesPipeline:
                 self.publish_gold()
             return self.gold_summary()
         for stamp in sorted(s for s in announced if s >= first and s not in self.warehouse.withdrawn()):
-            self.ingest([stamp])
-            self.stage(stamp)
-            self.load_warehouse(stamp)
+            self.process(stamp)
             self.publish_gold()
         return self.gold_summary()
 

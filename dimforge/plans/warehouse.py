@@ -7,6 +7,10 @@ the new versions recorded in the manifest, in one append.  Readers follow the
 manifest, so a stopped or failed load leaves the previous warehouse current
 and its stray folders are never read.  Restarting skips loads already
 recorded and replays the rest from the recorded tables.
+
+A snapshot that arrives cut off would mark much of the warehouse as deleted.
+With ``max_missing_share``, each source's snapshot is first compared with the
+stored keys; one that lacks too many is held back, and the manifest says so.
 """
 
 from __future__ import annotations
@@ -37,6 +41,13 @@ STEP = "warehouse"
 REJECTS_STEP = "rejects"
 # One entry per source and load whose rows are in every table they feed.
 MERGED_STEP = "merged"
+# One entry per source and load compared with the stored keys before it was merged, or held back.
+COMPARED_STEP = "compared"
+HELD_STEP = "held"
+# A held load that was reviewed and may be merged after all.
+RELEASED_STEP = "released"
+# What a load leaves in the manifest; a warehouse that goes back before the load forgets it.
+LOAD_STEPS = (STEP, REJECTS_STEP, MERGED_STEP, COMPARED_STEP, HELD_STEP)
 
 
 def _table_name(path: str) -> str:
@@ -80,6 +91,7 @@ class WarehouseLoader:
         manifest: Manifest | None = None,
         external: Mapping[str, Callable[[str], Parent]] | None = None,
         buckets: int | Mapping[str, int] | None = None,
+        max_missing_share: float | None = None,
     ):
         self.spark = spark
         self.spec = spec.validate()
@@ -94,6 +106,8 @@ class WarehouseLoader:
         # buckets (one count for all, or per table), so each load's merge
         # shuffles only the incoming batch.
         self.buckets = buckets
+        # A snapshot that lacks more than this share of the stored keys is held back.
+        self.max_missing_share = max_missing_share
 
     # -- reading the published warehouse -------------------------------------------------
 
@@ -145,6 +159,51 @@ class WarehouseLoader:
         """(source, load stamp) of every load merged so far."""
         return {(r["source"], r["load_date"]) for r in self.manifest.rows(MERGED_STEP)}
 
+    def held(self) -> set[tuple[str, str]]:
+        """(source, load stamp) of every load held back and not released since."""
+        return {(r["source"], r["load_date"]) for r in self.manifest.rows(HELD_STEP)} - self.released()
+
+    def released(self) -> set[tuple[str, str]]:
+        return {(r["source"], r["load_date"]) for r in self.manifest.rows(RELEASED_STEP)}
+
+    def release(self, source: str, stamp: str) -> None:
+        """Accept a held load after review: the next replay merges it in its turn, and the later loads again."""
+        if (source, stamp) in self.held():
+            self.manifest.append([{"step": RELEASED_STEP, "source": source, "load_date": stamp}])
+
+    def comparisons(self) -> DataFrame:
+        """Each compared load: (source, load_date, stored_keys, missing_keys, held)."""
+        rows = [(r["source"], r["load_date"], r["live_rows"], r["missing_keys"], r["step"] == HELD_STEP)
+                for step in (COMPARED_STEP, HELD_STEP) for r in self.manifest.rows(step)]
+        return self.spark.createDataFrame(rows, "source string, load_date string, stored_keys long, missing_keys long, held boolean")
+
+    def _compare(self, stamp: str, staged: Mapping[str, DataFrame], state: Mapping[str, Version]) -> tuple[dict[str, DataFrame], list[dict]]:
+        """The sources of a load that may be merged, and one entry for each that was compared.
+
+        A source is compared on the keyed table that it feeds: its live keys
+        against all staged keys, whether or not the merge will accept their rows.
+        """
+        admitted, entries = dict(staged), []
+        released = self.released()
+        for entity in self.spec.entities:
+            source = entity.source
+            if entity.kind != "entity" or source not in staged:
+                continue
+            stored, missing = 0, 0
+            if entity.name in state:
+                stored, key = state[entity.name].live_rows, entity.key.target
+                live = self.open(entity.name, state[entity.name]).where(F.col("deleted_at").isNull())
+                brought = staged[source].select(F.col(entity.key.source).alias(key)).distinct()
+                missing = live.select(key).join(brought, key, "left_anti").count()
+            held = missing > self.max_missing_share * stored and (source, stamp) not in released
+            entries.append({"step": HELD_STEP if held else COMPARED_STEP, "source": source, "load_date": stamp,
+                            "db_table": entity.name, "live_rows": stored, "missing_keys": missing})
+            if held:
+                admitted.pop(source, None)
+                if self.spec.calendar and self.spec.calendar.source == source:
+                    admitted.pop(self.spec.calendar.name, None)
+        return admitted, entries
+
     def withdrawn(self) -> set[str]:
         """Stamps of loads that were taken out again."""
         return self.manifest.recorded_loads(WITHDRAWN)
@@ -161,7 +220,7 @@ class WarehouseLoader:
         kept, self.manifest = self.manifest, Draft(self.manifest)
         try:
             self.manifest.append([{"step": WITHDRAWN, "source": s, "load_date": stamp} for s in self.spec.sources])
-            self.manifest.roll_back(stamp, (STEP, REJECTS_STEP, MERGED_STEP))
+            self.manifest.roll_back(stamp, LOAD_STEPS)
             self.replay(later)
             self.manifest.publish()
         finally:
@@ -173,13 +232,13 @@ class WarehouseLoader:
         Snapshots have to be merged in order, so the warehouse goes back to how it
         stood before that load; the loads from there on are to be merged again.
         """
-        merged, withdrawn = self.merged(), self.withdrawn()
-        missing = [stamp for stamp, sources in loads.items() if stamp not in withdrawn and any((s, stamp) not in merged for s in sources)]
+        settled, withdrawn = self.merged() | self.held(), self.withdrawn()
+        missing = [stamp for stamp, sources in loads.items() if stamp not in withdrawn and any((s, stamp) not in settled for s in sources)]
         if not missing:
             return None
         first = min(missing)
-        if any(stamp >= first for stamp in self.recorded_loads()):
-            self.manifest.roll_back(first, (STEP, REJECTS_STEP, MERGED_STEP))
+        if any(r["load_date"] >= first for step in LOAD_STEPS for r in self.manifest.rows(step)):
+            self.manifest.roll_back(first, LOAD_STEPS)
         return first
 
     def _merged_entries(self, stamp: str, staged: Mapping[str, DataFrame]) -> list[dict]:
@@ -220,7 +279,8 @@ class WarehouseLoader:
         ordered = sorted((x for x in loads if x[0] not in withdrawn), key=lambda x: x[0])
         first = "" if reapply else self.rewind({st: [s for s in b if s in self.spec.sources] for st, b in ordered})
         todo = [(st, b) for st, b in ordered if first is not None and st >= first]
-        if stop_after is not None or len(todo) <= 1:
+        # A load can only be compared with the tables once the loads before it are merged.
+        if stop_after is not None or len(todo) <= 1 or self.max_missing_share is not None:
             for stamp, staged in todo:
                 self.apply_load(stamp, staged, stop_after=stop_after)
             return
@@ -334,6 +394,8 @@ class WarehouseLoader:
         state = self.versions()
         ts = load_ts_literal(stamp)
         entries: list[dict] = []
+        if self.max_missing_share is not None and only is None:
+            staged, entries = self._compare(stamp, staged, state)
         written = 0
         cached: list[DataFrame] = []
         lock = threading.Lock()
