@@ -306,45 +306,25 @@ def surrogate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- merges of the newest customer load into the table of the first two loads --------------
 
 
-def _ancestors(name: str) -> set[str]:
-    out: set[str] = set()
-    todo = [name]
-    while todo:
-        for p in SALES_SPEC.entity(todo.pop()).parents():
-            if p not in out and p != SALES_SPEC.calendar.name:
-                out.add(p)
-                todo.append(p)
-    return out
-
-
 def merge_newest(spark: SparkSession, sf_dir: str, table: str, history: int | None = None) -> DataFrame:
     """Merge the newest load into ``table`` as stored after the loads before it.
 
-    The stored version comes from replaying the earlier loads (or only the
-    first ``history`` of them); the newest load's parents are merged first.
+    Stored rows and parents come from the versions that those loads left in the
+    warehouse, so only this table is merged.  With ``history`` the stored rows
+    are those left by the first ``history`` of the loads before it.
     Returns the whole merged table with ``_action`` (update, insert, delete,
     keep) and ``_revived`` per row.
     """
-    inp = inputs(spark, sf_dir)
+    inp, wl = inputs(spark, sf_dir), warehouse(spark, sf_dir)
     entity = SALES_SPEC.entity(table)
-    stamps = [s for s in inp.loads() if s in inp.announced().get(entity.source, [])]
-    root = workspace(spark, f"merge-{table}")
-    wl = new_loader(spark, root, sf_dir)
-    loads = inp.staged_loads(inp.loads(), silver=f"{root}/silver")
-    newest = stamps[-1]
-    earlier = [x for x in loads if x[0] < newest]
-    if history is not None:
-        keep = set(stamps[:history])
-        earlier = [(st, {src: df for src, df in b.items() if st in keep}) for st, b in earlier if st in keep]
-    wl.replay(earlier)
-    staged = dict(next(b for st, b in loads if st == newest))
-    state = wl.apply_load(newest, staged, only=[SALES_SPEC.calendar.name, *_ancestors(table)])
-    stored = state.get(table)
+    *earlier, newest = inp.announced()[entity.source]
+    stored = wl.versions(earlier[:history][-1]).get(table) if earlier else None
+    state = wl.versions(newest)
     parents = {}
     for p in entity.parents():
         pid = "date_id" if p == SALES_SPEC.calendar.name else SALES_SPEC.entity(p).id_col
         parents[p] = Parent(wl.open(p, state[p]), pid, state[p].rows)
-    batch = prepare_batch(entity, staged[entity.source], parents, newest)
+    batch = prepare_batch(entity, inp.staged(entity.source, newest), parents, newest)
     if stored is None:
         target = spark.createDataFrame([], batch.accepted.select(
             F.lit(None).cast("bigint").alias(entity.id_col), *batch.accepted.columns,

@@ -86,10 +86,12 @@ class Manifest:
         """From now on, entries of ``steps`` for load ``stamp`` and later ones don't count."""
         self.append({"step": ROLLBACK, "source": s, "load_date": stamp} for s in steps)
 
-    def latest(self, step: str) -> dict[str, Row]:
-        """Newest entry per source for a step (greatest load stamp, then last written)."""
+    def latest(self, step: str, until: str | None = None) -> dict[str, Row]:
+        """Newest entry per source for a step (greatest load stamp, then last written), of loads up to ``until``."""
         out: dict[str, Row] = {}
         for r in self.rows(step):
+            if until is not None and r["load_date"] > until:
+                continue
             cur = out.get(r["source"])
             if cur is None or (r["load_date"], r["seq"]) >= (cur["load_date"], cur["seq"]):
                 out[r["source"]] = r

@@ -111,10 +111,11 @@ class WarehouseLoader:
 
     # -- reading the published warehouse -------------------------------------------------
 
-    def versions(self) -> dict[str, Version]:
+    def versions(self, until: str | None = None) -> dict[str, Version]:
+        """The current version of each table, or the one that load ``until`` left."""
         return {
             name: Version(r["path"], r["record_count"], r["live_rows"], r["max_id"] or 0, r["buckets"])
-            for name, r in self.manifest.latest(STEP).items()
+            for name, r in self.manifest.latest(STEP, until).items()
         }
 
     def open(self, name: str, v: Version) -> DataFrame:

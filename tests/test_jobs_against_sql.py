@@ -52,6 +52,29 @@ CASES = {
     "load_withdrawal": (WH.load_withdrawal, S.FACTS_WITHOUT_SECOND_LOAD_SQL),
     "csv_scan": (LD.csv_scan, S.INVOICE_TEXT_AS_READ_FROM_CSV_SQL),
     "sales_reconciliation": (WH.sales_reconciliation, S.INVOICE_ROW_OUTCOMES_SQL),
+    "merge_dim_location": (WH.merge_dim_location, S.LOCATION_MERGE_ACTIONS_SQL),
+    "merge_dim_segment": (WH.merge_dim_segment, S.SEGMENT_MERGE_ACTIONS_SQL),
+    "merge_dim_product_category": (WH.merge_dim_product_category, S.CATEGORY_MERGE_ACTIONS_SQL),
+    "merge_dim_product": (WH.merge_dim_product, S.PRODUCT_MERGE_ACTIONS_SQL),
+    "merge_dim_customer": (WH.merge_dim_customer, S.CUSTOMER_MERGE_ACTIONS_SQL),
+    "merge_fact_invoices": (WH.merge_fact_invoices, S.FACT_MERGE_ACTIONS_SQL),
+    "merge_update": (WH.merge_update, S.MERGED_UPDATES_SQL),
+    "merge_insert": (WH.merge_insert, S.MERGED_INSERTS_SQL),
+    "merge_soft_delete": (WH.merge_soft_delete, S.MERGED_SOFT_DELETES_SQL),
+    "merge_revive": (WH.merge_revive, S.MERGED_REVIVALS_SQL),
+    "bronze_ingest": (LD.bronze_ingest, S.LANDED_ROWS_SQL),
+    "bronze_latest_snapshot": (LD.bronze_latest_snapshot, S.CURRENT_INVOICE_SNAPSHOT_SQL),
+    "row_count": (LD.row_count, S.SNAPSHOT_ROW_COUNTS_SQL),
+    "distinct_by_key": (LD.distinct_by_key, S.CITIES_PER_LOAD_SQL),
+    "star_join": (RP.star_join, S.STAR_JOIN_SQL),
+    "snowflake_join": (RP.snowflake_join, S.SNOWFLAKE_JOIN_SQL),
+    "gold_publish": (RP.gold_publish, S.GOLD_REPORT_ROWS_SQL),
+    "preview_limit": (WH.preview_limit, S.CALENDAR_PREVIEW_SQL),
+    "lookup_dimension": (WH.lookup_dimension, S.NEWEST_CATEGORIES_SQL),
+    "dependent_dimension": (WH.dependent_dimension, S.NEWEST_PRODUCTS_SQL),
+    "fact_load": (WH.fact_load, S.NEWEST_INVOICES_AS_FACTS_SQL),
+    "date_offset": (FN.date_offset, S.VALID_DATE_OFFSETS_SQL),
+    "load_timestamp": (FN.load_timestamp, S.LOAD_STAMPS_AS_TIMESTAMPS_SQL),
     "reject_trend": (WH.reject_trend, S.REJECT_SHARES_SQL),
 }
 
