@@ -14,6 +14,8 @@ from dimforge.llm.words import numbers_of, word_bounds
 
 # Hash functions of a fingerprint, words in one stretch, and stretches that each function keeps.
 FUNCTIONS, STRETCH, KEPT = 64, 2, 2
+# Bytes of a run without blanks from which on each of its characters counts as a word.
+LONG_RUN = 48
 # Bytes of text in one range of document ids.
 RANGE_BYTES = 16 * 1024 * 1024
 
@@ -22,6 +24,27 @@ def _seeds(functions: int) -> np.ndarray:
     return np.random.default_rng(11).integers(0, 2**32, functions, dtype=np.uint32)[:, None]
 
 
+def units(body: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of each word; the characters of a long run are words of their own.
+
+    Chinese, Thai and other text is written without blanks, so that a whole
+    document may be one run.
+    """
+    starts, ends = word_bounds(body)
+    long = ends - starts >= LONG_RUN
+    if not long.any():
+        return starts, ends
+    steps = np.zeros(len(body) + 1, np.int8)
+    steps[starts[long]] += 1
+    steps[ends[long]] -= 1
+    chars = np.flatnonzero((np.cumsum(steps, dtype=np.int8)[:-1] > 0) & ((body & 0xC0) != 0x80))
+    # The first byte of a character tells its length in UTF-8.
+    lengths = 1 + sum((body[chars] >= first).astype(np.int64) for first in (0xC0, 0xE0, 0xF0))
+    starts, ends = np.concatenate([starts[~long], chars]), np.concatenate([ends[~long], chars + lengths])
+    order = np.argsort(starts)
+    return starts[order], ends[order]
+
+
 def fingerprint(body: np.ndarray, functions: int = FUNCTIONS, stretch: int = STRETCH, kept: int = KEPT) -> np.ndarray:
     """One 16-bit number per hash function.
 
@@ -31,7 +54,7 @@ def fingerprint(body: np.ndarray, functions: int = FUNCTIONS, stretch: int = STR
     where they share these stretches in the same order.  A text of fewer words
     is one stretch; one without words has a fingerprint of zeros.
     """
-    words = numbers_of(body, word_bounds(body))
+    words = numbers_of(body, units(body))
     if not len(words):
         return np.zeros(functions, np.uint16)
     parts = window_hashes(words, min(stretch, len(words)))

@@ -6,10 +6,11 @@ All texts, insults included, are made up for the tests.
 import random
 import re
 
+import numpy as np
 import pytest
 
 from dimforge.llm.decontamination import find_passages, without_passages
-from dimforge.llm.fingerprints import edit_report
+from dimforge.llm.fingerprints import edit_report, fingerprint, likeness, units
 from dimforge.llm.licences import evaluate, scan, scan_licences
 from dimforge.llm.quality import score_quality
 from dimforge.llm.toxicity import score_toxicity
@@ -128,3 +129,15 @@ def test_edited_texts(spark, documents, monkeypatch, ranges):
         assert got[key].near_next == (1 if text.split() == after.split() else pytest.approx(0, abs=0.1))
     assert got[2].fingerprint == got[4].fingerprint
     assert edit_report(documents([])).count() == 0
+
+
+def test_fingerprints_of_text_without_blanks():
+    r = random.Random(3)
+    say = lambda n: "".join(chr(r.randrange(0x4E00, 0x5600)) for _ in range(n))
+    prints = lambda text: fingerprint(np.frombuffer(text.encode(), np.uint8))
+    text = say(3000)
+    assert likeness(prints(text), prints(text[:1500] + "x" + text[1501:])) > 0.9
+    assert likeness(prints(text), prints(say(3000))) < 0.1
+    mixed = "one " + "é𝄞a中" * 20 + " two"
+    body = mixed.encode()
+    assert [body[a:b].decode() for a, b in zip(*units(np.frombuffer(body, np.uint8)))] == ["one", *"é𝄞a中" * 20, "two"]
