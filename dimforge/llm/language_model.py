@@ -1,18 +1,19 @@
 """Score texts with a class-factored recurrent language model.
 
 The probability of a word is that of its class, given all words before it, times
-that of the word within its class.  A recurrent network gives the first factor.
+that of the word within its class, given the same.  A recurrent network gives both.
 It learns from all training texts: blocks of them train copies of the network,
-whose weights are averaged after each round.  The second comes from counts over the whole
-training corpus, which are gathered per key bucket and sent back to the blocks
-of documents that ask for them.
+whose weights are averaged after each round.  Within a class, its most frequent
+words have outputs of their own and all others share one; that one's probability
+is divided by counts over the whole training corpus, which are gathered per key
+bucket and sent back to the blocks of documents that ask for them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm.blocks import block_count, dealt, fresh, group_starts, joined, packed, unpacked
@@ -25,6 +26,8 @@ BLOCK_WORDS = 1 << 20
 # Each training text has its turn in one of at most so many rounds; a copy makes at least UPDATES in all of them.
 ROUNDS, UPDATES = 4, 1_000
 CLASSES = 48
+# Words of a class that the network predicts one by one, if they occur often enough to learn them.
+FREQUENT, OFTEN = 15, 50
 # Added to each count, and to the one slot for unseen words.
 ADDED = 0.1
 # Follows each text as a word of its own: a byte that UTF-8 never uses.
@@ -69,6 +72,41 @@ class Endings:
         return np.where(tail == 0xFF0000, 0, np.where(known, at + 1, other)).astype(np.int16)
 
 
+class Slots:
+    """Numbers the network's outputs: in each class one for its rare words, then one for each frequent word."""
+
+    def __init__(self, classes: int, kinds: np.ndarray, words: np.ndarray):
+        order = np.argsort(kinds, kind="stable")
+        self.sizes = 1 + np.bincount(kinds, minlength=classes)
+        self.rare = np.cumsum(self.sizes) - self.sizes
+        slots = np.arange(len(words)) + kinds[order] + 1
+        by = np.argsort(words[order])
+        self.known, self.slots = words[order][by], slots[by]
+
+    @classmethod
+    def counted(cls, answers: DataFrame, classes: int) -> tuple[Slots, np.ndarray]:
+        """With the most frequent words of each class by the key buckets' lists; also how often each class has them."""
+
+        def listed(batches):
+            for batch in batches:
+                rows = np.concatenate([np.zeros(0, np.int64), *unpacked(pa.chunked_array([batch["frequent"]]), np.int64)]).reshape(-1, 3)
+                yield pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in rows.T], ["kind", "word", "n"])
+
+        # Each task keeps its best of each class before the few that are left meet.
+        best = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("n"), "word"))
+        found = answers.filter("block = -1").select("frequent").mapInArrow(listed, "kind long, word long, n long")
+        rows = found.withColumn("place", best).filter(F.col("place") <= FREQUENT).collect()
+        kinds, words, totals = (np.array([r[k] for r in rows], np.int64) for k in ("kind", "word", "n"))
+        return cls(classes, kinds, words.view(np.uint64)), np.bincount(kinds, totals, classes)
+
+    def of(self, words: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """The output of each word."""
+        if not len(self.known):
+            return self.rare[kinds].astype(np.int16)
+        at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
+        return np.where(self.known[at] == words, self.slots[at], self.rare[kinds]).astype(np.int16)
+
+
 def _tokens(column: pa.ChunkedArray | pa.Array, endings: Endings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number and class of every token of a text column, and how many each row has."""
     words, kinds = [np.zeros(0, np.uint64)], [np.zeros(0, np.int16)]
@@ -106,7 +144,7 @@ def _ask(endings: Endings, blocks: int, block: str, text: str, train: str):
 
 
 def _sum(classes: int):
-    """Add up a bucket's counts; answer each block for words that others count too, and report totals per class."""
+    """Add up a bucket's counts; answer each block for words that others count too, and report totals and frequent words per class."""
 
     def run(table: pa.Table) -> pa.Table:
         parts = unpacked(table["words"], np.uint64)
@@ -119,23 +157,28 @@ def _sum(classes: int):
         types = np.bincount(kind[first], total > 0, classes)
         changed = total[where] != count
         cuts = np.append(0, np.cumsum([len(p) for p in parts]))
-        out = [(-1, b"", b"", packed(np.concatenate([tokens, types]).astype(np.int64)))]
+        often = np.flatnonzero(total >= OFTEN)
+        often = often[np.lexsort((distinct[often].view(np.int64), -total[often], kind[first][often]))]
+        kinds = kind[first][often].astype(np.int64)
+        best = np.arange(len(often)) - np.searchsorted(kinds, kinds) < FREQUENT
+        frequent = np.column_stack([kinds, distinct[often].view(np.int64), total[often]])[best]
+        out = [(-1, b"", b"", packed(np.concatenate([tokens, types]).astype(np.int64)), packed(frequent))]
         for source, a, b in zip(table["source"].to_pylist(), cuts[:-1], cuts[1:]):
             new = changed[a:b]
-            out.append((source, packed(word[a:b][new]), packed(total[where[a:b]][new]), b""))
-        return pa.table({n: pa.array(c, t) for n, c, t in zip(("block", "words", "totals", "classes"), zip(*out), (pa.int32(), *[pa.binary()] * 3))})
+            out.append((source, packed(word[a:b][new]), packed(total[where[a:b]][new]), b"", b""))
+        return pa.table({n: pa.array(c, t) for n, c, t in zip(("block", "words", "totals", "classes", "frequent"), zip(*out), (pa.int32(), *[pa.binary()] * 4))})
 
-    return run, "block int, words binary, totals binary, classes binary"
+    return run, "block int, words binary, totals binary, classes binary, frequent binary"
 
 
-def _trained(texts: DataFrame, endings: Endings) -> GatedNetwork:
+def _trained(texts: DataFrame, endings: Endings, slots: Slots) -> GatedNetwork:
     """A network that has learned from all ``texts`` (row, text)."""
-    network = GatedNetwork(endings.classes)
+    network = GatedNetwork(slots.sizes)
 
     def classed(batches):
         for batch in batches:
-            kinds = np.concatenate([np.zeros(0, np.int16), *(endings.of(b, word_bounds(b)) for b in map(lowered, joined(batch["text"], END)))])
-            parts = np.split(kinds, np.flatnonzero(kinds == 0) + 1)[:-1]
+            words, kinds, lengths = _tokens(batch["text"], endings)
+            parts = np.split(slots.of(words, kinds), np.cumsum(lengths))[:-1]
             yield pa.record_batch([batch["row"], pa.array([packed(p) for p in parts], pa.binary())], ["row", "kinds"])
 
     kinds = stored(texts.mapInArrow(classed, "row long, kinds binary"), "word-classes")
@@ -183,7 +226,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (tokens drawn on their own, by smoothed counts) and ``score``
     (the model).  Both models keep one slot of the same weight for unseen words,
-    the base one in all, the other one in each class.
+    the base one in all, the other one among the rare words of each class.
 
     A null text is empty: only its end is scored.  Equal texts score alike.  An
     empty table gives no rows.  New columns whose names are taken get a leading
@@ -194,7 +237,6 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     docs = docs.withColumn(names[0], F.coalesce(held_out, F.lit(False)))
     learned = docs.filter(~F.col(names[0])).select(F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
     endings = Endings.counted(learned.select("text"), classes)
-    network = _trained(learned, endings)
 
     count = block_count(docs, text)
     framed = dealt(docs.withColumn(train, ~F.col(names[0])), count, block, row, key, text)
@@ -202,6 +244,9 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     total, summed = _sum(classes)
     answers = stored(framed.select(block, text, train).groupBy(block).applyInArrow(ask, asked).groupBy("bucket").applyInArrow(total, summed), "word-counts")
 
+    slots, frequent = Slots.counted(answers, classes)
+    network = _trained(learned, endings, slots)
+
     # Totals per class are a few numbers per key bucket; they are added up before they reach the driver.
     def add(batches):
         sums = np.zeros(2 * classes, np.int64)
@@ -215,7 +260,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         sums += np.frombuffer(r["sums"], np.int64)
     tokens, types = sums[:classes], sums[classes:]
     n, v = int(tokens.sum()), int(types.sum())
-    inner = np.log10(tokens + ADDED * (types + 1))
+    rare = np.log10(tokens - frequent + ADDED * (types - (slots.sizes - 1) + 1))
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         words, kinds, lengths = _tokens(table[text], endings)
@@ -229,7 +274,9 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         starts = np.append(0, np.cumsum(lengths)[:-1])[: len(lengths)]
         summed = lambda x: np.add.reduceat(x, starts) if len(lengths) else np.zeros(0)
         base = summed(of_token) - lengths * np.log10(n + ADDED * (v + 1))
-        score = summed(of_token - inner[kinds]) + network.log_likelihoods(np.split(kinds, np.cumsum(lengths))[:-1]) / np.log(10)
+        outputs = slots.of(words, kinds)
+        within = np.where(outputs == slots.rare[kinds], of_token - rare[kinds], 0)
+        score = summed(within) + network.log_likelihoods(np.split(outputs, np.cumsum(lengths))[:-1]) / np.log(10)
         new = (lengths, summed((count > 0)[where].astype(np.int64)), np.full(len(lengths), n), base, score)
         table = table.drop_columns([train, block, row])
         for name, values, kind in zip(names[1:], new, (*[pa.int64()] * 3, *[pa.float64()] * 2)):

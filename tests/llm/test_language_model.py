@@ -48,16 +48,17 @@ def test_long_texts_are_learned(spark, documents, monkeypatch):
 
 
 def test_chances_add_up_to_one():
-    network = GatedNetwork(5, 4)
-    network.fit([np.array([1, 2, 3, 0]), np.array([4, 4, 0])], updates=3)
+    network = GatedNetwork([1, 3, 1], 4)
+    network.fit([np.array([1, 2, 3, 0]), np.array([4, 4, 0])], updates=30)
     start = network.log_likelihoods([np.array([2, 1])])[0]
     after = [network.log_likelihoods([np.array([2, 1, k])])[0] - start for k in range(5)]
     assert sum(map(math.exp, after)) == pytest.approx(1, abs=1e-5)
 
 
 def test_gradient():
-    network = GatedNetwork(4, 3, seed=2)
-    network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
+    network = GatedNetwork([1, 2, 1], 3, seed=2)
+    r = np.random.default_rng(3)
+    network.weights = {k: v + r.standard_normal(v.shape) * 0.2 for k, v in network.weights.items()}
     rows = np.array([[4, 1, 2, 0, 4, 3], [4, 2, 2, 1, 3, 0]]).T
     zero = np.zeros((2, 3))
 
@@ -79,3 +80,12 @@ def test_gradient():
 
 def test_empty_table(spark, documents):
     assert score_texts(documents([]), F.col("doc_id") % 10 == 0).count() == 0
+
+
+def test_word_within_a_class_depends_on_the_words_before():
+    network = GatedNetwork([1, 2, 2], 6)
+    # The second word of each class follows only the second word of the other.
+    first, second = np.array([1, 3] * 6 + [0]), np.array([4, 2] * 6 + [0])
+    network.fit([first, second] * 50, updates=400)
+    same, other = network.log_likelihoods([np.array([1, 3, 1, 3]), np.array([1, 3, 2, 3])])
+    assert same > other + 1
