@@ -5,6 +5,7 @@ from pyspark.sql import types as T
 from dimforge.jobs.connectors import embedded_url
 from dimforge.sources.files import read_csv, read_csv_text, read_parquet, write_csv, write_parquet
 from dimforge.sources.jdbc import jdbc_append, jdbc_overwrite, jdbc_read, publish, with_attempts
+from dimforge.sources.snapshots import land_loads, read_snapshots
 from dimforge.sources.sql import sql_file_query, temp_view
 
 TEXT = T.StructType([T.StructField(c, T.StringType()) for c in ("a", "b")])
@@ -122,3 +123,11 @@ def test_csv_names_come_from_the_header(spark, tmp_root):
     assert back.columns == ["b", "a", "stamp"] and tuple(back.first()) == ("1", "x", "007")
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_csv(spark, f"{tmp_root}/csv/stamp=007", TEXT).collect()
+
+
+def test_a_load_landed_again_without_rows_leaves_none_of_the_old_ones(spark, tmp_root):
+    rows = spark.createDataFrame([("20240101000000", "1"), ("20240201000000", "2")], "load_date string, ID string")
+    first = land_loads(rows, tmp_root, "things", ["20240101000000", "20240201000000"])
+    assert [n for n, _ in first.values()] == [1, 1] and len(set(first.values())) == 2
+    assert land_loads(rows.where("ID = '2'"), tmp_root, "things", ["20240101000000"]) == {"20240101000000": (0, "0")}
+    assert [tuple(r) for r in read_snapshots(spark, tmp_root, "things", ["ID"]).collect()] == [("2", "20240201000000")]
