@@ -24,6 +24,11 @@ def test_int_rules(spark):
     assert _one(spark, values, to_int) == [2147483647, None, -2147483648, None, 2, -3, None, None]
 
 
+def test_numbers_in_other_spellings(spark):
+    values = ["-0", "0", "-12", "00", "+0.9", "5\n", "\x005", str(2**63 - 1), str(-(2**63)), str(2**63)]
+    assert _one(spark, values, to_long) == [0, 0, -12, 0, 0, None, None, 2**63 - 1, -(2**63), None]
+
+
 def test_date_rules(spark):
     values = ["2023-01-05", " 2024-02-29 ", "2023-1-5", "2023-02-30", "05/01/2023", "2023-01-05 10:00:00", None]
     expected = [dt.date(2023, 1, 5), dt.date(2024, 2, 29), None, None, None, None, None]
