@@ -1,5 +1,6 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from dimforge.operators.calendar import calendar, extend_calendar
 from dimforge.operators.history import corrections, late_arrivals, snapshot_changes
@@ -62,3 +63,14 @@ def test_late_arrivals(spark):
     )
     got = [(r.k, r.expected_load, r.first_load) for r in late_arrivals(rows, "k", "d", stamps).collect()]
     assert got == [(1, "20230102031500", "20240102031500")]
+
+
+def test_late_arrivals_move_each_row_once(spark):
+    stamps = ["20240101000000", "20240201000000"]
+    # The first load has a row without a date, which must not hide the dated one.
+    rows = spark.createDataFrame(
+        [(stamps[1], 1, None), (stamps[1], 1, "2023-12-30"), (stamps[1], 1, "2023-12-31"), (stamps[1], 2, None)], "load_date string, k int, d string",
+    ).withColumn("d", F.col("d").cast("date"))
+    late = late_arrivals(rows, "k", "d", stamps)
+    assert late._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.k, str(r.invoice_date), r.expected_load, r.first_load) for r in late.collect()] == [(1, "2023-12-30", *stamps)]
