@@ -50,6 +50,9 @@ def eigenvectors(matrix: np.ndarray, passes: int = 20) -> tuple[np.ndarray, np.n
                 spread = float(np.abs(inner).max())
                 if spread > 0:
                     x[:, group] = own @ np.linalg.eigh((inner + inner.T).astype(float) / spread)[1][:, ::-1]
+    # Vectors of close eigenvalues may still lean towards each other; each step squares what is left of that.
+    for _ in range(4):
+        x = x + x @ (eye - x.T @ x) / 2
     x = x / np.sqrt((x * x).sum(axis=0))
     values = (x * (a @ x)).sum(axis=0)
     order = np.argsort(-values, kind="stable")

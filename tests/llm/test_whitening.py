@@ -20,6 +20,14 @@ def test_eigenvectors_to_double_precision():
     assert eigenvectors(np.zeros((2, 2)))[0].tolist() == [0, 0] and len(eigenvectors(np.zeros((0, 0)))[0]) == 0
 
 
+def test_vectors_of_close_eigenvalues_are_upright():
+    for seed in range(40):
+        for values in ([3, 1 + 1e-9, 1, 1 - 1e-9, 1e-7, 0], [2, 2, 2, 1, 1, 0]):
+            a = turned(values, seed)[1]
+            found, x = eigenvectors((a + a.T) / 2)
+            assert np.abs(x.T @ x - np.eye(6)).max() < 1e-14 and np.abs(a @ x - x * found).max() < 1e-14 * 40
+
+
 def test_whitened_vectors_against_one_array(spark):
     rng = np.random.default_rng(5)
     data = (rng.normal(size=(300, 7)) @ rng.normal(size=(7, 7))).astype(np.float32)
