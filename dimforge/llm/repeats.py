@@ -29,6 +29,8 @@ from dimforge.llm.windows import anchors_of_texts, hashes_at, mix
 
 # Blocks whose texts one copy of a shard streams.
 BLOCKS_PER_COPY = 64
+# Shards per block of the corpus: building an index takes many times the memory of its text.
+SHARDS_PER_BLOCK = 4
 
 
 @dataclass(frozen=True)
@@ -248,7 +250,7 @@ def mark_repeats(docs: DataFrame, rule: Repeats, report: Callable[[pa.Table, lis
     framed = dealt(docs, count, block, row, key, text)
     announce, announced = _announce(rule, count, block, key, text)
     answers = framed.groupBy(block).applyInArrow(announce, announced).groupBy("bucket").applyInArrow(_answer, ANSWER)
-    fragments = framed.groupBy(block).cogroup(answers.groupBy("block")).applyInArrow(_cut(rule, count, block, row, key, text), FRAGMENT)
+    fragments = framed.groupBy(block).cogroup(answers.groupBy("block")).applyInArrow(_cut(rule, SHARDS_PER_BLOCK * count, block, row, key, text), FRAGMENT)
     found = fragments.groupBy("shard", "copy").applyInArrow(_match(rule, count), FOUND)
     spans = found.groupBy("bucket").applyInArrow(_settle(rule.length), "block int, row long, begin long, finish long")
 

@@ -66,8 +66,10 @@ def anchor_runs(symbols: np.ndarray, length: int, core: int) -> tuple[np.ndarray
     """Anchors of all windows of ``length`` symbols, as runs of equal anchors.
 
     A window's anchor is the smallest hash among its stretches of ``core``
-    symbols, so equal windows have equal anchors wherever they stand.  Returns
-    each run's anchor and first window; a run ends where the next begins.
+    symbols, so equal windows have equal anchors wherever they stand.  The
+    smallest hashes are small numbers; they are scrambled once more, so that
+    ranges of anchors are equally full.  Returns each run's anchor and first
+    window; a run ends where the next begins.
     """
     windows = len(symbols) - length + 1
     if windows <= 0:
@@ -77,7 +79,7 @@ def anchor_runs(symbols: np.ndarray, length: int, core: int) -> tuple[np.ndarray
         part = symbols[a : a + STEP + length - 1]
         least = _sliding_minimum(window_hashes(part, core), length - core + 1)
         change = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        anchors.append(least[change])
+        anchors.append(mix(least[change]))
         starts.append(change + a)
     return np.concatenate(anchors), np.concatenate(starts)
 

@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 
 import dimforge.llm.blocks as blocks
 from dimforge.llm import repeats
 from dimforge.llm.byte_dedup import remove_repeated_bytes, without_repeated_bytes
+from dimforge.llm.windows import anchor_runs, byte_numbers
 from dimforge.llm.word_dedup import remove_repeated_words
 
 
@@ -96,3 +98,10 @@ def test_replacement_characters_outside_a_cut_stay(spark, documents):
     # Broken characters as crawled texts have them, made up for this test.
     docs = documents([(1, "z" * 60), (2, "a\ufffdb" + "z" * 60 + "\ufffd")])
     assert [r.text for r in without_repeated_bytes(docs).orderBy("doc_id").collect()] == ["z" * 60, "a\ufffdb\ufffd"]
+
+
+def test_ranges_of_anchors_are_equally_full():
+    text = np.random.default_rng(3).integers(97, 123, 200_000)
+    anchors, _ = anchor_runs(byte_numbers()[text], 50, 25)
+    sizes = np.bincount((anchors >> np.uint64(60)).astype(int), minlength=16)
+    assert sizes.max() < 1.2 * sizes.mean()
