@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duck
+from dimforge.jobs import context
 from dimforge.jobs import duckdb_statements as S
 from dimforge.plans.sales import SALES_SPEC, SalesInputs
 from dimforge.plans.warehouse import LoadCheckError, LoadStopped, WarehouseLoader
@@ -167,6 +168,13 @@ def test_bucketed_storage_gives_same_tables_and_skips_the_stored_shuffle(spark,
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_large_tables_have_a_bucket_per_part_of_a_shuffle(spark, sample, monkeypatch):
+    rows = SalesInputs(spark, sample).snapshots("invoices").count()
+    for most, wanted in ((rows, 1), (rows - 1, 4), (1, rows)):
+        monkeypatch.setattr(context, "ROWS_PER_BUCKET", most)
+        assert context.buckets(spark, sample)["fact_invoices"] == wanted
+
+
 def test_pipelined_replay_stops_recording_at_the_failed_load(spark, sample, tmp_path, monkeypatch):
     original = WarehouseLoader._merge_entity
 
