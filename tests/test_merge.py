@@ -4,8 +4,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.functions.dates import load_ts_literal
+from dimforge.operators import merge
+from dimforge.operators.batch import Parent, prepare_batch
 from dimforge.operators.keys import Lookup, assign_ids, hot_codes, lookup_keys
 from dimforge.operators.merge import empty_target, merge_classify, merge_snapshot
+from dimforge.plans.sales import SALES_SPEC
 
 KEY = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.LongType())])
 
@@ -88,3 +91,37 @@ def test_hot_codes_are_dealt_to_several_tasks(spark):
     assert sorted(map(tuple, lookup_keys(facts, small).collect()), key=str) == want
     assert not Lookup("name", names, "name", "nid", "x", 500_000).small(1_000_000) and not lookups[0].small(1_000_000)
     assert lookup_keys(facts.limit(0), lookups, hot_rows=1).count() == 0
+
+
+def test_batch_of_numbers_is_dealt_like_the_stored_table(spark):
+    day, other = dt.date(2024, 1, 5), dt.date(2024, 1, 6)
+    rows = [
+        (1, day, 1, 1, 2, 10), (1, day, 1, 1, 2, 10),  # an exact repeat counts once
+        (2, day, 1, 1, 2, 10), (2, day, 1, 1, None, 10),  # differ in a NULL alone
+        (3, day, 1, 1, None, 7), (3, day, 1, 1, 7, None),
+        (4, day, 1, 1, None, None), (4, day, 1, 1, None, None),
+        (5, day, 1, 1, 1, 1), (5, other, 1, 1, 1, 1),
+        (6, day, 9, 1, 1, 1),  # no such customer
+        (None, day, 1, 1, 1, 1),
+    ]
+    staged = spark.createDataFrame(rows, "ID long, Fecha date, ClienteID long, ProductoID long, Cantidad long, Total long")
+    staged = staged.withColumn("Total", F.col("Total").cast("decimal(14,2)"))
+    parents = {
+        "dim_customer": Parent(spark.sql("SELECT 1L AS customer_code, 11L AS id_customer"), "id_customer", 1),
+        "dim_product": Parent(spark.sql("SELECT 1L AS product_code, 21L AS id_product"), "id_product", 1),
+        "dim_date": Parent(spark.sql("SELECT explode(array(20240105, 20240106)) AS date_id"), "date_id", 2),
+    }
+    batch = prepare_batch(SALES_SPEC.entity("fact_invoices"), staged, parents, "20240201000000", partitions=7)
+    assert batch.accepted.rdd.getNumPartitions() == 7
+    assert sorted((r.invoice_id, r.quantity, r.total_amount, r.id_customer) for r in batch.accepted.collect()) == [
+        (1, 2, 10, 11), (4, None, None, 11)]
+    assert {(r.natural_key, r.reason, r.rows) for r in batch.rejects.collect()} == {
+        (None, "null_key", 1), ("2", "repeated_key", 2), ("3", "repeated_key", 2), ("5", "repeated_key", 2), ("6", "unresolved_reference", 1)}
+
+
+def test_new_rows_stay_in_place_while_their_keys_are_numbered(spark, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(merge, "assign_ids", lambda df, *a: numbered.append(df.columns) or assign_ids(df, *a))
+    out = _apply(spark, empty_target(spark, "id", KEY), [("b", 2), ("a", 1), ("c", None)], "20240101000000", 4, partitions=3)
+    assert numbered == [["key"]]
+    assert {(r.id, r.key, r.value) for r in out.collect()} == {(5, "a", 1), (6, "b", 2), (7, "c", None)}
